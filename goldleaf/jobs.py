@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf.plans import analytics as A
 from goldleaf.plans import gold as G
+from goldleaf.plans import quality as Q
 from goldleaf.plans.star import Star
+from goldleaf.sources.store import TableStore
+from goldleaf.sources.tables import warehouse_root
 
 
 # --- silver ---------------------------------------------------------------------------
@@ -156,3 +159,100 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.approx_top_products(Star(spark, source_dir).silver("silver_sales"))
+
+
+# --- data quality ---------------------------------------------------------------------
+
+def check_primary_key_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_primary_key_customers(Star(spark, source_dir))
+
+
+def check_primary_key_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_primary_key_products(Star(spark, source_dir))
+
+
+def check_unique_dims(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_unique_dims(Star(spark, source_dir))
+
+
+def check_trimmed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_trimmed(Star(spark, source_dir))
+
+
+def check_non_negative_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_non_negative_cost(Star(spark, source_dir))
+
+
+def check_sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_sales_date_order(Star(spark, source_dir))
+
+
+def check_product_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_product_date_order(Star(spark, source_dir))
+
+
+def check_int_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_int_dates(Star(spark, source_dir))
+
+
+def check_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_measures(Star(spark, source_dir))
+
+
+def check_birthdates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_birthdates(Star(spark, source_dir))
+
+
+def check_validity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_validity(Star(spark, source_dir))
+
+
+def profile_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.profile_domain(Star(spark, source_dir))
+
+
+def profile_gender_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.profile_gender_mapping(Star(spark, source_dir))
+
+
+def profile_country_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.profile_country_mapping(Star(spark, source_dir))
+
+
+def check_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_orphans(Star(spark, source_dir))
+
+
+def check_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_duplicate_rows(Star(spark, source_dir))
+
+
+def check_unmatched_erp(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_unmatched_erp(Star(spark, source_dir))
+
+
+def check_missing_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_missing_category(Star(spark, source_dir))
+
+
+def reconcile_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.reconcile_sales_totals(Star(spark, source_dir))
+
+
+def profile_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.profile_nulls(Star(spark, source_dir))
+
+
+def customer_gender_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.customer_gender_conflicts(Star(spark, source_dir))
+
+
+def conform_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.conform_rejects(Star(spark, source_dir))
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run all checks, append the summary to the warehouse's quality history, return this run's rows."""
+    import uuid
+    store = TableStore(spark, warehouse_root(spark))
+    return Q.quality_report(Star(spark, source_dir), store, run_id=uuid.uuid4().hex)

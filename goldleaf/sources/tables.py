@@ -40,3 +40,8 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under :func:`shared_dir` for one run of a job."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/goldleaf/{purpose}/{uuid.uuid4().hex}"
+
+
+def warehouse_root(spark: SparkSession) -> str:
+    """The default folder of the stored warehouse (tables, audit and histories) under :func:`shared_dir`."""
+    return f"{shared_dir(spark).rstrip('/')}/goldleaf/warehouse"
