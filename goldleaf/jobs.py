@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf.plans import analytics as A
 from goldleaf.plans import gold as G
+from goldleaf.plans import feeds as FJ
 from goldleaf.plans import quality as Q
+from goldleaf.plans import warehouse as W
+from goldleaf.schemas import BRONZE_TABLES
+from goldleaf.sources import feeds as FD
+from goldleaf.sources.tables import new_run_dir, read_table, table_glob
+from goldleaf.streaming.common import feed_line_stream
+from goldleaf.streaming.customers import CustomerUpsertStream
+from goldleaf.streaming.sales import SalesFeedStream
 from goldleaf.plans.star import Star
 from goldleaf.sources.store import TableStore
 from goldleaf.sources.tables import warehouse_root
@@ -256,3 +264,98 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     import uuid
     store = TableStore(spark, warehouse_root(spark))
     return Q.quality_report(Star(spark, source_dir), store, run_id=uuid.uuid4().hex)
+
+
+def order_number_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return G.order_number_keys(read_table(spark, source_dir, "crm_sales_details"))
+
+
+# --- delivered files ------------------------------------------------------------------
+
+def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "feed_lines")
+
+
+def _store(spark: SparkSession) -> TableStore:
+    return TableStore(spark, warehouse_root(spark))
+
+
+def _bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {t: read_table(spark, source_dir, t) for t in BRONZE_TABLES}
+
+
+def read_feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return FJ.read_feed_rejects(_feed(spark, source_dir))
+
+
+def feed_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return FJ.feed_reject_summary(_feed(spark, source_dir))
+
+
+def read_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return FJ.read_sales_feed(_feed(spark, source_dir))
+
+
+def check_redeliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return FJ.check_redeliveries(_feed(spark, source_dir))
+
+
+def late_line_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    feed = _feed(spark, source_dir)
+    arrivals = FD.delivery_times(feed, "first")
+    return FJ.late_line_profile(FJ.sales_stream_rows(feed), arrivals)
+
+
+# --- loads ----------------------------------------------------------------------------
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.load_bronze(spark, _feed(spark, source_dir), _store(spark))
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.load_silver(spark, _bronze(spark, source_dir), _store(spark))
+
+
+def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _store(spark)
+    W.load_silver(spark, _bronze(spark, source_dir), store, publish=False)
+    return W.publish_gold(spark, store)
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.load_audit(spark, _feed(spark, source_dir), _bronze(spark, source_dir), _store(spark))
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.warehouse_refresh(spark, _feed(spark, source_dir), _store(spark))
+
+
+def snapshot_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.snapshot_gold(spark, Star(spark, source_dir), _store(spark))
+
+
+# --- streams --------------------------------------------------------------------------
+
+def _run_sales_stream(spark: SparkSession, source_dir: str) -> SalesFeedStream:
+    run = new_run_dir(spark, "sales_feed_stream")
+    stream = SalesFeedStream(spark, f"{run}/out")
+    stream.run(feed_line_stream(spark, table_glob(source_dir, "feed_lines")), f"{run}/checkpoint")
+    return stream
+
+
+def sales_feed_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the delivered sales files as a stream; the cleaned rows, each accepted line once."""
+    return _run_sales_stream(spark, source_dir).rows()
+
+
+def monthly_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales totals kept up to date by the sales stream."""
+    return _run_sales_stream(spark, source_dir).monthly()
+
+
+def upsert_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the delivered customer files into a stored customer table; the final table."""
+    run = new_run_dir(spark, "upsert_customers")
+    stream = CustomerUpsertStream(spark, f"{run}/out")
+    stream.run(feed_line_stream(spark, table_glob(source_dir, "feed_lines")), f"{run}/checkpoint")
+    return stream.table()

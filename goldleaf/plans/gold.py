@@ -171,3 +171,16 @@ def flat_sales(fact: DataFrame, customers: Dimension, products: Dimension) -> Da
         "customer_id", "customer_number", "first_name", "last_name", "country", "marital_status", "gender",
         "birthdate", "product_number", "product_name", "category", "subcategory", "product_line", "cost",
     )
+
+
+def order_number_keys(sales: DataFrame) -> DataFrame:
+    """Dense keys 1..N for the distinct non-null order numbers, in code-point order.
+
+    Duplicates are removed first (combined map-side, so a much-repeated order
+    number costs one row per task), then the distinct numbers are range-partitioned
+    and numbered by :func:`goldleaf.operators.surrogate.dense_keys_with_count`.
+    """
+    numbers = sales.select(F.col("sls_ord_num").alias("order_number")).filter(
+        F.col("order_number").isNotNull()).distinct()
+    df, _ = dense_keys_with_count(numbers, [F.col("order_number").asc()], "order_key")
+    return df.select("order_number", "order_key")

@@ -91,7 +91,7 @@ def silver_sales(crm_sales_details: DataFrame, loaded_at: _dt.datetime = LOADED_
         "sls_quantity",
         C.derived_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
     ]
-    passthrough = [c for c in crm_sales_details.columns if c in ("file_name", "line_no")]
+    passthrough = [c for c in crm_sales_details.columns if c in ("file_name", "line_no", "received_at")]
     if with_stamp:
         cols.append(_stamp(loaded_at))
     return crm_sales_details.select(*passthrough, *cols)

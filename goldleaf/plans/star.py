@@ -20,12 +20,14 @@ class Star:
     """Bronze, silver and gold DataFrames over the raw tables of ``source_dir``."""
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: _dt.date = AS_OF,
-                 loaded_at: _dt.datetime = LOADED_AT, bronze: dict[str, DataFrame] | None = None):
+                 loaded_at: _dt.datetime = LOADED_AT, bronze: dict[str, DataFrame] | None = None,
+                 silver_tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
         self.loaded_at = loaded_at
         self._bronze = dict(bronze or {})
+        self._silver = dict(silver_tables or {})
 
     def bronze(self, name: str) -> DataFrame:
         if name not in self._bronze:
@@ -33,6 +35,8 @@ class Star:
         return self._bronze[name]
 
     def silver(self, name: str) -> DataFrame:
+        if name in self._silver:
+            return self._silver[name]
         source, build = silver.SILVER_BUILDERS[name]
         return build(self.bronze(source), self.as_of, self.loaded_at)
 

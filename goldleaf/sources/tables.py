@@ -13,6 +13,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_glob(source_dir: str, name: str) -> str:
+    """A path pattern matching exactly the table ``name`` of ``source_dir``, file or folder.
+
+    Streaming file sources need a folder or a pattern rather than a single file.
+    """
+    return f"{source_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_tables(spark: SparkSession, source_dir: str, names) -> dict[str, DataFrame]:
     """Read several tables of ``source_dir`` by name."""
     return {n: read_table(spark, source_dir, n) for n in names}
