@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from goldleaf.sources.tables import path_exists
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("version", T.StringType()),
@@ -40,10 +42,9 @@ class TableStore:
         return f"{self.root}/_commits"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except Exception:  # no commit yet: the folder does not exist
+        if not path_exists(self.spark, self.log_path):
             return None
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
 
     def current(self, table: str) -> dict | None:
         """The newest committed version of ``table`` as a dict, or None."""
@@ -116,5 +117,12 @@ class TableStore:
         """Append rows to an append-only table (audit and history tables)."""
         df.write.mode("append").parquet(f"{self.root}/{table}")
 
-    def read_appended(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{table}")
+    def read_appended(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """Read an append-only table; empty (with ``schema``) when nothing was appended yet."""
+        path = f"{self.root}/{table}"
+        if not path_exists(self.spark, path):
+            if schema is None:
+                raise FileNotFoundError(path)
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)

@@ -53,3 +53,11 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 def warehouse_root(spark: SparkSession) -> str:
     """The default folder of the stored warehouse (tables, audit and histories) under :func:`shared_dir`."""
     return f"{shared_dir(spark).rstrip('/')}/goldleaf/warehouse"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its filesystem (any Hadoop-compatible store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
