@@ -86,11 +86,17 @@ def int_to_date(c: str | Column) -> Column:
     """A ``yyyyMMdd`` integer as a date.
 
     Null when the value is null, at most 0, not exactly 8 characters as decimal text
-    (a minus sign counts), or not a real calendar date.
+    (a minus sign counts), or not a real calendar date.  The date is assembled
+    arithmetically from its digits, which is much cheaper than parsing text.
     """
-    raw = _col(c)
-    s = raw.cast("string")
-    return F.when((raw > 0) & (F.length(s) == 8), F.try_to_date(s, "yyyyMMdd"))
+    v = _col(c).cast("long")
+    year = F.floor(v / 10000).cast("int")
+    month = (F.floor(v / 100) % 100).cast("int")
+    day = (v % 100).cast("int")
+    month_ok = (v >= 10000000) & (v <= 99999999) & (month >= 1) & (month <= 12)
+    last_day = F.when(month_ok, F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
+    valid = (day >= 1) & (day <= last_day)
+    return F.when(month_ok & valid, F.make_date(year, month, day))
 
 
 def repaired_amount(sales: str | Column, qty: str | Column, price: str | Column) -> Column:

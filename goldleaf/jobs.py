@@ -78,7 +78,7 @@ def dim_products_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_sales_as_of_version(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Star(spark, source_dir)
     history = s.dim_products_history()
-    return G.fact_sales_as_of_version(s.silver("silver_sales"), history, G.bounded_count(history))
+    return G.fact_sales_as_of_version(s.silver("silver_sales"), history)
 
 
 # --- analytics ------------------------------------------------------------------------

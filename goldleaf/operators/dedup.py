@@ -1,40 +1,25 @@
-"""Top-1-per-key deduplication as an aggregation.
+"""Top-1-per-key deduplication.
 
-``min`` over a struct of (ordering fields, row) picks one whole row per key.  Unlike
-a window, the aggregate is combined map-side before the shuffle, so a key that holds
-a large share of the rows costs one buffered row per task, not one task's memory.
+``row_number() == 1`` over a window is planned by Spark with a partial
+``WindowGroupLimit`` before the shuffle: each map task forwards at most one row per
+key, so a key that holds a large share of the rows is reduced map-side and does
+not load one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def desc_nulls_last(c: str | Column, dtype: T.DataType | None = None) -> list[Column]:
-    """Ordering fields that sort ``c`` descending with nulls last under ascending ``min``."""
-    col = F.col(c) if isinstance(c, str) else c
-    if isinstance(dtype, T.DateType):
-        neg = -F.unix_date(col)
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        neg = -F.unix_micros(col.cast("timestamp"))
-    else:
-        neg = -col
-    return [col.isNull(), neg]
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep one row per ``keys``: the row that is smallest by ``order``.
+    """Keep one row per ``keys``: the first by ``order`` (sort expressions, e.g. ``desc_nulls_last``).
 
-    ``order`` holds ascending fields with nulls first (struct comparison order); use
-    :func:`desc_nulls_last` for a newest-first field.  All columns of ``df`` follow
-    as the final tie-breaker, so the choice is deterministic.
+    All remaining columns follow as final ascending tie-breakers, so the choice is
+    deterministic.
     """
-    cols = df.columns
-    order_fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    row_fields = [F.col(c).alias(c) for c in cols]
-    best = F.min(F.struct(*order_fields, F.struct(*row_fields).alias("_row"))).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
+    rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in keys]
+    w = Window.partitionBy(*keys).orderBy(*order, *rest)
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

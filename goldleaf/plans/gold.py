@@ -69,7 +69,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 def products_with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product versions left-joined to the category lookup on the category code."""
     cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
-    return left_join_normalized(products, cats, "cat_id", "_cat_id", bounded_count(cats))
+    return left_join_normalized(products, cats, "cat_id", "_cat_id")
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> Dimension:

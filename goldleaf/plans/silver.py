@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from goldleaf.functions import cleanse as C
-from goldleaf.operators.dedup import desc_nulls_last, latest_per_key
+from goldleaf.operators.dedup import latest_per_key
 from goldleaf.operators.scd import next_start_minus_day
 from goldleaf.schemas import (AS_OF, COUNTRY_ALIASES, CRM_GENDER, ERP_GENDER, LOADED_AT,
                               MARITAL_STATUS, PRODUCT_LINE)
@@ -32,9 +32,9 @@ def silver_customers(crm_cust_info: DataFrame, loaded_at: _dt.datetime = LOADED_
     name, marital status, gender).  Names are trimmed and codes decoded.
     """
     raw = crm_cust_info.filter(F.col("cst_id").isNotNull())
-    order = [*desc_nulls_last("cst_create_date", T.DateType()),
-             F.col("cst_key"), F.col("cst_firstname"), F.col("cst_lastname"),
-             F.col("cst_marital_status"), F.col("cst_gndr")]
+    order = [F.col("cst_create_date").desc_nulls_last(),
+             *[F.col(c).asc_nulls_first() for c in ("cst_key", "cst_firstname", "cst_lastname",
+                                                    "cst_marital_status", "cst_gndr")]]
     latest = latest_per_key(raw, ["cst_id"], order)
     return latest.select(
         "cst_id", "cst_key",
