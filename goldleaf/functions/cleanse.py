@@ -82,21 +82,29 @@ def prefer_source(primary: str | Column, fallback: str | Column, unknown: str =
     return F.coalesce(F.when(p != F.lit(unknown), p), _col(fallback), F.lit(unknown))
 
 
+_INT_DATE_SQL = """CASE WHEN {v} BETWEEN 10000000 AND 99999999
+  AND ({v} DIV 100) % 100 BETWEEN 1 AND 12
+  AND {v} % 100 BETWEEN 1 AND day(last_day(make_date(CAST({v} DIV 10000 AS INT), CAST(({v} DIV 100) % 100 AS INT), 1)))
+THEN make_date(CAST({v} DIV 10000 AS INT), CAST(({v} DIV 100) % 100 AS INT), CAST({v} % 100 AS INT)) END"""
+
+
 def int_to_date(c: str | Column) -> Column:
     """A ``yyyyMMdd`` integer as a date.
 
     Null when the value is null, at most 0, not exactly 8 characters as decimal text
     (a minus sign counts), or not a real calendar date.  The date is assembled
-    arithmetically from its digits, which is much cheaper than parsing text.
+    arithmetically from its digits, which is much cheaper than parsing text; the
+    month is checked before the month's last day is looked up.
     """
-    v = _col(c).cast("long")
+    if isinstance(c, str):
+        return F.expr(_INT_DATE_SQL.format(v=f"CAST(`{c}` AS BIGINT)"))
+    v = c.cast("long")
     year = F.floor(v / 10000).cast("int")
     month = (F.floor(v / 100) % 100).cast("int")
     day = (v % 100).cast("int")
     month_ok = (v >= 10000000) & (v <= 99999999) & (month >= 1) & (month <= 12)
     last_day = F.when(month_ok, F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
-    valid = (day >= 1) & (day <= last_day)
-    return F.when(month_ok & valid, F.make_date(year, month, day))
+    return F.when(month_ok & (day >= 1) & (day <= last_day), F.make_date(year, month, day))
 
 
 def repaired_amount(sales: str | Column, qty: str | Column, price: str | Column) -> Column:

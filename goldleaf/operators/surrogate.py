@@ -30,8 +30,10 @@ def dense_keys_with_count(df: DataFrame, order: Sequence[Column], out: str,
     spark = df.sparkSession
     shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(max(n, 1), *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    laid_out = df.repartitionByRange(max(n, 1), *order).sortWithinPartitions(*order).checkpoint(eager=False)
 
+    # The first action computes the layout and counts rows per partition; the checkpoint
+    # files are written right after it, and every later read uses them.
     counts = laid_out.groupBy(F.spark_partition_id().alias("_pid")).count().collect()
     offsets, total = [], 0
     for row in sorted(counts, key=lambda r: r["_pid"]):

@@ -35,10 +35,10 @@ class Star:
         return self._bronze[name]
 
     def silver(self, name: str) -> DataFrame:
-        if name in self._silver:
-            return self._silver[name]
-        source, build = silver.SILVER_BUILDERS[name]
-        return build(self.bronze(source), self.as_of, self.loaded_at)
+        if name not in self._silver:
+            source, build = silver.SILVER_BUILDERS[name]
+            self._silver[name] = build(self.bronze(source), self.as_of, self.loaded_at)
+        return self._silver[name]
 
     @cached_property
     def dim_customers(self) -> gold.Dimension:

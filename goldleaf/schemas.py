@@ -65,6 +65,17 @@ BRONZE_SCHEMAS: dict[str, T.StructType] = {
 
 BRONZE_TABLES = tuple(BRONZE_SCHEMAS)
 
+# Delivered CSV files, one row per line.
+FEED_LINES_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
+# Declared schemas of the raw input tables, so reads need not infer them from file footers.
+INPUT_SCHEMAS: dict[str, T.StructType] = {**BRONZE_SCHEMAS, "feed_lines": FEED_LINES_SCHEMA}
+
 # File-name prefixes (compared lower-case) that route a delivered file to its bronze table.
 FEED_PREFIXES: dict[str, str] = {
     "cust_info": "crm_cust_info",

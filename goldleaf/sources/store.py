@@ -36,33 +36,38 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list[dict] | None = None
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def _log(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.log_path):
-            return None
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+    def _log_entries(self) -> list[dict]:
+        """All commits, read from storage once per store and then kept up to date in memory.
+
+        The log holds one small row per committed write, so it stays far smaller than
+        the tables it describes.
+        """
+        if self._entries is None:
+            if path_exists(self.spark, self.log_path):
+                log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+                self._entries = [r.asDict() for r in log.collect()]
+            else:
+                self._entries = []
+        return self._entries
+
+    def _newest(self, table: str, run_id: str | None = None) -> dict | None:
+        rows = [e for e in self._log_entries()
+                if e["table_name"] == table and (run_id is None or e["run_id"] == run_id)]
+        return max(rows, key=lambda e: e["version"]) if rows else None
 
     def current(self, table: str) -> dict | None:
         """The newest committed version of ``table`` as a dict, or None."""
-        log = self._log()
-        if log is None:
-            return None
-        rows = (log.filter(F.col("table_name") == table)
-                .orderBy(F.col("version").desc()).limit(1).collect())
-        return rows[0].asDict() if rows else None
+        return self._newest(table)
 
     def committed_in_run(self, table: str, run_id: str) -> dict | None:
         """The version of ``table`` committed by ``run_id``, if any."""
-        log = self._log()
-        if log is None:
-            return None
-        rows = (log.filter((F.col("table_name") == table) & (F.col("run_id") == run_id))
-                .orderBy(F.col("version").desc()).limit(1).collect())
-        return rows[0].asDict() if rows else None
+        return self._newest(table, run_id)
 
     def read(self, table: str) -> DataFrame:
         """Read the newest committed version of ``table``."""
@@ -98,6 +103,7 @@ class TableStore:
         now = _dt.datetime.now(_dt.timezone.utc)
         rows = [(t, v, p, run_id, n, now) for t, v, p, n in entries]
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log_entries().extend(dict(zip(_LOG_SCHEMA.fieldNames(), r)) for r in rows)
 
     def write_uncommitted(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, str, int]:
         """Write a version without committing it; see :meth:`commit_group`."""

@@ -7,10 +7,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from goldleaf.schemas import INPUT_SCHEMAS
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``source_dir``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored under ``source_dir``, with its declared schema if it has one."""
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    schema = INPUT_SCHEMAS.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def table_glob(source_dir: str, name: str) -> str:
