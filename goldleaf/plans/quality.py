@@ -35,8 +35,9 @@ def check_primary_key_products(star: Star) -> DataFrame:
 
 def check_unique_dims(star: Star) -> DataFrame:
     """Natural keys held by more than one gold dimension row (join fan-out)."""
-    cust = K.check_unique(star.dim_customers.df, F.col("customer_id").cast("string"))
-    prod = K.check_unique(star.dim_products.df, C.norm_key("product_number"))
+    customers, products = star.dimensions()
+    cust = K.check_unique(customers.df, F.col("customer_id").cast("string"))
+    prod = K.check_unique(products.df, C.norm_key("product_number"))
     return (cust.select(F.lit("dim_customers").alias("dimension"), "natural_key", "duplicate_count")
             .unionByName(prod.select(F.lit("dim_products").alias("dimension"), "natural_key", "duplicate_count")))
 

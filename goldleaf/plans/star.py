@@ -7,6 +7,7 @@ the fact and both dimensions computes each dimension (and its keys) once.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,9 +50,22 @@ class Star:
     def dim_products(self) -> gold.Dimension:
         return gold.dim_products(self.silver("silver_products"), self.silver("silver_categories"))
 
+    def dimensions(self) -> tuple[gold.Dimension, gold.Dimension]:
+        """Both dimensions, built concurrently: their key-assignment jobs are independent."""
+        if "dim_customers" not in self.__dict__ or "dim_products" not in self.__dict__:
+            for name in ("silver_customers", "silver_demographics", "silver_locations", "silver_products",
+                         "silver_categories"):
+                self.silver(name)
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                customers = pool.submit(lambda: self.dim_customers)
+                products = pool.submit(lambda: self.dim_products)
+                customers.result(), products.result()
+        return self.dim_customers, self.dim_products
+
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return gold.fact_sales(self.silver("silver_sales"), self.dim_products, self.dim_customers)
+        customers, products = self.dimensions()
+        return gold.fact_sales(self.silver("silver_sales"), products, customers)
 
     def dim_products_history(self) -> DataFrame:
         return gold.dim_products_history(self.silver("silver_products"), self.silver("silver_categories"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,16 +107,22 @@ def load_bronze(spark: SparkSession, feed_lines: DataFrame, store: TableStore, r
     status = FD.delivery_status(parsed, max_rejects)
     loaded = status.filter(F.col("status") == "loaded").select("file_name", "received_at")
     accepted = parsed.filter(F.col("reason").isNull()).join(loaded, ["file_name", "received_at"], "left_semi")
-    for table in BRONZE_TABLES:
-        write_audited(store, audit, "bronze", table, FD.bind(accepted, table), run_id)
-    store_write_once(store, REJECTS_TABLE, FD.rejected_lines(parsed), run_id)
-    store_write_once(store, FILES_TABLE, status, run_id)
+    writes = [lambda t=t: write_audited(store, audit, "bronze", t, FD.bind(accepted, t), run_id) for t in BRONZE_TABLES]
+    writes.append(lambda: store_write_once(store, REJECTS_TABLE, FD.rejected_lines(parsed), run_id))
+    writes.append(lambda: store_write_once(store, FILES_TABLE, status, run_id))
+    run_concurrently(writes)
     if own_audit:
         audit.flush()
     return store.read(FILES_TABLE).select("file_name", "bronze_table", "received_at", "data_lines", "rows_rejected",
                                           "rows_loaded", "status")
 
 
+def run_concurrently(tasks, workers: int = 4) -> list:
+    """Run independent table writes as concurrent Spark jobs; results in task order."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def store_write_once(store: TableStore, table: str, df: DataFrame, run_id: str) -> None:
     if store.committed_in_run(table, run_id) is None:
         store.write(table, df, run_id=run_id)
@@ -133,10 +140,9 @@ def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], store: TableS
     run_id = run_id or new_run_id()
     own_audit = audit is None
     audit = audit or Audit(store, run_id)
-    counts = []
-    for name, (source, build) in S.SILVER_BUILDERS.items():
-        rows = write_audited(store, audit, "silver", name, build(bronze[source], as_of, loaded_at), run_id)
-        counts.append((name, rows))
+    writes = [lambda n=n, src=src, b=b: write_audited(store, audit, "silver", n, b(bronze[src], as_of, loaded_at), run_id)
+              for n, (src, b) in S.SILVER_BUILDERS.items()]
+    counts = list(zip(S.SILVER_BUILDERS, run_concurrently(writes)))
     if own_audit:
         audit.flush()
     if publish and all(r is not None for _, r in counts):
@@ -159,8 +165,8 @@ def publish_gold(spark: SparkSession, store: TableStore, as_of: _dt.date = AS_OF
     follow every new silver load.
     """
     star = stored_star(spark, store, as_of, loaded_at)
-    views = {"dim_customers": star.dim_customers.df, "dim_products": star.dim_products.df,
-             "fact_sales": star.fact_sales}
+    customers, products = star.dimensions()
+    views = {"dim_customers": customers.df, "dim_products": products.df, "fact_sales": star.fact_sales}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     fact_rows = spark.table("fact_sales").count()
@@ -205,11 +211,12 @@ def snapshot_gold(spark: SparkSession, star: Star, store: TableStore, run_id: st
     """
     run_id = run_id or new_run_id()
     fact = star.fact_sales.withColumn("sales_year", F.year("sales_date"))
-    written = [
-        ("gold_dim_customers", *store.write_uncommitted("gold_dim_customers", star.dim_customers.df)),
-        ("gold_dim_products", *store.write_uncommitted("gold_dim_products", star.dim_products.df)),
-        ("gold_fact_sales", *store.write_uncommitted("gold_fact_sales", fact, partition_by=["sales_year"])),
-    ]
+    customers, products = star.dimensions()
+    written = run_concurrently([
+        lambda: ("gold_dim_customers", *store.write_uncommitted("gold_dim_customers", customers.df)),
+        lambda: ("gold_dim_products", *store.write_uncommitted("gold_dim_products", products.df)),
+        lambda: ("gold_fact_sales", *store.write_uncommitted("gold_fact_sales", fact, partition_by=["sales_year"])),
+    ])
     store.commit_group([(t, v, p, n) for t, v, p, n in written], run_id)
     stored = store.read("gold_fact_sales")
     return stored.groupBy(F.col("sales_year").cast("int").alias("sales_year")).agg(

@@ -11,6 +11,7 @@ jobs too, so the log is as durable as the data.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import time
 import uuid
 
@@ -37,6 +38,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._entries: list[dict] | None = None
+        # Appends to one folder must not overlap: concurrent jobs would share its temporary files.
+        self._append_lock = threading.Lock()
 
     @property
     def log_path(self) -> str:
@@ -102,8 +105,10 @@ class TableStore:
         """Commit several already-written versions in one log append (one snapshot)."""
         now = _dt.datetime.now(_dt.timezone.utc)
         rows = [(t, v, p, run_id, n, now) for t, v, p, n in entries]
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._log_entries().extend(dict(zip(_LOG_SCHEMA.fieldNames(), r)) for r in rows)
+        with self._append_lock:
+            entries_so_far = self._log_entries()
+            self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+            entries_so_far.extend(dict(zip(_LOG_SCHEMA.fieldNames(), r)) for r in rows)
 
     def write_uncommitted(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, str, int]:
         """Write a version without committing it; see :meth:`commit_group`."""
@@ -121,7 +126,8 @@ class TableStore:
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to an append-only table (audit and history tables)."""
-        df.write.mode("append").parquet(f"{self.root}/{table}")
+        with self._append_lock:
+            df.write.mode("append").parquet(f"{self.root}/{table}")
 
     def read_appended(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Read an append-only table; empty (with ``schema``) when nothing was appended yet."""
