@@ -8,6 +8,8 @@ the session's shared checkpoint folder (see :func:`goldleaf.sources.tables.share
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf.plans import analytics as A
@@ -261,7 +263,6 @@ def conform_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run all checks, append the summary to the warehouse's quality history, return this run's rows."""
-    import uuid
     store = TableStore(spark, warehouse_root(spark))
     return Q.quality_report(Star(spark, source_dir), store, run_id=uuid.uuid4().hex)
 

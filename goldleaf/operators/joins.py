@@ -11,16 +11,32 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from goldleaf.functions.cleanse import norm_key
 
-# Largest right side, in rows, that is broadcast on the strength of a known count.
+# Largest side, in rows and in estimated bytes, that is broadcast on the strength of a known count.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def maybe_broadcast(df: DataFrame, rows: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``rows`` is known and at most ``max_rows``, else ``df``."""
-    return F.broadcast(df) if rows is not None and rows <= max_rows else df
+# Estimated bytes per value by type; text and other variable-width values count as 20 bytes.
+_TYPE_BYTES = {T.LongType: 8, T.IntegerType: 4, T.DateType: 4, T.TimestampType: 8, T.TimestampNTZType: 8,
+               T.DoubleType: 8, T.BooleanType: 1}
+
+
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row from the column types, plus row overhead."""
+    return 8 + sum(_TYPE_BYTES.get(type(f.dataType), 20) for f in df.schema.fields)
+
+
+def maybe_broadcast(df: DataFrame, rows: int | None, max_rows: int = BROADCAST_MAX_ROWS,
+                    max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``F.broadcast(df)`` when its exact row count is known and both it and its estimated size are
+    within bounds; otherwise ``df``, leaving the choice to Catalyst and adaptive execution."""
+    if rows is None or rows > max_rows or rows * row_width(df) > max_bytes:
+        return df
+    return F.broadcast(df)
 
 
 def left_join_on(left: DataFrame, right: DataFrame, left_key: Column, right_key: str,
