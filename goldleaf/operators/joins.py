@@ -48,6 +48,40 @@ def left_join_on(left: DataFrame, right: DataFrame, left_key: Column, right_key:
 
 def left_join_normalized(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
                          right_rows: int | None = None) -> DataFrame:
-    """Left join matching text keys ignoring case and trailing spaces."""
+    """Left join matching text keys ignoring case and trailing spaces; the right key column is dropped."""
     r = right.withColumn("_jk", norm_key(right_col))
-    return left_join_on(left, r, norm_key(F.col(left_col)), "_jk", right_rows)
+    return left_join_on(left, r, norm_key(F.col(left_col)), "_jk", right_rows).drop(r[right_col])
+
+
+def integrate_sources(master: DataFrame, key: str, sources: list[tuple[DataFrame, str]]) -> DataFrame:
+    """Add attributes from several systems to a master entity; unmatched master rows are kept.
+
+    Each source is ``(df, source_key)``; keys match ignoring case and trailing
+    spaces, and the source key column is dropped from the result.
+    """
+    out = master
+    for df, source_key in sources:
+        out = left_join_normalized(out, df, key, source_key)
+    return out
+
+
+def enrich_lookup(df: DataFrame, lookup: DataFrame, on: str, lookup_key: str) -> DataFrame:
+    """Add the columns of a lookup table; the lookup is broadcast when its files are small."""
+    return left_join_normalized(df, lookup, on, lookup_key)
+
+
+def resolve_keys(fact: DataFrame, dims: list[tuple[DataFrame, str, str, str, int | None]]) -> DataFrame:
+    """Swap natural keys for surrogate keys; an unmatched fact row keeps a null key.
+
+    Each dimension is ``(dim, natural_key, surrogate_key, fact_column, rows)``: only
+    the two key columns of the dimension are joined, text keys match ignoring case
+    and trailing spaces, and ``rows`` (if known) lets a small dimension be broadcast.
+    """
+    out = fact
+    for dim, natural, surrogate, fact_col, rows in dims:
+        text = isinstance(dim.schema[natural].dataType, T.StringType)
+        right_key = norm_key(natural) if text else F.col(natural)
+        proj = dim.select(surrogate, right_key.alias("_nk"))
+        left_key = norm_key(fact_col) if text else F.col(fact_col)
+        out = out.join(maybe_broadcast(proj, rows), left_key == F.col("_nk"), "left").drop("_nk")
+    return out

@@ -53,3 +53,8 @@ def dense_keys_with_count(df: DataFrame, order: Sequence[Column], out: str,
 def dense_keys(df: DataFrame, order: Sequence[Column], out: str, num_partitions: int | None = None) -> DataFrame:
     """:func:`dense_keys_with_count` without the count."""
     return dense_keys_with_count(df, order, out, num_partitions)[0]
+
+
+def surrogate_keys(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """Number rows 1..N in a global order into ``out`` (see :func:`dense_keys_with_count`)."""
+    return dense_keys(df, order, out)

@@ -24,6 +24,11 @@ def _stamp(loaded_at: _dt.datetime) -> F.Column:
     return F.lit(loaded_at).cast(T.TimestampType()).alias("dwh_create_date")
 
 
+def with_audit(df: DataFrame, loaded_at: _dt.datetime = LOADED_AT) -> DataFrame:
+    """Add the ``dwh_create_date`` load stamp to every row."""
+    return df.select("*", _stamp(loaded_at))
+
+
 def silver_customers(crm_cust_info: DataFrame, loaded_at: _dt.datetime = LOADED_AT) -> DataFrame:
     """One clean row per customer id.
 
