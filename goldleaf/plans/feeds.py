@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,8 +87,10 @@ def late_line_profile(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
     """
     per_file = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), F.max("sls_order_dt").alias("_max_dt"))
     per_file = per_file.join(arrivals, "file_name")
-    earlier = (Window.orderBy(F.unix_micros(F.col("received_at").cast("timestamp")))
-               .rangeBetween(Window.unboundedPreceding, -1))
+    # Microseconds since the epoch, read off the wall-clock timestamp without any time zone.
+    epoch = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("received_at").cast("timestamp_ntz"))
+    earlier = Window.orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
     marks = per_file.withColumn("high_water", F.max("_max_dt").over(earlier))
     late = rows.join(marks.select("file_name", "high_water"), "file_name").filter(
         F.col("sls_order_dt") < F.col("high_water"))
