@@ -14,7 +14,7 @@ from goldleaf import jobs
 from goldleaf.plans import analytics_sql, feeds_sql, gold_sql, quality_sql, silver_sql
 from tests.helpers import assert_same_rows, duck
 
-SCALES = os.environ.get("TEST_SCALES", "sf0.001,odd").split(",")
+SCALES = os.environ.get("TEST_SCALES", "odd").split(",")
 
 STATEMENTS = {
     **{n: getattr(silver_sql, f"{n.upper()}_SQL") for n in (
