@@ -58,10 +58,13 @@ class Audit:
         self.store = store
         self.run_id = run_id
         self.rows: list[tuple] = []
+        self.failed: list[str] = []
 
     def record(self, layer: str, table: str, status: str, rows: int | None, seconds: float, error: str | None) -> None:
         self.rows.append((self.run_id, layer, table, status, rows, max(float(seconds), 0.0), error,
                           _dt.datetime.now(_dt.timezone.utc)))
+        if status == "failed":
+            self.failed.append(f"{layer}.{table}")
 
     def flush(self) -> None:
         if self.rows:
@@ -196,12 +199,24 @@ def warehouse_refresh(spark: SparkSession, feed_lines: DataFrame, store: TableSt
     run_id = run_id or input_fingerprint(feed_lines)
     audit = Audit(store, run_id)
     load_bronze(spark, feed_lines, store, run_id, audit=audit)
+    _stop_on_failure(audit)
     bronze = {t: store.read(t) for t in BRONZE_TABLES}
     load_silver(spark, bronze, store, run_id, as_of, loaded_at, audit=audit, publish=False)
+    _stop_on_failure(audit)
     audit.flush()
     return publish_gold(spark, store, as_of, loaded_at)
 
 
+class LoadFailed(RuntimeError):
+    """A table write failed; its previous version is kept and a rerun with the same run id resumes."""
+
+
+def _stop_on_failure(audit: Audit) -> None:
+    if audit.failed:
+        audit.flush()
+        raise LoadFailed(f"run {audit.run_id}: failed writes {', '.join(audit.failed)}")
+
+
 def snapshot_gold(spark: SparkSession, star: Star, store: TableStore, run_id: str | None = None) -> DataFrame:
     """Store the star schema as one snapshot; the fact is partitioned by sales year.
 
