@@ -92,3 +92,42 @@ def too_long_values(df: DataFrame, table: str, max_len: int) -> DataFrame:
                              keep=[F.col(first).cast("string").alias("row_id")])
     return found.select(F.lit(table).alias("table_name"), "column_name", "row_id", "value",
                         F.length("value").cast("int").alias("value_length"))
+
+
+def check_non_negative(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose value is missing or negative; zero passes."""
+    return df.filter(F.col(col).isNull() | (F.col(col) < 0))
+
+
+def check_date_order(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows where any ``earlier`` column is after its ``later`` column; equal dates and nulls pass."""
+    bad = F.lit(False)
+    for earlier, later in pairs:
+        bad = bad | F.coalesce(F.col(earlier) > F.col(later), F.lit(False))
+    return df.filter(bad)
+
+
+def check_date_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
+    """Rows whose date lies before ``lo`` or after ``hi``; nulls pass."""
+    return df.filter((F.col(col) < F.lit(lo)) | (F.col(col) > F.lit(hi)))
+
+
+def check_measures(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
+    """Distinct (amount, quantity, price) triples that are missing, not positive, or inconsistent."""
+    a, q, p = F.col(amount), F.col(qty), F.col(price)
+    bad = (a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0)
+           | (a.cast("long") != q.cast("long") * p.cast("long")))
+    return df.filter(bad).select(amount, qty, price).distinct()
+
+
+def check_orphans(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fact rows missing any of the given dimension keys; a row missing several appears once."""
+    missing = F.lit(False)
+    for k in keys:
+        missing = missing | F.col(k).isNull()
+    return fact.filter(missing)
+
+
+def check_validity(df: DataFrame, stored: Column, derived: Column) -> DataFrame:
+    """Rows whose stored value differs from the recomputed one (two nulls count as equal)."""
+    return df.filter(~stored.eqNullSafe(derived))

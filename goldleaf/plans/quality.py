@@ -52,22 +52,20 @@ def check_trimmed(star: Star) -> DataFrame:
 
 def check_non_negative_cost(star: Star) -> DataFrame:
     """Raw product versions whose cost is missing or negative; zero passes."""
-    p = star.bronze("crm_prd_info")
-    return p.filter(F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)).select("prd_id", "prd_key", "prd_cost")
+    return K.check_non_negative(star.bronze("crm_prd_info"), "prd_cost").select("prd_id", "prd_key", "prd_cost")
 
 
 def check_sales_date_order(star: Star) -> DataFrame:
     """Cleaned order lines whose order date is after the ship or due date."""
     s = star.silver("silver_sales")
-    bad = (F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt"))
-    return s.filter(bad).select(
+    return K.check_date_order(s, [("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt")]).select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_ship_dt", "sls_due_dt")
 
 
 def check_product_date_order(star: Star) -> DataFrame:
     """Cleaned product versions whose rebuilt end date precedes their start."""
     p = star.silver("silver_products")
-    return p.filter(F.col("prd_end_dt") < F.col("prd_start_dt")).select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt")
+    return K.check_date_order(p, [("prd_start_dt", "prd_end_dt")]).select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt")
 
 
 def int_date_is_bad(v: F.Column, lo: int = 19000101, hi: int = 20500101) -> F.Column:
@@ -85,18 +83,14 @@ def check_int_dates(star: Star) -> DataFrame:
 
 def check_measures(star: Star) -> DataFrame:
     """Distinct (amount, quantity, price) triples still invalid or inconsistent after cleaning."""
-    s = star.silver("silver_sales")
-    a, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    bad = (a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0)
-           | (a.cast("long") != q.cast("long") * p.cast("long")))
-    return s.filter(bad).select("sls_sales", "sls_quantity", "sls_price").distinct()
+    return K.check_measures(star.silver("silver_sales"), "sls_sales", "sls_quantity", "sls_price")
 
 
 def check_birthdates(star: Star, as_of: _dt.date | None = None) -> DataFrame:
     """Cleaned birthdates before 1900-01-01 or after the reference date."""
     ref = as_of or star.as_of
     d = star.silver("silver_demographics")
-    return d.filter((F.col("bdate") < F.lit(_dt.date(1900, 1, 1))) | (F.col("bdate") > F.lit(ref))).select("cid", "bdate")
+    return K.check_date_range(d, "bdate", _dt.date(1900, 1, 1), ref).select("cid", "bdate")
 
 
 def check_validity(star: Star) -> DataFrame:
@@ -104,7 +98,7 @@ def check_validity(star: Star) -> DataFrame:
     p = star.bronze("crm_prd_info")
     rows = p.select("prd_id", "prd_key", F.to_date("prd_start_dt").alias("prd_start_dt"),
                     F.to_date("prd_end_dt").alias("sent_end"), product_end_dates(p).alias("derived_end"))
-    return rows.filter(~F.col("sent_end").eqNullSafe(F.col("derived_end")))
+    return K.check_validity(rows, F.col("sent_end"), F.col("derived_end"))
 
 
 def profile_domain(star: Star) -> DataFrame:
@@ -129,7 +123,7 @@ def profile_country_mapping(star: Star) -> DataFrame:
 
 def check_orphans(star: Star) -> DataFrame:
     """Facts that reference no known product or no known customer (once even if both)."""
-    return star.fact_sales.filter(F.col("product_key").isNull() | F.col("customer_key").isNull())
+    return K.check_orphans(star.fact_sales, ["product_key", "customer_key"])
 
 
 def check_duplicate_rows(star: Star) -> DataFrame:

@@ -138,3 +138,8 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(path)
+
+
+def full_refresh(store: TableStore, table: str, df: DataFrame, run_id: str | None = None) -> dict:
+    """Replace a table's contents with ``df``: a new committed version; the old one stays until then."""
+    return store.write(table, df, run_id=run_id)

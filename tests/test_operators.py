@@ -73,3 +73,6 @@ def test_read_delivered_files(spark, scratch):
     status = FD.delivery_status(parsed).first()
     assert (status.file_name, status.data_lines, status.rows_rejected) == ("LOC_A101_2025.csv", 2, 1)
     assert [r.cid for r in FD.bind(FD.accepted_lines(parsed), "erp_loc_a101").collect()] == ["CM-1"]
+    rows, rejects = FD.read_feed(spark, folder, "erp_loc_a101")
+    assert [tuple(r) for r in rows.collect()] == [("CM-1", "DE")]
+    assert [(r.line_no, r.reason) for r in rejects.collect()] == [(3, "field_count")]
