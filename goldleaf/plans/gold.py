@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.functions.cleanse import norm_key, prefer_source
-from goldleaf.operators.joins import BROADCAST_MAX_ROWS, left_join_normalized, maybe_broadcast
+from goldleaf.operators.joins import left_join_normalized, maybe_broadcast
 from goldleaf.operators.surrogate import dense_keys_with_count
 
 DIM_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_number", "first_name", "last_name",
@@ -25,12 +25,6 @@ FACT_COLUMNS = ["order_number", "product_key", "customer_key", "sales_date", "sh
                 "sales_amount", "quantity", "price"]
 
 
-def bounded_count(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> int | None:
-    """Row count of ``df`` if it is at most ``max_rows``, else None; reads at most ``max_rows + 1`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return n if n <= max_rows else None
-
-
 @dataclass
 class Dimension:
     """A dimension DataFrame with its exact row count."""

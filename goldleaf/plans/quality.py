@@ -17,7 +17,7 @@ from goldleaf.functions import cleanse as C
 from goldleaf.operators import checks as K
 from goldleaf.plans.silver import product_end_dates
 from goldleaf.plans.star import Star
-from goldleaf.schemas import AS_OF, BRONZE_TABLES, COUNTRY_ALIASES, ERP_GENDER, MAX_TEXT_LEN
+from goldleaf.schemas import BRONZE_TABLES, COUNTRY_ALIASES, ERP_GENDER, MAX_TEXT_LEN
 from goldleaf.sources.store import TableStore
 
 INT_DATE_COLUMNS = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")

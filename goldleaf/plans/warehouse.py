@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from goldleaf.plans import silver as S
 from goldleaf.plans.star import Star
-from goldleaf.schemas import AS_OF, BRONZE_TABLES, GOLD_VIEWS, LOADED_AT, MAX_REJECTS, SILVER_SOURCES
+from goldleaf.schemas import AS_OF, BRONZE_TABLES, LOADED_AT, MAX_REJECTS, SILVER_SOURCES
 from goldleaf.sources import feeds as FD
 from goldleaf.sources.store import TableStore
 
