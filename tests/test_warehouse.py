@@ -80,3 +80,38 @@ def test_snapshot_is_consistent(spark, data_root, scratch):
     dangling = fact.filter(F.col("product_key").isNotNull()).join(dims, "product_key", "left_anti")
     assert dangling.count() == 0
     assert parts.filter(F.col("sales_year").isNull()).count() <= 1
+
+
+def test_bronze_load_laws(spark, data_root, scratch):
+    from goldleaf.plans import feeds as FJ
+
+    feed = read_table(spark, f"{data_root}/odd", "feed_lines")
+    store = TableStore(spark, scratch)
+    files = W.load_bronze(spark, feed, store, run_id="b")
+    loaded = {r.bronze_table: 0 for r in files.collect()}
+    for r in files.collect():
+        loaded[r.bronze_table] += r.rows_loaded
+    for table, rows in loaded.items():
+        assert store.read(table).count() == rows
+    sales = FJ.read_sales_feed(feed).drop("file_name", "line_no")
+    assert _rows(sales) == _rows(store.read("crm_sales_details"))
+    again = W.load_bronze(spark, feed, TableStore(spark, f"{scratch}/again"), run_id="c")
+    assert _rows(again) == _rows(files)
+
+
+def test_audit_and_quality_history_append(spark, data_root, scratch):
+    from goldleaf.plans import quality as Q
+
+    path = f"{data_root}/sf0.001"
+    store = TableStore(spark, scratch)
+    feed = read_table(spark, path, "feed_lines")
+    first = W.load_audit(spark, feed, _bronze(spark, path), store, run_id="a1")
+    W.load_audit(spark, feed, _bronze(spark, path), store, run_id="a2")
+    rows = first.collect()
+    assert len(rows) == 12 and {r.layer for r in rows} == {"bronze", "silver"}
+    assert all(r.status == "success" and r.error is None and r.seconds >= 0 for r in rows)
+    assert store.read_appended(W.AUDIT_TABLE).count() == 24
+    report = Q.quality_report(Star(spark, path), store, run_id="q1").collect()
+    Q.quality_report(Star(spark, path), store, run_id="q2")
+    assert len(report) == 12 and all(r.passed == (r.violations == 0) for r in report)
+    assert store.read_appended("quality_history").count() == 24
