@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from goldleaf.plans import silver as S
+from goldleaf.plans.gold import Dimension
 from goldleaf.plans.star import Star
 from goldleaf.schemas import AS_OF, BRONZE_TABLES, LOADED_AT, MAX_REJECTS, SILVER_SOURCES
 from goldleaf.sources import feeds as FD
@@ -236,3 +237,20 @@ def snapshot_gold(spark: SparkSession, star: Star, store: TableStore, run_id: st
     stored = store.read("gold_fact_sales")
     return stored.groupBy(F.col("sales_year").cast("int").alias("sales_year")).agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("sales_amount").cast("long").alias("total_sales"))
+
+
+def snapshot_star(spark: SparkSession, store: TableStore) -> Star:
+    """A :class:`Star` whose dimensions and fact are the latest stored gold snapshot.
+
+    Reports run on it read the stored tables instead of rebuilding the star, and
+    all of them see the same surrogate keys.  Dimension row counts come from the
+    commit log, so small dimensions can still be broadcast.
+    """
+    star = Star(spark, store.root)
+    customers, products = store.current("gold_dim_customers"), store.current("gold_dim_products")
+    if customers is None or products is None:
+        raise FileNotFoundError(f"no gold snapshot under {store.root}")
+    star.__dict__["dim_customers"] = Dimension(spark.read.parquet(customers["path"]), int(customers["row_count"]))
+    star.__dict__["dim_products"] = Dimension(spark.read.parquet(products["path"]), int(products["row_count"]))
+    star.__dict__["fact_sales"] = store.read("gold_fact_sales").drop("sales_year")
+    return star

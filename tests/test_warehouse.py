@@ -115,3 +115,15 @@ def test_audit_and_quality_history_append(spark, data_root, scratch):
     Q.quality_report(Star(spark, path), store, run_id="q2")
     assert len(report) == 12 and all(r.passed == (r.violations == 0) for r in report)
     assert store.read_appended("quality_history").count() == 24
+
+
+def test_reports_over_the_stored_snapshot(spark, data_root, scratch):
+    from goldleaf.plans import analytics as A
+
+    store = TableStore(spark, scratch)
+    star = Star(spark, f"{data_root}/sf0.001")
+    W.snapshot_gold(spark, star, store)
+    stored = W.snapshot_star(spark, store)
+    assert _rows(A.report_products(stored.fact_sales, stored.dim_products)) == _rows(
+        A.report_products(star.fact_sales, star.dim_products))
+    assert _rows(A.sales_over_time(stored.fact_sales)) == _rows(A.sales_over_time(star.fact_sales))
