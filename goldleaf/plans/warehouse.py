@@ -80,19 +80,27 @@ class Audit:
 
 
 def write_audited(store: TableStore, audit: Audit, layer: str, table: str, df: DataFrame,
-                  run_id: str, partition_by: list[str] | None = None) -> int | None:
-    """Write one table version; record success or failure.  Returns the rows written, or None."""
+                  run_id: str, partition_by: list[str] | None = None, pending: list | None = None) -> int | None:
+    """Write one table version; record success or failure.  Returns the rows written, or None.
+
+    With ``pending`` the written version is not committed yet but added to that list,
+    for the caller to commit together with the other tables of its step.
+    """
     done = store.committed_in_run(table, run_id)
     if done is not None:
         return int(done["row_count"])
     start = time.monotonic()
     try:
-        out = store.write(table, df, run_id=run_id, partition_by=partition_by)
+        if pending is None:
+            rows = store.write(table, df, run_id=run_id, partition_by=partition_by)["rows"]
+        else:
+            version, path, rows = store.write_uncommitted(table, df, partition_by=partition_by)
+            pending.append((table, version, path, rows))
     except Exception as exc:
         audit.record(layer, table, "failed", None, time.monotonic() - start, f"{type(exc).__name__}: {exc}"[:2000])
         return None
-    audit.record(layer, table, "success", out["rows"], out["seconds"], None)
-    return out["rows"]
+    audit.record(layer, table, "success", rows, time.monotonic() - start, None)
+    return rows
 
 
 def load_bronze(spark: SparkSession, feed_lines: DataFrame, store: TableStore, run_id: str | None = None,
@@ -102,7 +110,8 @@ def load_bronze(spark: SparkSession, feed_lines: DataFrame, store: TableStore, r
     Bad lines go to the rejects table with their reason; a file with more than
     ``max_rejects`` rejected lines fails and loads nothing.  Returns one row per file.
     The parsed lines are checkpointed once and then split into the six tables,
-    the rejects and the per-file status.
+    the rejects and the per-file status, written concurrently and committed
+    together in one append to the commit log.
     """
     run_id = run_id or new_run_id()
     own_audit = audit is None
@@ -111,10 +120,14 @@ def load_bronze(spark: SparkSession, feed_lines: DataFrame, store: TableStore, r
     status = FD.delivery_status(parsed, max_rejects)
     loaded = status.filter(F.col("status") == "loaded").select("file_name", "received_at")
     accepted = parsed.filter(F.col("reason").isNull()).join(loaded, ["file_name", "received_at"], "left_semi")
-    writes = [lambda t=t: write_audited(store, audit, "bronze", t, FD.bind(accepted, t), run_id) for t in BRONZE_TABLES]
-    writes.append(lambda: store_write_once(store, REJECTS_TABLE, FD.rejected_lines(parsed), run_id))
-    writes.append(lambda: store_write_once(store, FILES_TABLE, status, run_id))
+    pending: list = []
+    writes = [lambda t=t: write_audited(store, audit, "bronze", t, FD.bind(accepted, t), run_id, pending=pending)
+              for t in BRONZE_TABLES]
+    writes.append(lambda: store_write_once(store, REJECTS_TABLE, FD.rejected_lines(parsed), run_id, pending))
+    writes.append(lambda: store_write_once(store, FILES_TABLE, status, run_id, pending))
     run_concurrently(writes)
+    if pending:
+        store.commit_group(pending, run_id)
     if own_audit:
         audit.flush()
     return store.read(FILES_TABLE).select("file_name", "bronze_table", "received_at", "data_lines", "rows_rejected",
@@ -127,9 +140,10 @@ def run_concurrently(tasks, workers: int = 4) -> list:
         return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
-def store_write_once(store: TableStore, table: str, df: DataFrame, run_id: str) -> None:
+def store_write_once(store: TableStore, table: str, df: DataFrame, run_id: str, pending: list) -> None:
+    """Write a version of a table not audited per write, unless this run already committed one."""
     if store.committed_in_run(table, run_id) is None:
-        store.write(table, df, run_id=run_id)
+        pending.append((table, *store.write_uncommitted(table, df)))
 
 
 def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], store: TableStore, run_id: str | None = None,
@@ -144,9 +158,13 @@ def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], store: TableS
     run_id = run_id or new_run_id()
     own_audit = audit is None
     audit = audit or Audit(store, run_id)
-    writes = [lambda n=n, src=src, b=b: write_audited(store, audit, "silver", n, b(bronze[src], as_of, loaded_at), run_id)
+    pending: list = []
+    writes = [lambda n=n, src=src, b=b: write_audited(store, audit, "silver", n, b(bronze[src], as_of, loaded_at),
+                                                      run_id, pending=pending)
               for n, (src, b) in S.SILVER_BUILDERS.items()]
     counts = list(zip(S.SILVER_BUILDERS, run_concurrently(writes)))
+    if pending:
+        store.commit_group(pending, run_id)
     if own_audit:
         audit.flush()
     if publish and all(r is not None for _, r in counts):

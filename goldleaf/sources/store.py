@@ -89,16 +89,9 @@ class TableStore:
         Returns ``{"rows", "seconds", "version", "path"}``.  The row count is
         observed during the write, so the data is read only once.
         """
-        version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        path = f"{self.root}/{table}/v={version}"
-        obs = Observation(f"rows_{uuid.uuid4().hex}")
         start = time.monotonic()
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        rows = int(obs.get["rows"])
-        self._commit(table, version, path, run_id, rows)
+        version, path, rows = self.write_uncommitted(table, df, partition_by)
+        self.commit_group([(table, version, path, rows)], run_id)
         return {"rows": rows, "seconds": max(time.monotonic() - start, 0.0), "version": version, "path": path}
 
     def commit_group(self, entries: list[tuple[str, str, str, int]], run_id: str | None) -> None:
@@ -121,9 +114,6 @@ class TableStore:
         writer.parquet(path)
         return version, path, int(obs.get["rows"])
 
-    def _commit(self, table: str, version: str, path: str, run_id: str | None, rows: int) -> None:
-        self.commit_group([(table, version, path, rows)], run_id)
-
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to an append-only table (audit and history tables)."""
         with self._append_lock:

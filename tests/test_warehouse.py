@@ -41,12 +41,12 @@ def test_stopped_refresh_resumes(spark, data_root, scratch, monkeypatch):
     real = W.write_audited
     calls = {"n": 0}
 
-    def failing(store, audit, layer, table, df, run_id, partition_by=None):
+    def failing(store, audit, layer, table, df, run_id, partition_by=None, pending=None):
         if layer == "silver" and table == "silver_sales" and calls["n"] == 0:
             calls["n"] += 1
             df = df.select(*[(F.lit(1) / F.lit(0)).cast("int").alias(c) if c == "sls_sales" else F.col(c)
                              for c in df.columns])
-        return real(store, audit, layer, table, df, run_id, partition_by)
+        return real(store, audit, layer, table, df, run_id, partition_by, pending)
 
     monkeypatch.setattr(W, "write_audited", failing)
     with pytest.raises(W.LoadFailed):
