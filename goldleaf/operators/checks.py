@@ -1,8 +1,8 @@
 """Generic data-quality operators: each returns the offending rows (empty means pass) or a profile.
 
-Checks over several columns of one table scan the table once: the offending
-(column, value) pairs of a row are gathered into an array, filtered and exploded,
-instead of one scan per column.
+Checks over several columns of one table run one filtered projection per column;
+with columnar Parquet each branch reads only its own column, so the columns are
+read once in total and every rule stays in compiled code.
 """
 
 from __future__ import annotations
@@ -28,12 +28,19 @@ def check_unique(df: DataFrame, key: Column, out: str = "natural_key") -> DataFr
 
 def offending_values(df: DataFrame, cols: Sequence[str], offends: Callable[[Column], Column],
                      value_type: T.DataType = T.StringType(), keep: Sequence[Column] = ()) -> DataFrame:
-    """One row per (row, column) whose value offends: ``column_name``, ``value`` plus ``keep`` columns."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast(value_type).alias("value"))
-                      for c in cols])
-    bad = F.filter(pairs, lambda p: F.coalesce(offends(p["value"]), F.lit(False)))
-    exploded = df.select(*keep, F.explode(bad).alias("_p"))
-    return exploded.select(*[k for k in exploded.columns if k != "_p"], "_p.column_name", "_p.value")
+    """One row per (row, column) whose value offends: ``keep`` columns, ``column_name`` and ``value``.
+
+    One filtered projection per column, unioned.  Parquet reads only the columns a
+    branch uses, so together the branches read each checked column once, and each
+    rule is compiled into its own simple stage.
+    """
+    out = None
+    for c in cols:
+        value = F.col(c).cast(value_type)
+        part = df.filter(F.coalesce(offends(value), F.lit(False))).select(
+            *keep, F.lit(c).alias("column_name"), value.alias("value"))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def check_trimmed(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
