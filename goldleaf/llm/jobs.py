@@ -2,11 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import os
 
-from goldleaf.llm import decontamination, near_duplicates, quality_rules
+from pyspark.sql import DataFrame, SparkSession
+
+from goldleaf.llm import (decontamination, license_scan, main_text, near_duplicates, packing, personal_data, quality_rules,
+                          subword_lattice, token_counts, url_filter)
+from goldleaf.llm.license_templates import TEMPLATES
 from goldleaf.sources.tables import read_table
 
+#: Which pages the corpus takes: verdict, host with its subdomains, and beginning of the path.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
+
+def tokenizer_file(name: str) -> str:
+    """The path of a public vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All personal data in every document: counts by kind and the places."""
+    return personal_data.personal_data(read_table(spark, source_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the corpus takes a page, by rules on its address and on the addresses it stands for."""
+    return url_filter.judged(read_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How probable each document is, by word frequencies and by the word-piece model."""
+    return subword_lattice.score_texts(read_table(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.main_text(read_table(spark, source_dir, "pages"))
+
+
+def line_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tokens of each line of every document."""
+    return token_counts.count_tokens(read_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document's tokens lie in the training sequences."""
+    return packing.pack(read_table(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licence notices in every document."""
+    return license_scan.scan_licenses(read_table(spark, source_dir, "documents"), TEMPLATES)
+
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures, failed rules and the current policy's verdict for every document."""

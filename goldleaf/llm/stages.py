@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from goldleaf.llm.decontamination import benchmark_passages
+from goldleaf.llm.jobs import tokenizer_file
 from goldleaf.llm.near_duplicates import near_duplicates
+from goldleaf.llm.packing import pack
+from goldleaf.llm.personal_data import mask_personal_data
 from goldleaf.llm.quality_rules import ledger, passes
 from goldleaf.sources.tables import read_table
 
@@ -26,3 +29,13 @@ def drop_leaked_documents(spark: SparkSession, docs: DataFrame, source_dir: str)
     """Drop the documents that repeat a passage of a benchmark item."""
     leaked = benchmark_passages(docs, read_table(spark, source_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+
+
+def mask_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Mask the personal data in every text."""
+    return mask_personal_data(docs)
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Pack the documents' tokens into training sequences; gives pieces, not documents."""
+    return pack(docs, tokenizer_file("word_bpe_49k.json"))

@@ -24,6 +24,9 @@ _LOWER[65:91] += 32
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: For comparisons that ignore punctuation: every ASCII character but letters and digits ends a word.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_VALUE = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -69,7 +72,13 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 def hashed_words(offsets: np.ndarray, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for every word of a slice, and where each text's words begin (one entry more than texts)."""
-    inside = ~_IS_SPACE[chars]
+    hashes, starts, _ = located_words(offsets, chars, _IS_SPACE)
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def located_words(offsets: np.ndarray, chars: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, first byte and end of every run of bytes that aren't in the table ``separators``."""
+    inside = ~separators[chars]
     before = np.zeros(len(chars) + 1, dtype=bool)
     before[1:] = inside
     before[offsets] = False
@@ -81,8 +90,7 @@ def hashed_words(offsets: np.ndarray, chars: np.ndarray) -> tuple[np.ndarray, np
     room = _room(len(chars) + 1)
     total = np.zeros(len(chars) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[_LOWER[chars]] * _powers(_BASE, room)[:len(chars)], out=total[1:])
-    hashes = mixed((total[ends] - total[starts]) * _powers(_BASE_INVERSE, room)[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return mixed((total[ends] - total[starts]) * _powers(_BASE_INVERSE, room)[starts]), starts, ends
 
 
 def hashed_shingles(words: np.ndarray, width: int) -> np.ndarray:
