@@ -13,6 +13,8 @@ STAGES = [
     ("quality rules", stages.keep_good_documents),
     ("near duplicates", stages.keep_one_of_each_group),
     ("benchmark decontamination", stages.drop_leaked_documents),
+    ("personal data", stages.mask_documents),
+    ("packing", stages.pack_documents),
 ]
 
 
