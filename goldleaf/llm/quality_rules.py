@@ -64,7 +64,9 @@ def ledger(docs: DataFrame, carried: str = "doc_id") -> DataFrame:
         F.when(F.size("words") >= WINDOW, runs).otherwise(none).alias("runs"))
     measured = _repeated_words(measured).select(carried, *MEASURES)
     bits = [F.when(F.expr(fails), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, fails in enumerate(RULES.values())]
-    return measured.withColumn("failures", sum(bits[1:], bits[0]).cast("long"))
+    judged = measured.withColumn("failures", sum(bits[1:], bits[0]).cast("long"))
+    # A filter on the ledger stays above this step; below it, Spark would put all measures into the filter again.
+    return judged.select(carried, F.inline(F.array(F.struct(*MEASURES, "failures"))))
 
 
 def _repeated_words(df: DataFrame) -> DataFrame:
