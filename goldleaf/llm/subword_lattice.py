@@ -13,14 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from goldleaf.llm.storage import written
 
 #: Rounds of adjusting the weights to the corpus.
 ROUNDS = 1
 #: Texts whose words share one dictionary, in bytes; a task holds one such block at a time.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 32 << 20
 
 _START = "▁"
 _END = ""
@@ -135,7 +135,7 @@ def _adjusted(pieces: Pieces, words: DataFrame, n_texts: int) -> Pieces:
         yield pa.RecordBatch.from_pydict({"piece": list(counts), "n": list(counts.values())},
                                          schema=pa.schema([("piece", pa.string()), ("n", pa.float64())]))
 
-    found = words.where("c > 0").mapInArrow(expected, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n"))
+    found = words.where("first and c > 0").select("word", "c").mapInArrow(expected, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n"))
     counts = {row["piece"]: row["n"] for row in found.collect()}  # at most one row per piece of the vocabulary
     counts[_END] = n_texts
     return Pieces({piece: counts.get(piece, 0.0) + 1000 * math.exp(w) for piece, w in pieces.logs.items()})
@@ -156,19 +156,28 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     coded = written(docs.select(F.col("doc_id").cast("long"), "text", held.alias("held_out")).mapInArrow(
         _coded, "block long, id long, held_out boolean, data binary, n long"), "lattice")
-    texts, used = coded.where("n is null"), coded.where("n is not null").select("block", "id", F.col("data").alias("word"), "n")
-    words = written(used.groupBy("word").agg(F.sum("n").alias("c")), "lattice")
+    texts, used = coded.where("n is null"), coded.where("n is not null")
+    same = Window.partitionBy("word")
+    words = written(used.select("block", "id", F.col("data").alias("word"), "n").select(
+        "block", "id", "word", F.sum("n").over(same).alias("c"),
+        (F.row_number().over(same.orderBy("block")) == 1).alias("first")), "lattice")
     ends = texts.where("not held_out").count()
-    seen = words.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    seen = words.where("first and c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     train_tokens, distinct = seen[0] + ends, seen[1] + (ends > 0)
     pieces = Pieces.from_vocabulary(vocabulary)
     for _ in range(ROUNDS if train_tokens else 0):
         pieces = _adjusted(pieces, words, ends)
 
     def marginal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, log_p = None, 0.0
         for batch in batches:
-            logs = [pieces.log_probability(w.decode("utf-8", "replace")) for w in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(logs, pa.float64())], names=["word", "c", "log_p"])
+            logs = []
+            for word in batch.column("word").to_pylist():  # equal words stand together
+                if word != last:
+                    last, log_p = word, pieces.log_probability(word.decode("utf-8", "replace"))
+                logs.append(log_p)
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("id"), batch.column("c"), pa.array(logs, pa.float64())],
+                                             names=["block", "id", "c", "log_p"])
 
     def frequency(c):
         return np.log10((c + 0.5) / (train_tokens + 0.5 * (distinct + 1)))
@@ -185,8 +194,7 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
         return pa.table([texts.column("doc_id"), texts.column("held_out"), *map(pa.array, zip(*rows))],
                         names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    scored = words.mapInArrow(marginal, "word binary, c long, log_p double")
-    fetched = used.select("block", "id", "word").join(scored, "word").select("block", "id", "c", "log_p")
+    fetched = words.select("block", "id", "word", "c").mapInArrow(marginal, "block long, id long, c long, log_p double")
     texts = texts.select(F.col("block").alias("of"), F.col("id").alias("doc_id"), F.col("held_out").alias("held_out"),
                          F.col("data").alias("data"))
     return (texts.groupBy("of").cogroup(fetched.groupBy("block")).applyInArrow(
