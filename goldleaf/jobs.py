@@ -3,11 +3,12 @@
 These are the entry points a scheduler calls.  Each reads the raw tables it needs
 from ``source_dir`` (``<name>.parquet``), builds the layers it depends on and
 returns the job's result as a DataFrame.  Jobs that write tables write them under
-the session's shared checkpoint folder (see :func:`goldleaf.sources.tables.shared_dir`).
+the warehouse folder (see :func:`goldleaf.sources.tables.warehouse_root`).
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from goldleaf.plans import quality as Q
 from goldleaf.plans import warehouse as W
 from goldleaf.schemas import BRONZE_TABLES
 from goldleaf.sources import feeds as FD
-from goldleaf.sources.tables import new_run_dir, read_table, table_glob
+from goldleaf.sources.tables import read_table, table_glob
 from goldleaf.streaming.common import feed_line_stream
 from goldleaf.streaming.customers import CustomerUpsertStream
 from goldleaf.streaming.sales import SalesFeedStream
@@ -337,8 +338,14 @@ def snapshot_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- streams --------------------------------------------------------------------------
 
+def _stream_dir(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where a stream over one source keeps its checkpoint and output, so that the next call goes on from there."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{warehouse_root(spark)}/streams/{name}/{source}"
+
+
 def _run_sales_stream(spark: SparkSession, source_dir: str) -> SalesFeedStream:
-    run = new_run_dir(spark, "sales_feed_stream")
+    run = _stream_dir(spark, source_dir, "sales_feed_stream")
     stream = SalesFeedStream(spark, f"{run}/out")
     stream.run(feed_line_stream(spark, table_glob(source_dir, "feed_lines")), f"{run}/checkpoint")
     return stream
@@ -356,7 +363,7 @@ def monthly_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the delivered customer files into a stored customer table; the final table."""
-    run = new_run_dir(spark, "upsert_customers")
+    run = _stream_dir(spark, source_dir, "upsert_customers")
     stream = CustomerUpsertStream(spark, f"{run}/out")
     stream.run(feed_line_stream(spark, table_glob(source_dir, "feed_lines")), f"{run}/checkpoint")
     return stream.table()

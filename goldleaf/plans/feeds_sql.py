@@ -79,9 +79,10 @@ parsed AS (
     SELECT *, string_split(body, ',') AS fields FROM split
     WHERE line_no <> 1 AND body <> '' AND bronze_table IS NOT NULL)),
 status AS (
-  SELECT file_name, bronze_table, received_at, count(*) AS data_lines,
-         count(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected
-  FROM parsed GROUP BY 1, 2, 3),
+  SELECT s.file_name, s.bronze_table, s.received_at, count(p.line_no) AS data_lines,
+         count(p.reason) AS rows_rejected
+  FROM (SELECT DISTINCT file_name, bronze_table, received_at FROM split WHERE bronze_table IS NOT NULL) s
+  LEFT JOIN parsed p ON p.file_name = s.file_name AND p.received_at = s.received_at GROUP BY 1, 2, 3),
 accepted AS (
   SELECT p.* FROM parsed p JOIN status s ON p.file_name = s.file_name AND p.received_at = s.received_at
   WHERE p.reason IS NULL AND s.rows_rejected <= {MAX_REJECTS})"""

@@ -97,7 +97,7 @@ def write_audited(store: TableStore, audit: Audit, layer: str, table: str, df: D
             version, path, rows = store.write_uncommitted(table, df, partition_by=partition_by)
             pending.append((table, version, path, rows))
     except Exception as exc:
-        audit.record(layer, table, "failed", None, time.monotonic() - start, f"{type(exc).__name__}: {exc}"[:2000])
+        audit.record(layer, table, "failed", None, time.monotonic() - start, f"{type(exc).__name__}: {exc}")
         return None
     audit.record(layer, table, "success", rows, time.monotonic() - start, None)
     return rows
@@ -116,8 +116,9 @@ def load_bronze(spark: SparkSession, feed_lines: DataFrame, store: TableStore, r
     run_id = run_id or new_run_id()
     own_audit = audit is None
     audit = audit or Audit(store, run_id)
-    parsed = FD.parse_lines(FD.select_deliveries(feed_lines, "latest")).checkpoint(eager=True)
-    status = FD.delivery_status(parsed, max_rejects)
+    latest = FD.select_deliveries(feed_lines, "latest")
+    parsed = FD.parse_lines(latest).checkpoint(eager=True)
+    status = FD.delivery_status(parsed, max_rejects, latest)
     loaded = status.filter(F.col("status") == "loaded").select("file_name", "received_at")
     accepted = parsed.filter(F.col("reason").isNull()).join(loaded, ["file_name", "received_at"], "left_semi")
     pending: list = []
@@ -152,8 +153,8 @@ def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], store: TableS
     """Rebuild the six silver tables from bronze DataFrames, stamping each row with ``loaded_at``.
 
     A failed table keeps its previous version and is reported with a null row
-    count.  After the load the gold views are re-registered over the new silver
-    (``publish=False`` skips that).
+    count.  After the load the gold views are re-registered over the stored silver, also
+    if some tables failed (``publish=False`` skips that).
     """
     run_id = run_id or new_run_id()
     own_audit = audit is None
@@ -167,8 +168,8 @@ def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], store: TableS
         store.commit_group(pending, run_id)
     if own_audit:
         audit.flush()
-    if publish and all(r is not None for _, r in counts):
-        publish_gold(spark, store, as_of, loaded_at)
+    if publish and all(store.exists(name) for name in SILVER_SOURCES):
+        register_gold(spark, store, as_of, loaded_at)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -179,18 +180,28 @@ def stored_star(spark: SparkSession, store: TableStore, as_of: _dt.date = AS_OF,
     return Star(spark, store.root, as_of, loaded_at, silver_tables=silver_tables)
 
 
-def publish_gold(spark: SparkSession, store: TableStore, as_of: _dt.date = AS_OF,
-                 loaded_at: _dt.datetime = LOADED_AT) -> DataFrame:
+def register_gold(spark: SparkSession, store: TableStore, as_of: _dt.date = AS_OF,
+                  loaded_at: _dt.datetime = LOADED_AT) -> Star:
     """Register ``dim_customers``, ``dim_products`` and ``fact_sales`` as views over the latest silver.
 
-    Returns each view's name and row count.  Loads call this again, so the views
-    follow every new silver load.
+    Other sessions of the application read them as ``global_temp.<name>``.
     """
     star = stored_star(spark, store, as_of, loaded_at)
     customers, products = star.dimensions()
     views = {"dim_customers": customers.df, "dim_products": products.df, "fact_sales": star.fact_sales}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
+        df.createOrReplaceGlobalTempView(name)
+    return star
+
+
+def publish_gold(spark: SparkSession, store: TableStore, as_of: _dt.date = AS_OF,
+                 loaded_at: _dt.datetime = LOADED_AT) -> DataFrame:
+    """Register the gold views and return each one's name and row count.
+
+    Every silver load registers them again, so the views follow it.
+    """
+    star = register_gold(spark, store, as_of, loaded_at)
     fact_rows = spark.table("fact_sales").count()
     rows = [("dim_customers", star.dim_customers.rows), ("dim_products", star.dim_products.rows),
             ("fact_sales", fact_rows)]
@@ -203,7 +214,7 @@ def load_audit(spark: SparkSession, feed_lines: DataFrame, bronze: dict[str, Dat
     run_id = run_id or new_run_id()
     audit = Audit(store, run_id)
     load_bronze(spark, feed_lines, store, run_id, audit=audit)
-    load_silver(spark, bronze, store, run_id, audit=audit, publish=False)
+    load_silver(spark, bronze, store, run_id, audit=audit)
     audit.flush()
     return audit.result()
 
@@ -212,10 +223,11 @@ def warehouse_refresh(spark: SparkSession, feed_lines: DataFrame, store: TableSt
                       as_of: _dt.date = AS_OF, loaded_at: _dt.datetime = LOADED_AT) -> DataFrame:
     """Delivered files to gold: bronze load, silver load on that bronze, gold views.
 
-    The run id defaults to a fingerprint of the delivered lines, so a rerun over
-    the same files resumes a stopped run and a completed run is not repeated.
+    The run id defaults to a fingerprint of the delivered lines and the parameters, so a rerun
+    with the same ones resumes a stopped run.  Tables that still hold this run's data are
+    not written again; any that another load has replaced since are.
     """
-    run_id = run_id or input_fingerprint(feed_lines)
+    run_id = run_id or f"{input_fingerprint(feed_lines)}-{as_of.isoformat()}-{loaded_at.isoformat()}"
     audit = Audit(store, run_id)
     load_bronze(spark, feed_lines, store, run_id, audit=audit)
     _stop_on_failure(audit)

@@ -59,18 +59,15 @@ class TableStore:
                 self._entries = []
         return self._entries
 
-    def _newest(self, table: str, run_id: str | None = None) -> dict | None:
-        rows = [e for e in self._log_entries()
-                if e["table_name"] == table and (run_id is None or e["run_id"] == run_id)]
-        return max(rows, key=lambda e: e["version"]) if rows else None
-
     def current(self, table: str) -> dict | None:
-        """The newest committed version of ``table`` as a dict, or None."""
-        return self._newest(table)
+        """The last committed version of ``table`` as a dict, or None."""
+        rows = [e for e in self._log_entries() if e["table_name"] == table]
+        return max(rows, key=lambda e: (e["committed_at"], e["version"])) if rows else None
 
     def committed_in_run(self, table: str, run_id: str) -> dict | None:
-        """The version of ``table`` committed by ``run_id``, if any."""
-        return self._newest(table, run_id)
+        """The current version of ``table`` if ``run_id`` committed it; a version replaced since doesn't count."""
+        entry = self.current(table)
+        return entry if entry and entry["run_id"] == run_id else None
 
     def read(self, table: str) -> DataFrame:
         """Read the newest committed version of ``table``."""
@@ -96,7 +93,7 @@ class TableStore:
 
     def commit_group(self, entries: list[tuple[str, str, str, int]], run_id: str | None) -> None:
         """Commit several already-written versions in one log append (one snapshot)."""
-        now = _dt.datetime.now(_dt.timezone.utc)
+        now = _dt.datetime.now()  # without a zone, as the log gives it back
         rows = [(t, v, p, run_id, n, now) for t, v, p, n in entries]
         with self._append_lock:
             entries_so_far = self._log_entries()

@@ -44,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="goldleaf-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -56,8 +58,13 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """The default folder of the stored warehouse (tables, audit and histories) under :func:`shared_dir`."""
-    return f"{shared_dir(spark).rstrip('/')}/goldleaf/warehouse"
+    """The folder of the stored warehouse: tables, audit, histories and the state of streams.
+
+    It is ``spark.goldleaf.warehouse.dir`` if set, else a folder in Spark's own warehouse
+    (``spark.sql.warehouse.dir``), so it stays the same from one application to the next.
+    """
+    own = spark.conf.get("spark.goldleaf.warehouse.dir", None)
+    return own or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/goldleaf"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -127,3 +127,41 @@ def test_reports_over_the_stored_snapshot(spark, data_root, scratch):
     assert _rows(A.report_products(stored.fact_sales, stored.dim_products)) == _rows(
         A.report_products(star.fact_sales, star.dim_products))
     assert _rows(A.sales_over_time(stored.fact_sales)) == _rows(A.sales_over_time(star.fact_sales))
+
+
+# Made-up deliveries for the tests below.
+def _feed(spark, lines, name="cust_info_1.csv"):
+    import datetime as dt
+
+    rows = [(name, dt.datetime(2025, 1, 1), i + 1, text) for i, text in enumerate(["header", *lines])]
+    return spark.createDataFrame(rows, "file_name string, received_at timestamp_ntz, line_no bigint, line string")
+
+
+def test_refresh_returns_its_own_data_after_other_loads(spark, data_root, scratch):
+    import datetime as dt
+
+    a = read_table(spark, f"{data_root}/sf0.001", "feed_lines")
+    b = a.filter(~F.col("file_name").startswith("sales_details")).unionByName(
+        a.filter(F.col("file_name").startswith("sales_details") & (F.col("line_no") <= 5)))
+    store = TableStore(spark, scratch)
+    first = _rows(W.warehouse_refresh(spark, a, store))
+    assert _rows(W.warehouse_refresh(spark, b, store)) != first
+    assert _rows(W.warehouse_refresh(spark, a, store)) == first
+    W.load_silver(spark, _bronze(spark, f"{data_root}/sf0.01"), store)
+    assert _rows(W.warehouse_refresh(spark, a, store)) == first
+    stamp = dt.datetime(2031, 5, 6)
+    W.warehouse_refresh(spark, a, store, loaded_at=stamp)
+    stamps = [c for c, kind in store.read("silver_sales").dtypes if kind.startswith("timestamp")]
+    assert store.read("silver_sales").select(*stamps).distinct().collect() == [(stamp,) * len(stamps)]
+
+
+def test_header_only_file_and_stray_carriage_return(spark, scratch):
+    store = TableStore(spark, scratch)
+    feed = _feed(spark, []).unionByName(_feed(spark, ["SO1,P,7,20240301,20240305,20240310,10,1,10\r\r"], "sales_details_1.csv"))
+    got = {r.file_name: (r.data_lines, r.rows_rejected, r.rows_loaded, r.status) for r in W.load_bronze(spark, feed, store).collect()}
+    assert got == {"cust_info_1.csv": (0, 0, 0, "loaded"), "sales_details_1.csv": (1, 1, 0, "loaded")}
+
+
+def test_other_sessions_read_the_views(spark, data_root, scratch):
+    W.load_silver(spark, _bronze(spark, f"{data_root}/sf0.001"), TableStore(spark, scratch))
+    assert spark.newSession().table("global_temp.fact_sales").count() == spark.table("fact_sales").count()
