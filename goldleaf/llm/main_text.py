@@ -40,6 +40,8 @@ _BREAKS_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset
 #: Pages that a branch must have before its importance says anything, and the least importance to stay.
 LEAST_PAGES = 8
 LEAST_IMPORTANCE = 0.1
+#: Tasks that the pages of one site may be spread over.
+SHARES = 64
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
 _MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -174,6 +176,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)), F.lit(""))
     sited = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html")
     frames = frame_branches(sited).groupBy("host").agg(F.collect_list("path").alias("frames"))
+    # A site with very many pages is dealt out over several tasks, each with its own copy of the branches.
+    frames = frames.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    sited = sited.withColumn("share", F.coalesce(F.pmod(F.xxhash64("page_id"), F.lit(SHARES)).cast("int"), F.lit(0)))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,5 +191,5 @@ def main_text(pages: DataFrame) -> DataFrame:
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
-    return (sited.join(frames, "host", "left").select("page_id", "url", "html", "frames")
+    return (sited.join(frames, ["host", "share"], "left").select("page_id", "url", "html", "frames")
             .mapInArrow(extract, "page_id long, url string, text string, n_chars long"))
