@@ -24,6 +24,7 @@ BLOCK_BYTES = 32 << 20
 
 _START = "▁"
 _END = ""
+_NO_ENDING = 1.0  # no logarithm of a probability
 
 
 class Pieces:
@@ -32,7 +33,9 @@ class Pieces:
     def __init__(self, weights: dict[str, float]):
         total = sum(weights.values())
         self.logs = {piece: math.log(w / total) for piece, w in weights.items()}
-        self.longest = max(map(len, self.logs))
+        #: Every ending of a piece, so that a search for pieces can stop; null if it is no piece itself.
+        self.endings: dict[str, float | None] = {piece[i:]: None for piece in self.logs for i in range(len(piece))}
+        self.endings.update(self.logs)
 
     @classmethod
     def from_vocabulary(cls, path: str) -> Pieces:
@@ -45,45 +48,55 @@ class Pieces:
         rare = min(weights.values())
         return cls(weights | {f"<{byte}>": rare / 100 for byte in range(256)} | {_END: rare * 100})
 
-    def ways(self, text: str) -> Iterator[tuple[int, list[tuple[int, str, float]]]]:
-        """For every place after the first, the pieces that end there: where they begin, their name and weight."""
-        get = self.logs.get
-        for end in range(1, len(text) + 1):
-            found = [(a, text[a:end], w) for a in range(max(0, end - self.longest), end)
-                     if (w := get(text[a:end])) is not None]
-            if not found or found[-1][0] != end - 1:  # a character that is no piece is spelt in bytes
-                spelt = sum(self.logs[f"<{b}>"] for b in text[end - 1].encode("utf-8", "surrogatepass"))
-                found.append((end - 1, _END, spelt))
-            yield end, found
+    def forward(self, text: str, steps: list[tuple[list[int], list[float]]] | None = None) -> float:
+        """The probability of ``text`` over all its segmentations, by forward recursion in log space.
 
-    def log_probability(self, word: str) -> float:
-        """The probability of a word over all its segmentations, by forward recursion in log space."""
+        ``steps`` receives for every end of a piece where the pieces may begin and the probability of coming that way.
+        """
+        get = self.endings.get
         ahead = [0.0]
-        for _, found in self.ways(_START + word):
-            ahead.append(_log_sum([ahead[a] + w for a, _, w in found]))
+        for end in range(1, len(text) + 1):
+            w = get(text[end - 1])
+            if w is None:  # a character that is no piece is spelt in bytes
+                w = sum([self.logs[f"<{b}>"] for b in text[end - 1].encode("utf-8", "surrogatepass")])
+            starts, terms = [end - 1], [ahead[-1] + w]
+            for a in range(end - 2, -1, -1):
+                w = get(text[a:end], _NO_ENDING)
+                if w is None:
+                    continue
+                if w == _NO_ENDING:  # then no longer piece ends here either
+                    break
+                starts.append(a)
+                terms.append(ahead[a] + w)
+            if len(terms) == 1:
+                ahead.append(terms[0])
+            else:
+                top = max(terms)
+                ahead.append(top + math.log(sum([math.exp(t - top) for t in terms])))
+            if steps is not None:
+                steps.append((starts, terms))
         return ahead[-1]
 
+    def log_probability(self, word: str) -> float:
+        """The probability of a word over all its segmentations."""
+        return self.forward(_START + word)
+
     def add_expected(self, word: str, times: int, counts: dict[str, float]) -> None:
-        """Add how often each piece is expected in ``times`` occurrences of a word."""
-        ahead, steps = [0.0], []
-        for end, found in self.ways(_START + word):
-            ahead.append(_log_sum([ahead[a] + w for a, _, w in found]))
-            steps.append((end, found))
-        share = [0.0] * len(ahead)
-        share[-1] = float(times)
-        for end, found in reversed(steps):
-            for a, piece, w in found:
-                part = share[end] * math.exp(ahead[a] + w - ahead[end])
+        """Add how often each piece is expected in ``times`` occurrences of a word; characters spelt in bytes count too."""
+        text, steps = _START + word, []
+        self.forward(text, steps)
+        share = [0.0] * len(text) + [float(times)]
+        for end in range(len(text), 0, -1):
+            starts, terms = steps[end - 1]
+            parts = [1.0]
+            if len(terms) > 1:
+                top = max(terms)
+                parts = [math.exp(t - top) for t in terms]
+            unit = share[end] / sum(parts)
+            for a, part in zip(starts, parts):
+                part *= unit
                 share[a] += part
-                if piece:
-                    counts[piece] += part
-
-
-def _log_sum(terms: list[float]) -> float:
-    if len(terms) == 1:
-        return terms[0]
-    top = max(terms)
-    return top + math.log(sum([math.exp(t - top) for t in terms]))
+                counts[text[a:end]] += part
 
 
 _BLOCKS = pa.schema([("block", pa.int64()), ("id", pa.int64()), ("held_out", pa.bool_()), ("data", pa.binary()),
@@ -132,10 +145,12 @@ def _adjusted(pieces: Pieces, words: DataFrame, n_texts: int) -> Pieces:
         for batch in batches:
             for word, times in zip(batch.column("word").to_pylist(), batch.column("c").to_pylist()):
                 pieces.add_expected(word.decode("utf-8", "replace"), times, counts)
-        yield pa.RecordBatch.from_pydict({"piece": list(counts), "n": list(counts.values())},
+        known = {piece: n for piece, n in counts.items() if piece in pieces.logs}
+        yield pa.RecordBatch.from_pydict({"piece": list(known), "n": list(known.values())},
                                          schema=pa.schema([("piece", pa.string()), ("n", pa.float64())]))
 
-    found = words.where("first and c > 0").select("word", "c").mapInArrow(expected, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n"))
+    found = (words.where("first and c > 0").select("word", "c").mapInArrow(expected, "piece string, n double")
+             .groupBy("piece").agg(F.sum("n").alias("n")))
     counts = {row["piece"]: row["n"] for row in found.collect()}  # at most one row per piece of the vocabulary
     counts[_END] = n_texts
     return Pieces({piece: counts.get(piece, 0.0) + 1000 * math.exp(w) for piece, w in pieces.logs.items()})
