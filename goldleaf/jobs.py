@@ -71,7 +71,7 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flat_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Star(spark, source_dir)
-    return G.flat_sales(s.fact_sales, s.dim_customers, s.dim_products)
+    return G.flat_sales(s.silver("silver_sales"), *s.dimensions())
 
 
 def dim_products_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -336,6 +336,18 @@ def snapshot_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.snapshot_gold(spark, Star(spark, source_dir), _store(spark))
 
 
+def stored_gold_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a gold snapshot and the analyses over it; each report's rows and sales."""
+    store = _store(spark)
+    W.snapshot_gold(spark, Star(spark, source_dir), store)
+    return W.stored_gold_reports(spark, store)
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the history of every customer record that the delivered files hold."""
+    return W.customer_history(spark, _feed(spark, source_dir), _store(spark))
+
+
 # --- streams --------------------------------------------------------------------------
 
 def _stream_dir(spark: SparkSession, source_dir: str, name: str) -> str:

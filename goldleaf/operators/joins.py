@@ -2,55 +2,52 @@
 
 Every join keeps the left rows (a null or unmatched key gives nulls) and lets
 duplicates on the right multiply rows, as a left outer join does.  A side is
-broadcast only when its row count is known to be small; otherwise the join is left
+broadcast only when its measured size is within Spark's own limit; otherwise the join is left
 to Catalyst and adaptive execution (sort-merge join with skew splitting, or a
 broadcast chosen from measured runtime size).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from goldleaf.functions.cleanse import norm_key
 
-# Largest side, in rows and in estimated bytes, that is broadcast on the strength of a known count.
-BROADCAST_MAX_ROWS = 1_000_000
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
 
-# Estimated bytes per value by type; text and other variable-width values count as 20 bytes.
-_TYPE_BYTES = {T.LongType: 8, T.IntegerType: 4, T.DateType: 4, T.TimestampType: 8, T.TimestampNTZType: 8,
-               T.DoubleType: 8, T.BooleanType: 1}
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session lets Spark broadcast a table (negative: never)."""
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)\s*([kmgt]?)b?", value).groups()
+    return int(number) << {"": 0, "k": 10, "m": 20, "g": 30, "t": 40}[unit]
 
 
-def row_width(df: DataFrame) -> int:
-    """Estimated bytes per row from the column types, plus row overhead."""
-    return 8 + sum(_TYPE_BYTES.get(type(f.dataType), 20) for f in df.schema.fields)
+def maybe_broadcast(df: DataFrame, size: int | None) -> DataFrame:
+    """``F.broadcast(df)`` when its measured ``size`` in bytes is within the session's limit.
 
-
-def maybe_broadcast(df: DataFrame, rows: int | None, max_rows: int = BROADCAST_MAX_ROWS,
-                    max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """``F.broadcast(df)`` when its exact row count is known and both it and its estimated size are
-    within bounds; otherwise ``df``, leaving the choice to Catalyst and adaptive execution."""
-    if rows is None or rows > max_rows or rows * row_width(df) > max_bytes:
+    Spark can't know the size of checkpointed rows itself.  Above the limit, or without a
+    measured size, the choice is left to Catalyst and adaptive execution.
+    """
+    if size is None or size > broadcast_limit(df.sparkSession):
         return df
     return F.broadcast(df)
 
 
 def left_join_on(left: DataFrame, right: DataFrame, left_key: Column, right_key: str,
-                 right_rows: int | None = None) -> DataFrame:
+                 right_size: int | None = None) -> DataFrame:
     """Left join where ``left_key`` equals the right column ``right_key``; ``right_key`` is dropped."""
-    joined = left.join(maybe_broadcast(right, right_rows), left_key == right[right_key], "left")
+    joined = left.join(maybe_broadcast(right, right_size), left_key == right[right_key], "left")
     return joined.drop(right[right_key])
 
 
 def left_join_normalized(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
-                         right_rows: int | None = None) -> DataFrame:
+                         right_size: int | None = None) -> DataFrame:
     """Left join matching text keys ignoring case and trailing spaces; the right key column is dropped."""
     r = right.withColumn("_jk", norm_key(right_col))
-    return left_join_on(left, r, norm_key(F.col(left_col)), "_jk", right_rows).drop(r[right_col])
+    return left_join_on(left, r, norm_key(F.col(left_col)), "_jk", right_size).drop(r[right_col])
 
 
 def integrate_sources(master: DataFrame, key: str, sources: list[tuple[DataFrame, str]]) -> DataFrame:
@@ -73,15 +70,15 @@ def enrich_lookup(df: DataFrame, lookup: DataFrame, on: str, lookup_key: str) ->
 def resolve_keys(fact: DataFrame, dims: list[tuple[DataFrame, str, str, str, int | None]]) -> DataFrame:
     """Swap natural keys for surrogate keys; an unmatched fact row keeps a null key.
 
-    Each dimension is ``(dim, natural_key, surrogate_key, fact_column, rows)``: only
+    Each dimension is ``(dim, natural_key, surrogate_key, fact_column, size)``: only
     the two key columns of the dimension are joined, text keys match ignoring case
-    and trailing spaces, and ``rows`` (if known) lets a small dimension be broadcast.
+    and trailing spaces, and ``size`` in bytes (if measured) lets a small dimension be broadcast.
     """
     out = fact
-    for dim, natural, surrogate, fact_col, rows in dims:
+    for dim, natural, surrogate, fact_col, size in dims:
         text = isinstance(dim.schema[natural].dataType, T.StringType)
         right_key = norm_key(natural) if text else F.col(natural)
         proj = dim.select(surrogate, right_key.alias("_nk"))
         left_key = norm_key(fact_col) if text else F.col(fact_col)
-        out = out.join(maybe_broadcast(proj, rows), left_key == F.col("_nk"), "left").drop("_nk")
+        out = out.join(maybe_broadcast(proj, size), left_key == F.col("_nk"), "left").drop("_nk")
     return out

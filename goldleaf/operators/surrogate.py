@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from goldleaf.sources.tables import shared_dir
 
@@ -20,9 +21,9 @@ from goldleaf.sources.tables import shared_dir
 _ROW_BITS = 33
 
 
-def dense_keys_with_count(df: DataFrame, order: Sequence[Column], out: str,
-                          num_partitions: int | None = None) -> tuple[DataFrame, int]:
-    """Number the rows of ``df`` 1..N by ``order`` into column ``out``; also return N.
+def dense_keys_with_size(df: DataFrame, order: Sequence[Column], out: str,
+                         num_partitions: int | None = None) -> tuple[DataFrame, int, int]:
+    """Number the rows of ``df`` 1..N by ``order`` into column ``out``; also return N and the rows' size in bytes.
 
     ``order`` lists sort expressions (ascending sorts put nulls first).  Rows that tie
     on every expression get consecutive keys in an arbitrary order.
@@ -34,7 +35,10 @@ def dense_keys_with_count(df: DataFrame, order: Sequence[Column], out: str,
 
     # The first action computes the layout and counts rows per partition; the checkpoint
     # files are written right after it, and every later read uses them.
-    counts = laid_out.groupBy(F.spark_partition_id().alias("_pid")).count().collect()
+    text = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    width = sum(text, F.lit(16 * (len(df.columns) + 1))).cast("long")
+    counts = laid_out.groupBy(F.spark_partition_id().alias("_pid")).agg(
+        F.count(F.lit(1)).alias("count"), F.sum(width).alias("size")).collect()
     offsets, total = [], 0
     for row in sorted(counts, key=lambda r: r["_pid"]):
         offsets.append((int(row["_pid"]), total))
@@ -47,7 +51,13 @@ def dense_keys_with_count(df: DataFrame, order: Sequence[Column], out: str,
                 .join(F.broadcast(offsets_df), "_pid")
                 .withColumn(out, F.col("_offset") + F.col("_pos") + F.lit(1))
                 .drop("_pid", "_pos", "_offset"))
-    return numbered.select(out, *df.columns), total
+    return numbered.select(out, *df.columns), total, sum(row["size"] for row in counts)
+
+
+def dense_keys_with_count(df: DataFrame, order: Sequence[Column], out: str,
+                          num_partitions: int | None = None) -> tuple[DataFrame, int]:
+    """:func:`dense_keys_with_size` without the size."""
+    return dense_keys_with_size(df, order, out, num_partitions)[:2]
 
 
 def dense_keys(df: DataFrame, order: Sequence[Column], out: str, num_partitions: int | None = None) -> DataFrame:
@@ -56,5 +66,5 @@ def dense_keys(df: DataFrame, order: Sequence[Column], out: str, num_partitions:
 
 
 def surrogate_keys(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
-    """Number rows 1..N in a global order into ``out`` (see :func:`dense_keys_with_count`)."""
+    """Number rows 1..N in a global order into ``out`` (see :func:`dense_keys_with_size`)."""
     return dense_keys(df, order, out)

@@ -8,6 +8,7 @@ run only over already-aggregated rows (months, years, products per category).
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,12 +21,12 @@ from goldleaf.schemas import AS_OF
 
 def _with_products(fact: DataFrame, products: Dimension, *cols: str) -> DataFrame:
     prod = products.df.select(F.col("product_key").alias("_pk"), *cols)
-    return fact.join(maybe_broadcast(prod, products.rows), F.col("product_key") == F.col("_pk"), "left").drop("_pk")
+    return fact.join(maybe_broadcast(prod, products.size), F.col("product_key") == F.col("_pk"), "left").drop("_pk")
 
 
 def _with_customers(fact: DataFrame, customers: Dimension, *cols: str) -> DataFrame:
     cust = customers.df.select(F.col("customer_key").alias("_ck"), *cols)
-    return fact.join(maybe_broadcast(cust, customers.rows), F.col("customer_key") == F.col("_ck"), "left").drop("_ck")
+    return fact.join(maybe_broadcast(cust, customers.size), F.col("customer_key") == F.col("_ck"), "left").drop("_ck")
 
 
 def _dated(fact: DataFrame) -> DataFrame:
@@ -67,8 +68,11 @@ def cumulative_sales(fact: DataFrame, periods: int | None = None) -> DataFrame:
     )
 
 
-def yoy_performance(fact: DataFrame, products: Dimension) -> DataFrame:
-    """Yearly sales per product against the product's average year and its previous calendar year."""
+def yoy_performance(fact: DataFrame, products: Dimension, keys: Sequence[str] = ()) -> DataFrame:
+    """Yearly sales per product against the product's average year and its previous calendar year.
+
+    ``keys`` may name ``product_key`` to keep it in front.
+    """
     f = fact.filter(F.col("sales_date").isNotNull() & F.col("product_key").isNotNull())
     yearly = f.groupBy("product_key", F.year("sales_date").alias("order_year")).agg(
         F.sum("sales_amount").cast("long").alias("current_sales"))
@@ -79,14 +83,14 @@ def yoy_performance(fact: DataFrame, products: Dimension) -> DataFrame:
     prev_sales = F.lag("current_sales").over(by_year)
     py_sales = F.when(prev_year == F.col("order_year") - 1, prev_sales)
     out = yearly.select(
-        "product_number", "product_name", "order_year", "current_sales",
+        *keys, "product_number", "product_name", "order_year", "current_sales",
         F.avg("current_sales").over(per_product).alias("avg_sales"),
         py_sales.alias("py_sales"),
     )
     diff_avg = F.col("current_sales") - F.col("avg_sales")
     diff_py = F.col("current_sales") - F.col("py_sales")
     return out.select(
-        "product_number", "product_name", "order_year", "current_sales", "avg_sales",
+        *keys, "product_number", "product_name", "order_year", "current_sales", "avg_sales",
         diff_avg.alias("diff_avg"),
         F.when(diff_avg > 0, "Above Avg").when(diff_avg < 0, "Below Avg").when(diff_avg == 0, "Avg").alias("avg_change"),
         "py_sales",
@@ -148,18 +152,21 @@ def segment_customers(fact: DataFrame, min_months: int = 60, vip_spend: int = 30
 
 
 def report_customers(fact: DataFrame, customers: Dimension, as_of: _dt.date = AS_OF,
-                     min_months: int = 60, vip_spend: int = 300000) -> DataFrame:
-    """One row per customer key with sales: totals, recency, order value, monthly spend, age group, segment."""
+                     min_months: int = 60, vip_spend: int = 300000, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per customer key with sales: totals, recency, order value, monthly spend, age group, segment.
+
+    ``keys`` may name ``customer_key`` to keep it in front.
+    """
     per = customer_totals(fact)
     per = _with_customers(per, customers, "customer_number", "first_name", "last_name", "birthdate")
     age = completed_years("birthdate", as_of)
     return per.select(
-        "customer_number",
+        *keys, "customer_number",
         F.concat("first_name", F.lit(" "), "last_name").alias("customer_name"),
         age.alias("age"),
         "last_order_date", "total_orders", "total_sales", "total_quantity", "total_products", "lifespan",
     ).select(
-        "customer_number",
+        *keys, "customer_number",
         "customer_name",
         "age",
         age_group("age").alias("age_group"),
@@ -173,8 +180,11 @@ def report_customers(fact: DataFrame, customers: Dimension, as_of: _dt.date = AS
 
 
 def report_products(fact: DataFrame, products: Dimension, as_of: _dt.date = AS_OF,
-                    tiers: tuple[int, int] = (100000, 300000)) -> DataFrame:
-    """One row per product key with sales: totals, tier, recency, selling price and monthly revenue."""
+                    tiers: tuple[int, int] = (100000, 300000), keys: Sequence[str] = ()) -> DataFrame:
+    """One row per product key with sales: totals, tier, recency, selling price and monthly revenue.
+
+    ``keys`` may name ``product_key`` to keep it in front.
+    """
     lo, hi = tiers
     f = fact.filter(F.col("sales_date").isNotNull() & F.col("product_key").isNotNull())
     per = f.groupBy("product_key").agg(
@@ -189,7 +199,7 @@ def report_products(fact: DataFrame, products: Dimension, as_of: _dt.date = AS_O
     lifespan = month_gap("last_sale_date", "first_sale_date").cast("int")
     total = F.col("total_sales")
     return per.select(
-        "product_number", "product_name", "category", "subcategory", "cost", "last_sale_date",
+        *keys, "product_number", "product_name", "category", "subcategory", "cost", "last_sale_date",
         month_gap(F.lit(as_of), "last_sale_date").cast("int").alias("recency"),
         "total_orders", "total_sales", "total_quantity", "total_customers",
         lifespan.alias("lifespan"),
@@ -246,13 +256,14 @@ def order_totals(fact: DataFrame) -> DataFrame:
 def customer_cohorts(fact: DataFrame) -> DataFrame:
     """Monthly retention: active customers per first-purchase cohort and month offset."""
     f = fact.filter(F.col("sales_date").isNotNull() & F.col("customer_key").isNotNull())
-    months = f.select("customer_key", F.trunc("sales_date", "month").alias("m")).distinct()
-    first = months.groupBy("customer_key").agg(F.min("m").alias("cohort_month"))
-    active = months.join(first, "customer_key").select(
-        "customer_key", "cohort_month", month_gap("m", "cohort_month").cast("int").alias("month_offset"))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    per = active.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active_customers"))
-    return per.join(sizes, "cohort_month").select("cohort_month", "month_offset", "active_customers", "cohort_size")
+    # A customer's set of months is bounded by the calendar, however many lines they have.
+    months = f.groupBy("customer_key").agg(F.collect_set(F.trunc("sales_date", "month")).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("m"))
+    per = active.groupBy("cohort_month", month_gap("m", "cohort_month").cast("int").alias("month_offset")).agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    # Every customer of a cohort is active in its first month.
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return per.select("cohort_month", "month_offset", "active_customers", size.alias("cohort_size"))
 
 
 def category_share_by_year(fact: DataFrame, products: Dimension) -> DataFrame:
@@ -303,5 +314,5 @@ def approx_top_products(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     counted = sales.groupBy(norm_key("sls_prd_key").alias("product_number")).agg(
         F.count(F.lit(1)).alias("est_lines"))
-    total = F.sum("est_lines").over(Window.partitionBy())
-    return counted.withColumn("_n", total).filter(F.col("est_lines") >= F.lit(min_share) * F.col("_n")).drop("_n")
+    total = sales.agg(F.count(F.lit(1))).scalar()
+    return counted.filter(F.col("est_lines") >= F.lit(min_share) * total)

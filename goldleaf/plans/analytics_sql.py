@@ -181,3 +181,19 @@ j AS (SELECT f.*, c.customer_id, c.gender, {_AGE.replace('birthdate', 'c.birthda
 SELECT {_age_group('age')} AS age_group, gender, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
        count(DISTINCT customer_id) AS total_customers, count(DISTINCT order_number) AS total_orders
 FROM j GROUP BY 1, 2"""
+
+
+def _report_summary(name: str, statement: str, total: str) -> str:
+    return f"SELECT '{name}' AS report_name, count(*) AS row_count, CAST({total} AS BIGINT) AS total_sales FROM ({statement})"
+
+
+STORED_GOLD_REPORTS_SQL = "\nUNION ALL\n".join([
+    _report_summary("sales_over_time", SALES_OVER_TIME_SQL, "sum(total_sales)"),
+    _report_summary("cumulative_sales", CUMULATIVE_SALES_SQL, "sum(total_sales)"),
+    _report_summary("yoy_performance", YOY_PERFORMANCE_SQL, "sum(current_sales)"),
+    _report_summary("part_to_whole", PART_TO_WHOLE_SQL, "sum(total_sales)"),
+    _report_summary("segment_products", SEGMENT_PRODUCTS_SQL, "NULL"),
+    _report_summary("segment_customers", SEGMENT_CUSTOMERS_SQL, "NULL"),
+    _report_summary("report_customers", REPORT_CUSTOMERS_SQL, "sum(total_sales)"),
+    _report_summary("report_products", REPORT_PRODUCTS_SQL, "sum(total_sales)"),
+])

@@ -7,11 +7,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from goldleaf.functions import cleanse as C
 from goldleaf.plans.silver import silver_sales
-from goldleaf.schemas import MAX_REJECTS
+from goldleaf.schemas import CRM_GENDER, MARITAL_STATUS, MAX_REJECTS
 from goldleaf.sources import feeds as FD
 
 SALES_TABLE = "crm_sales_details"
+CUSTOMER_TABLE = "crm_cust_info"
 
 
 def read_feed_rejects(feed_lines: DataFrame) -> DataFrame:
@@ -78,6 +80,32 @@ def _clean_with_arrival(typed: DataFrame) -> DataFrame:
                                                    if c not in ("file_name", "line_no", "received_at")])
 
 
+def parsed_customer_lines(feed_lines: DataFrame) -> DataFrame:
+    """The parsed lines of each customer file's first delivery."""
+    return FD.parse_lines(FD.select_deliveries(feed_lines, "first").filter(FD.feed_of(F.col("file_name")) == CUSTOMER_TABLE))
+
+
+def customer_records(parsed: DataFrame, max_rejects: int = MAX_REJECTS) -> DataFrame:
+    """Every accepted customer record with the days on which it was in force.
+
+    A customer's records follow each other by creation date (undated ones first), then by delivery
+    and line.  Each ends the day before the next begins; the last is current and has no
+    end.  Of several records of one date only the last is ever in force; an undated one never is.
+    """
+    rows = FD.bind(FD.accepted_lines(parsed, max_rejects), CUSTOMER_TABLE, keep=("file_name", "line_no", "received_at"))
+    order = Window.partitionBy("cst_id").orderBy(F.col("cst_create_date").asc_nulls_first(), "received_at", "line_no", "file_name")
+    following = F.lead("line_no").over(order)
+    return rows.filter(F.col("cst_id").isNotNull()).select(
+        "file_name", "line_no", "cst_id", "cst_key",
+        C.trim_spaces("cst_firstname").alias("cst_firstname"),
+        C.trim_spaces("cst_lastname").alias("cst_lastname"),
+        C.decode_code("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
+        C.decode_code("cst_gndr", CRM_GENDER).alias("cst_gndr"),
+        F.col("cst_create_date").alias("valid_from"),
+        F.when(F.col("cst_create_date").isNotNull(), F.date_sub(F.lead("cst_create_date").over(order), 1)).alias("valid_to"),
+        following.isNull().alias("is_current"))
+
+
 def late_line_profile(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per sales file: lines whose order date precedes the latest date of earlier-received files.
 

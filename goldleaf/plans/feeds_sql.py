@@ -184,3 +184,14 @@ WAREHOUSE_REFRESH_SQL = (f"WITH {parsed_ctes()},\n" + ",\n".join(bound_cte(t) fo
 SNAPSHOT_GOLD_SQL = f"""WITH {GOLD_CTES}
 SELECT CAST(year(sales_date) AS INTEGER) AS sales_year, count(*) AS row_count, CAST(sum(sales_amount) AS BIGINT) AS total_sales
 FROM fact_sales GROUP BY 1"""
+
+CUSTOMER_HISTORY_SQL = f"""WITH {parsed_ctes('min')},
+{bound_cte('crm_cust_info', 'arrived', keep='file_name, received_at, line_no, ')}
+SELECT file_name, line_no, cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
+       CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END AS cst_marital_status,
+       CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END AS cst_gndr,
+       CAST(cst_create_date AS DATE) AS valid_from,
+       CASE WHEN cst_create_date IS NOT NULL THEN CAST(lead(cst_create_date) OVER w AS DATE) - 1 END AS valid_to,
+       lead(line_no) OVER w IS NULL AS is_current
+FROM arrived WHERE cst_id IS NOT NULL
+WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date NULLS FIRST, received_at, line_no, file_name)"""

@@ -3,7 +3,7 @@
 Dimensions get dense surrogate keys from :mod:`goldleaf.operators.surrogate`, which
 checkpoints them, so a dimension is computed once per job and every join sees the
 same keys.  The fact is a left join of cleaned sales to two-column projections of
-the dimensions; a projection is broadcast only when its known row count is small.
+the dimensions; a projection is broadcast only when the dimension's measured size is small.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.functions.cleanse import norm_key, prefer_source
 from goldleaf.operators.joins import left_join_normalized, maybe_broadcast
-from goldleaf.operators.surrogate import dense_keys_with_count
+from goldleaf.operators.surrogate import dense_keys_with_count, dense_keys_with_size
 
 DIM_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_number", "first_name", "last_name",
                         "country", "marital_status", "gender", "birthdate", "create_date"]
@@ -27,10 +27,11 @@ FACT_COLUMNS = ["order_number", "product_key", "customer_key", "sales_date", "sh
 
 @dataclass
 class Dimension:
-    """A dimension DataFrame with its exact row count."""
+    """A dimension DataFrame with its exact row count and, if measured, its size in bytes."""
 
     df: DataFrame
     rows: int
+    size: int | None = None
 
 
 def customers_integrated(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -56,8 +57,8 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     """Customer dimension, keyed 1..N in ascending customer id."""
     rows = customers_integrated(customers, demographics, locations)
     order = [F.col(c).asc_nulls_first() for c in DIM_CUSTOMER_COLUMNS[1:]]
-    df, n = dense_keys_with_count(rows, order, "customer_key")
-    return Dimension(df.select(*DIM_CUSTOMER_COLUMNS), n)
+    df, n, size = dense_keys_with_size(rows, order, "customer_key")
+    return Dimension(df.select(*DIM_CUSTOMER_COLUMNS), n, size)
 
 
 def products_with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -84,8 +85,8 @@ def dim_products(products: DataFrame, categories: DataFrame) -> Dimension:
     lead = ["start_date", "product_number"]
     rest = [c for c in DIM_PRODUCT_COLUMNS[1:] if c not in lead]
     order = [F.col(c).asc_nulls_first() for c in lead + rest]
-    df, n = dense_keys_with_count(rows, order, "product_key")
-    return Dimension(df.select(*DIM_PRODUCT_COLUMNS), n)
+    df, n, size = dense_keys_with_size(rows, order, "product_key")
+    return Dimension(df.select(*DIM_PRODUCT_COLUMNS), n, size)
 
 
 def fact_sales(sales: DataFrame, products: Dimension, customers: Dimension) -> DataFrame:
@@ -97,8 +98,8 @@ def fact_sales(sales: DataFrame, products: Dimension, customers: Dimension) -> D
     """
     prod = products.df.select("product_key", norm_key("product_number").alias("_pn"))
     cust = customers.df.select("customer_key", F.col("customer_id").alias("_cid"))
-    joined = sales.join(maybe_broadcast(prod, products.rows), norm_key("sls_prd_key") == F.col("_pn"), "left")
-    joined = joined.join(maybe_broadcast(cust, customers.rows), F.col("sls_cust_id") == F.col("_cid"), "left")
+    joined = sales.join(maybe_broadcast(prod, products.size), norm_key("sls_prd_key") == F.col("_pn"), "left")
+    joined = joined.join(maybe_broadcast(cust, customers.size), F.col("sls_cust_id") == F.col("_cid"), "left")
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
@@ -128,7 +129,7 @@ def dim_products_history(products: DataFrame, categories: DataFrame) -> DataFram
     )
 
 
-def fact_sales_as_of_version(sales: DataFrame, history: DataFrame, history_rows: int | None = None) -> DataFrame:
+def fact_sales_as_of_version(sales: DataFrame, history: DataFrame) -> DataFrame:
     """Each sale with the product version in force on its order date.
 
     An equi-join on the normalised product number narrows candidates to that
@@ -140,7 +141,7 @@ def fact_sales_as_of_version(sales: DataFrame, history: DataFrame, history_rows:
     cond = ((norm_key("sls_prd_key") == F.col("_pn"))
             & (F.col("valid_from") <= F.col("sls_order_dt"))
             & (F.col("_vt").isNull() | (F.col("_vt") >= F.col("sls_order_dt"))))
-    joined = sales.join(maybe_broadcast(versions, history_rows), cond, "left")
+    joined = sales.join(versions, cond, "left")
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("product_number_sold"),
@@ -152,16 +153,21 @@ def fact_sales_as_of_version(sales: DataFrame, history: DataFrame, history_rows:
     )
 
 
-def flat_sales(fact: DataFrame, customers: Dimension, products: Dimension) -> DataFrame:
-    """One wide row per fact with all customer and product attributes; surrogate keys dropped."""
-    cust = customers.df.select(F.col("customer_key").alias("_ck"), "customer_id", "customer_number", "first_name",
-                               "last_name", "country", "marital_status", "gender", "birthdate")
-    prod = products.df.select(F.col("product_key").alias("_pk"), "product_number", "product_name", "category",
+def flat_sales(sales: DataFrame, customers: Dimension, products: Dimension) -> DataFrame:
+    """One wide row per fact with all customer and product attributes, without surrogate keys.
+
+    Each dimension is joined once, on its natural key, so lines match as in :func:`fact_sales`.
+    """
+    cust = customers.df.select("customer_id", "customer_number", "first_name", "last_name", "country",
+                               "marital_status", "gender", "birthdate")
+    prod = products.df.select(norm_key("product_number").alias("_pn"), "product_number", "product_name", "category",
                               "subcategory", "product_line", "cost")
-    joined = fact.join(maybe_broadcast(cust, customers.rows), F.col("customer_key") == F.col("_ck"), "left")
-    joined = joined.join(maybe_broadcast(prod, products.rows), F.col("product_key") == F.col("_pk"), "left")
+    joined = sales.join(maybe_broadcast(prod, products.size), norm_key("sls_prd_key") == F.col("_pn"), "left")
+    joined = joined.join(maybe_broadcast(cust, customers.size), F.col("sls_cust_id") == F.col("customer_id"), "left")
     return joined.select(
-        "order_number", "sales_date", "shipping_date", "due_date", "sales_amount", "quantity", "price",
+        F.col("sls_ord_num").alias("order_number"), F.col("sls_order_dt").alias("sales_date"),
+        F.col("sls_ship_dt").alias("shipping_date"), F.col("sls_due_dt").alias("due_date"),
+        F.col("sls_sales").alias("sales_amount"), F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"),
         "customer_id", "customer_number", "first_name", "last_name", "country", "marital_status", "gender",
         "birthdate", "product_number", "product_name", "category", "subcategory", "product_line", "cost",
     )

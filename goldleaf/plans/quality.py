@@ -151,7 +151,7 @@ def check_missing_category(star: Star) -> DataFrame:
     """Current products whose category code has no entry in the category lookup."""
     current = star.silver("silver_products").filter(F.col("prd_end_dt").isNull())
     ids = star.silver("silver_categories").select(C.norm_key("id").alias("_id"))
-    return current.join(F.broadcast(ids), C.norm_key("cat_id") == F.col("_id"), "left_anti").select(
+    return current.join(ids, C.norm_key("cat_id") == F.col("_id"), "left_anti").select(
         "prd_id", "prd_key", "cat_id")
 
 

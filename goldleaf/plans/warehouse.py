@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from goldleaf.plans import analytics as A
 from goldleaf.plans import silver as S
+from goldleaf.plans import feeds as FJ
 from goldleaf.plans.gold import Dimension
 from goldleaf.plans.star import Star
 from goldleaf.schemas import AS_OF, BRONZE_TABLES, LOADED_AT, MAX_REJECTS, SILVER_SOURCES
@@ -273,8 +275,8 @@ def snapshot_star(spark: SparkSession, store: TableStore) -> Star:
     """A :class:`Star` whose dimensions and fact are the latest stored gold snapshot.
 
     Reports run on it read the stored tables instead of rebuilding the star, and
-    all of them see the same surrogate keys.  Dimension row counts come from the
-    commit log, so small dimensions can still be broadcast.
+    all of them see the same surrogate keys.  Spark knows the stored tables' sizes and
+    broadcasts small ones by itself.
     """
     star = Star(spark, store.root)
     customers, products = store.current("gold_dim_customers"), store.current("gold_dim_products")
@@ -284,3 +286,49 @@ def snapshot_star(spark: SparkSession, store: TableStore) -> Star:
     star.__dict__["dim_products"] = Dimension(spark.read.parquet(products["path"]), int(products["row_count"]))
     star.__dict__["fact_sales"] = store.read("gold_fact_sales").drop("sales_year")
     return star
+
+
+def stored_gold_reports(spark: SparkSession, store: TableStore, run_id: str | None = None,
+                        as_of: _dt.date = AS_OF) -> DataFrame:
+    """Run the analyses over the stored gold snapshot and store them as tables ``report_<name>``.
+
+    All reports read the same snapshot; those on single products or customers carry its surrogate
+    key.  They are committed together once all are written, so a failure keeps the earlier ones.
+    Returns one row per report: its name, rows, and sales total (null if it has no sales).
+    """
+    star = snapshot_star(spark, store)
+    fact, customers, products = star.fact_sales, star.dim_customers, star.dim_products
+    reports = {
+        "sales_over_time": (A.sales_over_time(fact), "total_sales"),
+        "cumulative_sales": (A.cumulative_sales(fact), "total_sales"),
+        "yoy_performance": (A.yoy_performance(fact, products, keys=["product_key"]), "current_sales"),
+        "part_to_whole": (A.part_to_whole(fact, products), "total_sales"),
+        "segment_products": (A.segment_products(products), None),
+        "segment_customers": (A.segment_customers(fact), None),
+        "report_customers": (A.report_customers(fact, customers, as_of, keys=["customer_key"]), "total_sales"),
+        "report_products": (A.report_products(fact, products, as_of, keys=["product_key"]), "total_sales"),
+    }
+
+    def write(name: str, df: DataFrame, total: str | None) -> tuple[tuple, tuple]:
+        version, path, rows = store.write_uncommitted(f"report_{name}", df)
+        sales = spark.read.schema(df.schema).parquet(path).agg(F.sum(total)).first()[0] if total else None
+        return (f"report_{name}", version, path, rows), (name, rows, sales)
+
+    written = run_concurrently([lambda n=n, df=df, total=total: write(n, df, total) for n, (df, total) in reports.items()])
+    store.commit_group([entry for entry, _ in written], run_id or new_run_id())
+    return spark.createDataFrame([row for _, row in written], "report_name string, row_count bigint, total_sales bigint")
+
+
+def customer_history(spark: SparkSession, feed_lines: DataFrame, store: TableStore, run_id: str | None = None,
+                     max_rejects: int = MAX_REJECTS) -> DataFrame:
+    """Store every accepted customer record of the delivered files as a type-2 history, and the rejected lines.
+
+    See :func:`goldleaf.plans.feeds.customer_records` for the rows.
+    """
+    parsed = FJ.parsed_customer_lines(feed_lines)
+    written = run_concurrently([
+        lambda: ("customer_history", *store.write_uncommitted("customer_history", FJ.customer_records(parsed, max_rejects))),
+        lambda: ("customer_history_rejects", *store.write_uncommitted("customer_history_rejects", FD.rejected_lines(parsed))),
+    ])
+    store.commit_group(written, run_id or new_run_id())
+    return store.read("customer_history")
