@@ -343,6 +343,13 @@ def stored_gold_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.stored_gold_reports(spark, store)
 
 
+def incremental_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a gold snapshot and extend its fact by the sales files delivered later."""
+    store = _store(spark)
+    W.snapshot_gold(spark, Star(spark, source_dir), store)
+    return W.incremental_fact_sales(spark, read_table(spark, source_dir, "later_feed_lines"), store)
+
+
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the history of every customer record that the delivered files hold."""
     return W.customer_history(spark, _feed(spark, source_dir), _store(spark))

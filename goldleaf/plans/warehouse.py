@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from goldleaf.plans import analytics as A
 from goldleaf.plans import silver as S
 from goldleaf.plans import feeds as FJ
-from goldleaf.plans.gold import Dimension
+from goldleaf.plans.gold import Dimension, fact_sales
 from goldleaf.plans.star import Star
 from goldleaf.schemas import AS_OF, BRONZE_TABLES, LOADED_AT, MAX_REJECTS, SILVER_SOURCES
 from goldleaf.sources import feeds as FD
@@ -332,3 +332,29 @@ def customer_history(spark: SparkSession, feed_lines: DataFrame, store: TableSto
     ])
     store.commit_group(written, run_id or new_run_id())
     return store.read("customer_history")
+
+
+def incremental_fact_sales(spark: SparkSession, feed_lines: DataFrame, store: TableStore,
+                           max_rejects: int = MAX_REJECTS) -> DataFrame:
+    """Extend the stored sales fact by the sales files of ``feed_lines``; returns the whole fact.
+
+    New lines get their keys from the stored dimensions and are stored as a part beside the
+    snapshot's fact, together with the rejected lines and the names of the files seen.  A file counts
+    once, however often it is delivered or this is run; a part appears only once it is complete.
+    """
+    star = snapshot_star(spark, store)
+    snapshot = store.current("gold_fact_sales")["version"]
+    new = feed_lines.filter(FD.feed_of(F.col("file_name")) == FJ.SALES_TABLE)
+    seen = store.parts("gold_fact_files", snapshot)
+    if seen:
+        new = new.join(spark.read.parquet(*seen), "file_name", "left_anti")
+    rejects = FD.rejected_lines(FD.parse_lines(FD.select_deliveries(new, "first")))
+    added = fact_sales(FJ.sales_stream_rows(new, max_rejects), star.dim_products, star.dim_customers)
+    if not new.isEmpty():
+        store.commit_group(run_concurrently([
+            lambda: ("gold_fact_added", *store.write_uncommitted("gold_fact_added", added)),
+            lambda: ("gold_fact_rejects", *store.write_uncommitted("gold_fact_rejects", rejects)),
+            lambda: ("gold_fact_files", *store.write_uncommitted("gold_fact_files", new.select("file_name").distinct())),
+        ]), snapshot)
+    parts = store.parts("gold_fact_added", snapshot)
+    return star.fact_sales.unionByName(spark.read.schema(added.schema).parquet(*parts)) if parts else star.fact_sales

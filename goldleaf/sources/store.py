@@ -76,6 +76,10 @@ class TableStore:
             raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
         return self.spark.read.parquet(entry["path"])
 
+    def parts(self, table: str, run_id: str) -> list[str]:
+        """The paths of all versions of ``table`` that ``run_id`` committed, for tables that grow by parts."""
+        return [e["path"] for e in self._log_entries() if e["table_name"] == table and e["run_id"] == run_id]
+
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from goldleaf.operators import checks
 from goldleaf.plans import analytics as A
-from goldleaf.plans import warehouse
-from goldleaf.plans.gold import Dimension
+from goldleaf.plans import feeds, warehouse
+from goldleaf.plans.gold import Dimension, fact_sales
 from goldleaf.plans.star import Star
 from goldleaf.sources.feeds import read_delivered_files
 from goldleaf.sources.store import TableStore
+from goldleaf.sources.tables import read_table
 
 D = dt.date
 
@@ -100,3 +101,21 @@ def test_one_file_is_read_in_several_blocks(spark, tmp_path):
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+
+
+def test_fact_grows_by_later_files_once(spark, data_root, scratch):
+    path = f"{data_root}/odd"
+    later = read_table(spark, path, "later_feed_lines")
+    star = Star(spark, path)
+    new = feeds.sales_stream_rows(later)
+    sales = star.silver("silver_sales")
+    want = fact_sales(sales.select(*[c for c in new.columns if c in sales.columns]).unionByName(new.drop("file_name", "line_no")),
+                      star.dim_products, star.dim_customers)
+    store = TableStore(spark, scratch)
+    warehouse.snapshot_gold(spark, star, store)
+    names = sorted(r.file_name for r in later.select("file_name").distinct().collect())
+    warehouse.incremental_fact_sales(spark, later.filter(F.col("file_name").isin(names[:len(names) // 2])), store)
+    warehouse.incremental_fact_sales(spark, later, store)
+    got = warehouse.incremental_fact_sales(spark, later, TableStore(spark, scratch))
+    assert new.count() > 0 and got.count() == want.count()
+    assert got.exceptAll(want).isEmpty() and got.columns == want.columns
