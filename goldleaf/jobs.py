@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from goldleaf.plans import analytics as A
 from goldleaf.plans import gold as G
 from goldleaf.plans import feeds as FJ
+from goldleaf.plans import purchases as P
 from goldleaf.plans import quality as Q
 from goldleaf.plans import warehouse as W
 from goldleaf.schemas import BRONZE_TABLES
@@ -172,6 +173,18 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.approx_top_products(Star(spark, source_dir).silver("silver_sales"))
 
 
+def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that orders contain together, and how much more often than chance."""
+    s = Star(spark, source_dir)
+    return P.product_affinity(s.silver("silver_sales"), s.silver("silver_products"))
+
+
+def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's chance of buying again within half a year."""
+    s = Star(spark, source_dir)
+    return P.purchase_propensity(s.silver("silver_sales"), s.silver("silver_customers"))
+
+
 # --- data quality ---------------------------------------------------------------------
 
 def check_primary_key_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -197,3 +197,19 @@ STORED_GOLD_REPORTS_SQL = "\nUNION ALL\n".join([
     _report_summary("report_customers", REPORT_CUSTOMERS_SQL, "sum(total_sales)"),
     _report_summary("report_products", REPORT_PRODUCTS_SQL, "sum(total_sales)"),
 ])
+
+PRODUCT_AFFINITY_SQL = f"""WITH {GOLD_CTES},
+contents AS (
+  SELECT DISTINCT s.sls_ord_num AS order_number, p.prd_key AS product
+  FROM silver_sales s JOIN silver_products p ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.prd_key, ' '))
+  WHERE s.sls_ord_num IS NOT NULL AND p.prd_end_dt IS NULL
+),
+single AS (SELECT product, count(*) AS n FROM contents GROUP BY 1),
+together AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS n
+  FROM contents a JOIN contents b ON a.order_number = b.order_number AND a.product < b.product GROUP BY 1, 2
+)
+SELECT product_a, product_b, t.n AS orders_together, a.n AS orders_a, b.n AS orders_b,
+       t.n / a.n AS confidence_a_b, t.n / b.n AS confidence_b_a,
+       CAST(t.n AS DOUBLE) * (SELECT count(DISTINCT order_number) FROM contents) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM together t JOIN single a ON a.product = product_a JOIN single b ON b.product = product_b"""

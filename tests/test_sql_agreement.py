@@ -27,7 +27,8 @@ STATEMENTS = {
         "sales_over_time", "sales_over_time_year", "cumulative_sales", "yoy_performance", "part_to_whole",
         "segment_products", "segment_customers", "report_customers", "report_products",
         "top_products_per_category", "sales_by_country_year", "revenue_rollup", "order_totals",
-        "customer_cohorts", "category_share_by_year", "sales_by_demographic", "stored_gold_reports")},
+        "customer_cohorts", "category_share_by_year", "sales_by_demographic", "stored_gold_reports",
+        "product_affinity")},
     **{n: getattr(quality_sql, f"{n.upper()}_SQL") for n in (
         "check_primary_key_customers", "check_primary_key_products", "check_unique_dims", "check_trimmed",
         "check_non_negative_cost", "check_sales_date_order", "check_product_date_order", "check_int_dates",
