@@ -363,6 +363,14 @@ def incremental_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.incremental_fact_sales(spark, read_table(spark, source_dir, "later_feed_lines"), store)
 
 
+def incremental_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a gold snapshot and bring its customers up to date from the customer files delivered later."""
+    store = _store(spark)
+    star = Star(spark, source_dir)
+    W.snapshot_gold(spark, star, store)
+    return W.incremental_dim_customers(spark, read_table(spark, source_dir, "later_feed_lines"), star, store)
+
+
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the history of every customer record that the delivered files hold."""
     return W.customer_history(spark, _feed(spark, source_dir), _store(spark))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldleaf.functions.cleanse import norm_key, prefer_source
@@ -61,6 +61,27 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     return Dimension(df.select(*DIM_CUSTOMER_COLUMNS), n, size)
 
 
+def customer_key_list(dimension: DataFrame) -> DataFrame:
+    """The keys of a customer dimension by customer id and ``copy``, the number of the id's row in key order."""
+    copy = F.row_number().over(Window.partitionBy("customer_id").orderBy("customer_key"))
+    return dimension.select("customer_id", copy.alias("copy"), "customer_key")
+
+
+def keep_customer_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Key customer rows with the ``keys`` that their ids have had; also return all keys ever given.
+
+    ``rows`` come from :func:`customers_integrated` and ``keys`` from :func:`customer_key_list`.  New ids, and rows that an id
+    has beyond its earlier number, get the next keys without gaps.  Keys out of use stay in the list, so none is given twice.
+    """
+    columns = [F.col(c).asc_nulls_first() for c in DIM_CUSTOMER_COLUMNS[2:]]
+    numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy("customer_id").orderBy(*columns)))
+    fresh = numbered.select("customer_id", "copy").join(keys, ["customer_id", "copy"], "left_anti")
+    last = keys.agg(F.max("customer_key")).first()[0] or 0
+    added, _ = dense_keys_with_count(fresh, [F.col("customer_id").asc(), F.col("copy").asc()], "customer_key")
+    every = keys.unionByName(added.withColumn("customer_key", F.col("customer_key") + last))
+    return numbered.join(every, ["customer_id", "copy"]).select(*DIM_CUSTOMER_COLUMNS), every
+
+
 def products_with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product versions left-joined to the category lookup on the category code."""
     cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")

@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 from goldleaf.plans import analytics as A
 from goldleaf.plans import silver as S
 from goldleaf.plans import feeds as FJ
-from goldleaf.plans.gold import Dimension, fact_sales
+from goldleaf.plans.gold import Dimension, customer_key_list, customers_integrated, fact_sales, keep_customer_keys
 from goldleaf.plans.star import Star
-from goldleaf.schemas import AS_OF, BRONZE_TABLES, LOADED_AT, MAX_REJECTS, SILVER_SOURCES
+from goldleaf.schemas import AS_OF, BRONZE_SCHEMAS, BRONZE_TABLES, LOADED_AT, MAX_REJECTS, SILVER_SOURCES
 from goldleaf.sources import feeds as FD
 from goldleaf.sources.store import TableStore
 
@@ -358,3 +358,39 @@ def incremental_fact_sales(spark: SparkSession, feed_lines: DataFrame, store: Ta
         ]), snapshot)
     parts = store.parts("gold_fact_added", snapshot)
     return star.fact_sales.unionByName(spark.read.schema(added.schema).parquet(*parts)) if parts else star.fact_sales
+
+
+def incremental_dim_customers(spark: SparkSession, feed_lines: DataFrame, star: Star, store: TableStore,
+                              max_rejects: int = MAX_REJECTS) -> DataFrame:
+    """Bring the stored customer dimension up to date from the customer files of ``feed_lines``; returns all of it.
+
+    ``star`` holds the tables that the stored snapshot was built from.  Customers keep the surrogate keys that stored facts
+    use (see :func:`goldleaf.plans.gold.keep_customer_keys`).  The new dimension replaces the earlier one together with the
+    accepted records, the rejected lines and the names of the files seen, so a failure changes nothing and a file counts once.
+    """
+    snapshot = store.current("gold_fact_sales")["version"]
+    new = feed_lines.filter(FD.feed_of(F.col("file_name")) == FJ.CUSTOMER_TABLE)
+    seen = store.parts("gold_customer_files", snapshot)
+    if seen:
+        new = new.join(spark.read.parquet(*seen), "file_name", "left_anti")
+    if new.isEmpty():
+        return store.read("gold_dim_customers")
+    parsed = FJ.parsed_customer_lines(new)
+    accepted = FD.bind(FD.accepted_lines(parsed, max_rejects), FJ.CUSTOMER_TABLE)
+    records = store.write_uncommitted("gold_customer_records", accepted)
+    earlier = store.parts("gold_customer_records", snapshot)
+    added = spark.read.schema(BRONZE_SCHEMAS[FJ.CUSTOMER_TABLE]).parquet(records[1], *earlier)
+    updated = Star(spark, star.source_dir, star.as_of, star.loaded_at, bronze={
+        FJ.CUSTOMER_TABLE: star.bronze(FJ.CUSTOMER_TABLE).unionByName(added),
+        **{table: star.bronze(table) for table in ("erp_cust_az12", "erp_loc_a101")}})
+    keys = (store.read("gold_customer_keys") if earlier else customer_key_list(store.read("gold_dim_customers")))
+    dimension, keys = keep_customer_keys(
+        customers_integrated(*[updated.silver(f"silver_{name}") for name in ("customers", "demographics", "locations")]), keys)
+    written = run_concurrently([
+        lambda: ("gold_dim_customers", *store.write_uncommitted("gold_dim_customers", dimension)),
+        lambda: ("gold_customer_keys", *store.write_uncommitted("gold_customer_keys", keys)),
+        lambda: ("gold_customer_rejects", *store.write_uncommitted("gold_customer_rejects", FD.rejected_lines(parsed))),
+        lambda: ("gold_customer_files", *store.write_uncommitted("gold_customer_files", new.select("file_name").distinct())),
+    ])
+    store.commit_group([("gold_customer_records", *records), *written], snapshot)
+    return store.read("gold_dim_customers")

@@ -11,6 +11,7 @@ from goldleaf.plans import analytics as A
 from goldleaf.plans import feeds, warehouse
 from goldleaf.plans.gold import Dimension, fact_sales
 from goldleaf.plans.star import Star
+from goldleaf.sources import feeds as FD
 from goldleaf.sources.feeds import read_delivered_files
 from goldleaf.sources.store import TableStore
 from goldleaf.sources.tables import read_table
@@ -119,3 +120,24 @@ def test_fact_grows_by_later_files_once(spark, data_root, scratch):
     got = warehouse.incremental_fact_sales(spark, later, TableStore(spark, scratch))
     assert new.count() > 0 and got.count() == want.count()
     assert got.exceptAll(want).isEmpty() and got.columns == want.columns
+
+
+def test_later_customer_files_keep_stored_keys(spark, data_root, scratch):
+    path = f"{data_root}/sf0.001"
+    store, star = TableStore(spark, scratch), Star(spark, path)
+    warehouse.snapshot_gold(spark, star, store)
+    stored = {(r.customer_key, r.customer_id) for r in store.read("gold_dim_customers").collect()}
+    later = read_table(spark, path, "later_feed_lines")
+    names = sorted(r.file_name for r in later.filter("lower(file_name) like 'cust_info%'").select("file_name").distinct().collect())
+    half = warehouse.incremental_dim_customers(spark, later.filter(F.col("file_name").isin(names[:len(names) // 2])), star, store)
+    n_half = half.count()
+    got = warehouse.incremental_dim_customers(spark, later, star, store).toPandas()
+    again = warehouse.incremental_dim_customers(spark, later, star, TableStore(spark, scratch))
+    assert len(stored) < n_half < len(got) == again.count()
+
+    accepted = FD.bind(FD.accepted_lines(feeds.parsed_customer_lines(later)), "crm_cust_info")
+    whole = Star(spark, path, bronze={"crm_cust_info": star.bronze("crm_cust_info").unionByName(accepted)}).dim_customers.df
+    without_key = again.drop("customer_key")
+    assert without_key.exceptAll(whole.drop("customer_key")).isEmpty() and whole.count() == len(got)
+    keys = {(int(k), int(c)) for k, c in zip(got.customer_key, got.customer_id)}
+    assert stored <= keys and {k for k, _ in keys} == set(range(1, len(got) + 1))
