@@ -38,12 +38,15 @@ def read_sales_feed(feed_lines: DataFrame, max_rejects: int = MAX_REJECTS) -> Da
 def check_redeliveries(feed_lines: DataFrame) -> DataFrame:
     """Files delivered more than once, and whether every re-delivery repeats the first exactly.
 
-    Exact set comparison: each delivery's (line_no, line) pairs are semi-joined to
+    The text of files delivered once is never compared.  For the others, exact set comparison: each delivery's (line_no, line) pairs are semi-joined to
     the first delivery's, and a delivery is identical when it has as many lines as
     the first and all of them are found there.
     """
     deliveries = feed_lines.groupBy("file_name", "received_at").agg(F.count(F.lit(1)).alias("lines"))
-    firsts = FD.delivery_times(feed_lines, "first").withColumnRenamed("received_at", "first_received")
+    repeated = deliveries.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    deliveries = deliveries.join(repeated, "file_name", "left_semi")
+    feed_lines = feed_lines.join(repeated, "file_name", "left_semi")
+    firsts = deliveries.groupBy("file_name").agg(F.min("received_at").alias("first_received"))
     first_lines = feed_lines.join(firsts, (feed_lines.file_name == firsts.file_name)
                                   & (feed_lines.received_at == firsts.first_received), "left_semi").select(
         "file_name", "line_no", "line")
@@ -59,7 +62,7 @@ def check_redeliveries(feed_lines: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
         F.bool_and(same).alias("identical"),
-    ).filter(F.col("deliveries") > 1)
+    )
 
 
 def sales_stream_rows(feed_lines: DataFrame, max_rejects: int = MAX_REJECTS) -> DataFrame:
@@ -110,16 +113,21 @@ def late_line_profile(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per sales file: lines whose order date precedes the latest date of earlier-received files.
 
     ``rows`` are cleaned stream rows (``file_name``, ``sls_order_dt``); ``arrivals``
-    gives each file's ``received_at``.  The running high-water mark is a window over
-    one aggregated row per file, framed to files received strictly earlier.
+    gives each file's ``received_at``.  The running high-water mark covers files received strictly
+    earlier: those of the same day by a window within the day, the others by one over a single row per day.
     """
     per_file = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), F.max("sls_order_dt").alias("_max_dt"))
     per_file = per_file.join(arrivals, "file_name")
     # Microseconds since the epoch, read off the wall-clock timestamp without any time zone.
     epoch = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", epoch, F.col("received_at").cast("timestamp_ntz"))
-    earlier = Window.orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
-    marks = per_file.withColumn("high_water", F.max("_max_dt").over(earlier))
+    # A file without a time counts as received before all others.
+    per_file = per_file.withColumn("_day", F.coalesce(F.to_date("received_at"), F.lit(_dt.date(1, 1, 1))))
+    same_day = Window.partitionBy("_day").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
+    days_before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = per_file.groupBy("_day").agg(F.max("_max_dt").alias("_day_max")).select(
+        "_day", F.max("_day_max").over(days_before).alias("_before"))
+    marks = per_file.join(days, "_day").withColumn("high_water", F.greatest("_before", F.max("_max_dt").over(same_day)))
     late = rows.join(marks.select("file_name", "high_water"), "file_name").filter(
         F.col("sls_order_dt") < F.col("high_water"))
     late_per = late.groupBy("file_name").agg(

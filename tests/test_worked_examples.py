@@ -141,3 +141,12 @@ def test_later_customer_files_keep_stored_keys(spark, data_root, scratch):
     assert without_key.exceptAll(whole.drop("customer_key")).isEmpty() and whole.count() == len(got)
     keys = {(int(k), int(c)) for k, c in zip(got.customer_key, got.customer_id)}
     assert stored <= keys and {k for k, _ in keys} == set(range(1, len(got) + 1))
+
+
+def test_late_lines_against_files_of_the_same_and_earlier_days(spark):
+    at = lambda day, hour: dt.datetime(2024, 5, day, hour)
+    arrivals = spark.createDataFrame([("a", at(1, 8)), ("b", at(1, 9)), ("c", at(1, 9)), ("d", at(3, 7))], "file_name string, received_at timestamp_ntz")
+    rows = spark.createDataFrame([("a", D(2024, 4, 20)), ("b", D(2024, 4, 18)), ("b", D(2024, 4, 25)), ("c", D(2024, 4, 24)),
+                                  ("d", D(2024, 4, 24)), ("d", D(2024, 4, 1)), ("d", None)], "file_name string, sls_order_dt date")
+    got = {r.file_name: (r.lines, r.late_lines, r.max_lateness_days) for r in feeds.late_line_profile(rows, arrivals).collect()}
+    assert got == {"a": (1, 0, None), "b": (2, 1, 2), "c": (1, 0, None), "d": (3, 2, 24)}
