@@ -122,7 +122,7 @@ def late_line_profile(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
     epoch = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", epoch, F.col("received_at").cast("timestamp_ntz"))
     # A file without a time counts as received before all others.
-    per_file = per_file.withColumn("_day", F.coalesce(F.to_date("received_at"), F.lit(_dt.date(1, 1, 1))))
+    per_file = per_file.withColumn("_day", F.coalesce(F.to_date("received_at"), F.lit(_dt.date(1900, 1, 1))))
     same_day = Window.partitionBy("_day").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
     days_before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = per_file.groupBy("_day").agg(F.max("_max_dt").alias("_day_max")).select(
