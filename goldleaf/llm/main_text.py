@@ -1,12 +1,13 @@
 """Extract the main text of web pages with a tree of the styles that the pages of a site share.
 
 The pages of one host are merged by the paths of their elements.  A branch whose content hardly
-differs between pages has a low entropy: it is part of the site's frame and carries nothing of the single page.  Elements
+differs between distinct pages has a low entropy: it is part of the site's frame and carries nothing of the single page.  Elements
 that by their name or class are menus, notices, adverts and the like are left out on any page.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
@@ -37,7 +38,7 @@ _CLOSES = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr
 _BREAKS_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2", "h3", "h4",
              "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
 
-#: Pages that a branch must have before its importance says anything, and the least importance to stay.
+#: Distinct pages that a branch must have before its importance says anything, and the least importance to stay.
 LEAST_PAGES = 8
 LEAST_IMPORTANCE = 0.1
 #: Tasks that the pages of one site may be spread over.
@@ -136,19 +137,23 @@ def _hashed(text: str) -> int:
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and branch a hash of all text below it."""
+    """For each page and branch a hash of all text below it, with a hash of the whole page's blocks."""
     for batch in batches:
-        hosts, paths, contents = [], [], []
+        hosts, copies, paths, contents = [], [], [], []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
             below: dict[str, int] = {}
+            whole = hashlib.blake2b(digest_size=8)
             for block in blocks(page.as_py() or ""):
+                whole.update(f"{block.path}\n{block.text}\n".encode("utf-8", "surrogatepass"))
                 for path in _branches(block.path):
                     below[path] = (below.get(path, 0) * 31 + _hashed(block.text)) % (1 << 61)
             hosts += [host] * len(below)
+            copies += [int.from_bytes(whole.digest(), "little", signed=True)] * len(below)
             paths += below
             contents += below.values()
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(contents, pa.int64())],
-                                         names=["host", "path", "content"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hosts, pa.string()), pa.array(copies, pa.int64()), pa.array(paths, pa.string()), pa.array(contents, pa.int64())],
+            names=["host", "page", "path", "content"])
 
 
 def frame_branches(pages: DataFrame) -> DataFrame:
@@ -156,8 +161,9 @@ def frame_branches(pages: DataFrame) -> DataFrame:
 
     Importance is the entropy of a branch's content over the site's pages, as a share of the most that so many
     pages could have: 0 if all show the same, 1 if each shows something else.  Branches on few pages can't be judged.
+    Copies of a page count once: what they share is the page, not the site's frame.
     """
-    counts = (pages.mapInArrow(_contents, "host string, path string, content long")
+    counts = (pages.mapInArrow(_contents, "host string, page long, path string, content long").distinct()
               .groupBy("host", "path", "content").agg(F.count("*").alias("n")))
     return (counts.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
             .where(F.col("pages") >= LEAST_PAGES)

@@ -195,6 +195,15 @@ def test_main_text_leaves_the_frame_out(spark):
     assert got[3] == (want, len(want)) and got[10] == ("", 0) and got[11] == ("plain", 5)
 
 
+def test_copies_of_a_page_are_no_frame(spark):
+    page = "<div><p>Site</p></div><main><p>Story {0}</p></main>"
+    texts = [*(("copies.test", 1) for _ in range(12)), *(("mixed.test", max(0, i - 190)) for i in range(200))]
+    pages = spark.createDataFrame([(i, f"http://{host}/{i}", page.format(n)) for i, (host, n) in enumerate(texts)],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.main_text(pages).collect()}
+    assert got == {i: f"Story {n}" for i, (_, n) in enumerate(texts)}
+
+
 def test_line_tokens_add_up_and_licences(spark, docs, empty):
     path = _tokenizer("byte_bpe_50k.tiktoken")
     starts, counts, crossing = token_counts.section_tokens("ab\n\n\ncé d\nx", path, "first")
