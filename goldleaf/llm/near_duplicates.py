@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,46 +23,59 @@ from goldleaf.llm.storage import cut
 from goldleaf.llm.words import mixed, shingle_sets
 
 WIDTH = 5
-#: 20 bands of 6 entries miss a pair of similarity 0.85 once in about 13,000 times.
-BANDS = 20
+#: Entries in a band, an even number.
 ENTRIES = 6
+#: The share of pairs just similar enough to be linked that the bands may miss.
+MISSED = 1e-4
 #: Most documents and shingles of a candidate group that one task compares with each other.
 BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 400_000
 
-_PERMUTATIONS = BANDS * ENTRIES // 2
-_FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**32, (_PERMUTATIONS, 1), dtype=np.uint32) | 1
 
+def bands_for(percent: int) -> int:
+    """How many bands find all but ``MISSED`` of the pairs whose similarity is ``percent``: 20 for 85, 31 for 80."""
+    agree = (percent / 100) ** ENTRIES
+    return math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
+
+@lru_cache(maxsize=8)
+def _factors(permutations: int) -> np.ndarray:
+    return np.random.Generator(np.random.PCG64(7)).integers(0, 2**32, (permutations, 1), dtype=np.uint32) | 1
+
+
+def band_keys(shingles: np.ndarray, bands: int) -> np.ndarray:
     """One hash per band of a set's min-max signature."""
     low = shingles.astype(np.uint32)
-    values = np.empty((_PERMUTATIONS, 2), dtype=np.uint64)
-    least = np.full(_PERMUTATIONS, 2**32 - 1, dtype=np.uint32)
-    most = np.zeros(_PERMUTATIONS, dtype=np.uint32)
+    permutations = bands * ENTRIES // 2
+    factors = _factors(permutations)
+    values = np.empty((permutations, 2), dtype=np.uint64)
+    least = np.full(permutations, 2**32 - 1, dtype=np.uint32)
+    most = np.zeros(permutations, dtype=np.uint32)
     for i in range(0, len(low), 4096):
-        h = low[None, i:i + 4096] * _FACTORS
+        h = low[None, i:i + 4096] * factors
         h ^= h >> np.uint32(15)
         h *= np.uint32(0x2C1B3C6D)
         np.minimum(least, h.min(axis=1), out=least)
         np.maximum(most, h.max(axis=1), out=most)
     values[:, 0], values[:, 1] = least, most
-    keys = np.zeros(BANDS, dtype=np.uint64)
-    for column in values.reshape(BANDS, ENTRIES).T:
+    keys = np.zeros(bands, dtype=np.uint64)
+    for column in values.reshape(bands, ENTRIES).T:
         keys = mixed(keys + column + np.uint64(1))
     return keys
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, digests, keys = [], [], []
-        for s in shingle_sets(batch.column("text"), WIDTH):
-            sizes.append(len(s))
-            digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
-            keys.append(band_keys(s).view(np.int64) if len(s) else None)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-             pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "digest", "bands"])
+def _signatures(bands: int):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, digests, keys = [], [], []
+            for s in shingle_sets(batch.column("text"), WIDTH):
+                sizes.append(len(s))
+                digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
+                keys.append(band_keys(s, bands).view(np.int64) if len(s) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "digest", "bands"])
+    return sign
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -125,7 +139,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     and every pair of blocks gets a task, so no pair is lost.
     """
     signed = cut(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _signatures, "doc_id long, n_shingles long, digest binary, bands array<long>"))
+        _signatures(bands_for(percent)), "doc_id long, n_shingles long, digest binary, bands array<long>"))
     classes = (signed.where("digest is not null and doc_id is not null")
                .groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
                .select("digest", F.col("first.doc_id").alias("class_id"), "first.n_shingles", "first.bands"))

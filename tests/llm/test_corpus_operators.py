@@ -90,6 +90,22 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty, monkeypatch):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_bands_miss_few_pairs_at_any_threshold():
+    for percent in (50, 80, 85, 95, 100):
+        assert (1 - (percent / 100) ** near_duplicates.ENTRIES) ** near_duplicates.bands_for(percent) <= 1e-4
+
+
+def test_one_document_of_each_group_goes_on(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles
+    near = [*words[:95], *(f"x{i}" for i in range(9))]  # 91 of them and 9 others: a similarity of 0.83
+    docs = spark.createDataFrame(
+        [(1, " ".join(words), "a"), (2, " ".join(near), "b"), (3, _text(60, 50), "c"), (3, _text(60, 50), "c"),
+         (4, " ".join(words), "d"), (4, "z " + _text(61, 50), "e"), (None, "no id", "f"), (None, "no id", "f")],
+        "doc_id long, text string, place string")
+    kept = stages.keep_one_of_each_group(spark, docs, "")
+    assert sorted(r.place for r in kept.collect()) == ["a", "c", "e", "f", "f"]
+
+
 def test_quality_measures_and_ablation(docs, rows, empty):
     got = {r.doc_id: r for r in quality_rules.ledger(docs).collect()}
     for i, text in rows:
