@@ -65,13 +65,13 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures, failed rules and the current policy's verdict for every document."""
     rows = quality_rules.ledger(read_table(spark, source_dir, "documents"))
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                       (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v1").alias("kept"),
+                       (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes(quality_rules.CURRENT).alias("kept"),
                        "failures")
 
 
 def quality_rule_ablation(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many documents each rule of the current policy rejects, and how many only it rejects."""
-    return quality_rules.ablation(quality_rules.ledger(read_table(spark, source_dir, "documents")), "v1")
+    return quality_rules.ablation(quality_rules.ledger(read_table(spark, source_dir, "documents")), quality_rules.CURRENT)
 
 
 def leaked_benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,15 +22,20 @@ RULES: dict[str, str] = {
     "symbols": "10 * n_symbols > 5 * n_words",
     "duplicate_lines": "100 * n_dup_lines > 30 * n_lines",
     "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
+    "duplicate_line_text": "100 * dup_line_chars > 20 * word_chars",
 }
 
 #: Policies by version; a released version never changes.
 POLICIES: dict[str, tuple[str, ...]] = {
     "base": ("too_few_words", "repeated_passages"),
     "v1": ("too_few_words", "repeated_passages", "symbols", "duplicate_lines", "word_length"),
+    # Repeated lines weigh by their text, so that a short one doesn't condemn a document of few lines.
+    "v2": ("too_few_words", "repeated_passages", "symbols", "word_length", "duplicate_line_text"),
 }
+#: The policy in force.
+CURRENT = "v2"
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "dup_line_chars", "n_repeat_words")
 
 
 def policy_mask(policy: str) -> int:
@@ -44,7 +49,7 @@ def ledger(docs: DataFrame, carried: str = "doc_id") -> DataFrame:
     ``docs`` needs ``text`` and the column ``carried`` and gives one row per row with that column, the
     measures and ``failures``, the sum of the bits of the failed rules.  Counted are words
     (runs of other than white space), the characters in them, symbols, lines with a word, such
-    lines equal to an earlier one, and words within runs of five that occur twice or more in the text.  A null text
+    lines equal to an earlier one, the characters of the words in those, and words within runs of five that occur twice or more in the text.  A null text
     counts as empty.  Everything happens within the row: nothing is shuffled.
     """
     text = F.coalesce("text", F.lit(""))
@@ -55,12 +60,16 @@ def ledger(docs: DataFrame, carried: str = "doc_id") -> DataFrame:
     none = F.array().cast("array<bigint>")
     runs = F.transform(F.sequence(F.lit(0), F.size("words") - WINDOW),
                        lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)]))
+    word_chars = F.length(F.array_join("words", ""))
+    first_lines = F.array_distinct("lines")
+    first_chars = F.length(F.translate(F.array_join(first_lines, ""), SPACES, ""))
     measured = split.select(
         carried, F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        word_chars.cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        (F.size("lines") - F.size(first_lines)).cast("long").alias("n_dup_lines"),
+        F.when(F.size(first_lines) < F.size("lines"), word_chars - first_chars).otherwise(0).cast("long").alias("dup_line_chars"),
         F.when(F.size("words") >= WINDOW, runs).otherwise(none).alias("runs"))
     measured = _repeated_words(measured).select(carried, *MEASURES)
     bits = [F.when(F.expr(fails), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, fails in enumerate(RULES.values())]

@@ -9,7 +9,7 @@ from goldleaf.llm.jobs import tokenizer_file
 from goldleaf.llm.near_duplicates import near_duplicates
 from goldleaf.llm.packing import pack
 from goldleaf.llm.personal_data import mask_personal_data
-from goldleaf.llm.quality_rules import ledger, passes
+from goldleaf.llm.quality_rules import CURRENT, ledger, passes
 from goldleaf.llm.storage import written
 from goldleaf.sources.tables import read_table
 
@@ -20,7 +20,7 @@ SIMILAR_PERCENT = 80
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that the current quality policy rejects."""
     whole = docs.select("text", F.struct("*").alias("document"))
-    return ledger(whole, carried="document").where(passes("v1")).select("document.*")
+    return ledger(whole, carried="document").where(passes(CURRENT)).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -121,6 +121,15 @@ def test_quality_measures_and_ablation(docs, rows, empty):
     assert quality_rules.ledger(empty).count() == 0
 
 
+def test_repeated_lines_weigh_by_their_text(spark):
+    short, long = "see the notes", " ".join(WORDS[:40])
+    texts = [f"{short}\n{long}\n{short}", f"{long}\n {short}\n{long}", f"{short}\n\t\n{long}"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    repeated = [len(short.replace(" ", "")), len(long.replace(" ", "")), 0]
+    assert [r.dup_line_chars for r in quality_rules.ledger(docs).orderBy("doc_id").collect()] == repeated
+    assert sorted(r.doc_id for r in stages.keep_good_documents(spark, docs, "").collect()) == [0, 2]
+
+
 def test_leaked_passages_with_substitutions(spark, docs, empty):
     item, short = _text(50, 40), _text(51, 12)
     found = spark.createDataFrame(
