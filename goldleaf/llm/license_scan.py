@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -110,19 +111,31 @@ def scan_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]]) -> Data
             columns = list(zip(*rows)) or [()] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
+    def _near(number: int, words: np.ndarray, shift: int) -> Iterator[tuple[int, int, int, int]]:
+        """All notices of a template near place ``shift``: the words beside each match are aligned again."""
+        least = LEAST_COVERAGE * len(coded[number])
+        parts = [(max(0, shift - BAND), min(len(words), shift + len(coded[number]) + BAND))]
+        while parts:
+            low, high = parts.pop()
+            if high - low < least:
+                continue
+            matched, p, q = aligned(coded[number], words[low:high], shift - low)
+            if matched:
+                parts += [(low, low + p), (low + q + 1, high)]
+            if matched >= least:
+                yield number, matched, low + p, low + q
+
     def _notices(words: np.ndarray, runs: np.ndarray, places: np.ndarray) -> list[tuple[int, int, int, int]]:
-        found, tried = [], set()
+        found: defaultdict[int, list[tuple[int, int, int, int]]] = defaultdict(list)
+        tried = set()
         for run, place in zip(runs.tolist(), places.tolist()):
             for number, at in index[run]:
-                # Hits on nearly the same line belong to one alignment.
-                if {(number, (place - at) // BAND + d) for d in (-1, 0, 1)} & tried:
+                if (number, place - at) in tried or any(p <= place <= q for _, _, p, q in found[number]):
                     continue
-                matched, p, q = aligned(coded[number], words, place - at)
-                if matched >= LEAST_COVERAGE * len(coded[number]):
-                    found.append((number, matched, p, q))
-                    tried.add((number, (place - at) // BAND))
+                tried.add((number, place - at))
+                found[number] += _near(number, words, place - at)
         kept: list[tuple[int, int, int, int]] = []
-        for notice in sorted(found, key=lambda f: (-f[1], f[1] / -len(coded[f[0]]), f[2], f[0])):
+        for notice in sorted(chain(*found.values()), key=lambda f: (-f[1], f[1] / -len(coded[f[0]]), f[2], f[0])):
             if all(notice[3] < p or notice[2] > q for _, _, p, q in kept):
                 kept.append(notice)
         return sorted(kept, key=lambda f: f[2])

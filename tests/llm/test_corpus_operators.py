@@ -242,6 +242,16 @@ def test_line_tokens_add_up_and_licences(spark, docs, empty):
     assert (got[4].start, got[4].end) == (0, 30)
 
 
+def test_repeated_licence_notices_are_all_found(spark):
+    notice = "Released under the MIT License."
+    gaps = [0, 3, 8, 12, 18, 30]
+    texts = [f"{notice} {_text(70, gap)} {notice}" for gap in gaps]
+    texts += [f"under the MIT License {_text(71, 9)} {TEMPLATES[2][1]} under the Apache License {_text(72, gap)} {TEMPLATES[2][1]}" for gap in gaps]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = Counter((r.doc_id, r.license) for r in license_scan.scan_licenses(docs, TEMPLATES).collect())
+    assert all(got[i, "MIT"] == 2 and got[i + len(gaps), "Apache-2.0"] == 2 for i in range(len(gaps)))
+
+
 def test_pipeline_steps_keep_the_columns(spark, docs, empty):
     kept = stages.keep_good_documents(spark, docs, "")
     assert kept.columns == docs.columns and kept.where("doc_id = 94").count() == 2
