@@ -6,6 +6,7 @@ hold and where.  A banded alignment there says which words match.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -73,19 +74,32 @@ def aligned(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, i
     return matched, first, last
 
 
+def _coded(texts: list[str]) -> list[np.ndarray]:
+    """The hashed words of each text."""
+    coded: list[np.ndarray] = []
+    for _, offsets, chars in slices(pa.array(texts, pa.string())):
+        words, starts, _ = located_words(offsets, chars, PUNCTUATION)
+        coded += np.split(words, np.searchsorted(starts, offsets)[1:-1])
+    return coded
+
+
+def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the words of a phrase stand side by side somewhere."""
+    return any(np.array_equal(words[i:i + len(phrase)], phrase) for i in np.flatnonzero(words == phrase[0]))
+
+
 def scan_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]]) -> DataFrame:
     """Find the notices of ``templates`` (name, wording) in every text of ``docs`` (``doc_id``, ``text``).
 
     Returns a row per notice found: ``doc_id``, ``license``, ``template`` (its number), ``matched`` (equal words),
     ``coverage`` (their share of the template), and ``start`` and ``end``, the characters between the first and the last equal
-    word.  Case and punctuation don't matter.  Matches need a coverage of 0.8; of those that overlap, the one with most
+    word.  Case and punctuation don't matter.  Matches need a coverage of 0.8 and the template's words in brackets just so; of those that overlap, the one with most
     equal words stays.  Null and empty texts give no rows, repeated rows give theirs again.  The templates are few and travel with the tasks.
     """
+    templates = list(templates)
     names = [name for name, _ in templates]
-    coded = []
-    for _, offsets, chars in slices(pa.array([" ".join(text.split()) for _, text in templates])):
-        words, starts, _ = located_words(offsets, chars, PUNCTUATION)
-        coded += np.split(words, np.searchsorted(starts, offsets)[1:-1])
+    coded = _coded([text for _, text in templates])
+    exact = [_coded(re.findall(r"\[([^]]*)\]", text)) for _, text in templates]
     index = defaultdict(list)
     for number, words in enumerate(coded):
         for run, at in winnowed(words):
@@ -122,7 +136,7 @@ def scan_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]]) -> Data
             matched, p, q = aligned(coded[number], words[low:high], shift - low)
             if matched:
                 parts += [(low, low + p), (low + q + 1, high)]
-            if matched >= least:
+            if matched >= least and all(_holds(words[low + p:low + q + 1], phrase) for phrase in exact[number]):
                 yield number, matched, low + p, low + q
 
     def _notices(words: np.ndarray, runs: np.ndarray, places: np.ndarray) -> list[tuple[int, int, int, int]]:

@@ -252,6 +252,17 @@ def test_repeated_licence_notices_are_all_found(spark):
     assert all(got[i, "MIT"] == 2 and got[i + len(gaps), "Apache-2.0"] == 2 for i in range(len(gaps)))
 
 
+def test_licence_versions_and_variants_keep_their_names(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+           "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    texts = {"GPL-2.0": gnu.format("General", 2), "GPL-3.0": gnu.format("General", 3), "AGPL-3.0": gnu.format("Affero General", 3),
+             "LGPL-2.1": gnu.format("Lesser General", 2.1), "CC-BY-3.0": "Licensed under CC BY 3.0.", "CC-BY-4.0": "under CC BY 4.0",
+             "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.", "LicenseRef-All-Rights-Reserved": "All rights reserved."}
+    docs = spark.createDataFrame([*enumerate([*texts.values(), "Released under the XYZ License."])], "doc_id long, text string")
+    got = [(r.doc_id, r.license) for r in license_scan.scan_licenses(docs, TEMPLATES).orderBy("doc_id").collect()]
+    assert got == [*enumerate(texts)]
+
+
 def test_pipeline_steps_keep_the_columns(spark, docs, empty):
     kept = stages.keep_good_documents(spark, docs, "")
     assert kept.columns == docs.columns and kept.where("doc_id = 94").count() == 2
