@@ -11,6 +11,7 @@ import hashlib
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -47,6 +48,9 @@ SHARES = 64
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
 _MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
+#: Names that say whether a page has such a part, as in no-sidebar.
+_ABSENT = re.compile(r"(?<![a-z])(?:no|has|with|without)[-_]\S*")
+
 
 class Block(NamedTuple):
     """A block of text, the path of the element that holds it, and whether an article or main element is around it."""
@@ -61,25 +65,32 @@ class _Element(NamedTuple):
     path: str
     framed: bool
     main: bool
+    marked: tuple[int, ...]  # the elements around it, itself included, whose names mark them as frame
 
 
 def blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, without frame elements; unclosed and misnested tags are borne as browsers do."""
-    out: list[Block] = []
+    """The blocks of a page in order, without frame elements; unclosed and misnested tags are borne as browsers do.
+
+    An element marked as frame by its class or id only is kept if it holds an article or main element, or, on a page
+    without those, most of the text.
+    """
+    out: list[tuple[Block, tuple[int, ...]]] = []
+    holders: set[int] = set()
     text: list[str] = []
-    stack = [_Element("", "", False, False)]
+    stack = [_Element("", "", False, False, ())]
 
     def flush() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
         if joined and not stack[-1].framed:
             holder = next(e for e in reversed(stack) if e.name not in INLINE)
-            out.append(Block(holder.path, joined, holder.main))
+            out.append((Block(holder.path, joined, holder.main), stack[-1].marked))
         text.clear()
 
     def close(names: set[str], within: set[str]) -> None:
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].name in names:
-                if any(e.name not in INLINE for e in stack[depth:]) or stack[depth].framed != stack[depth - 1].framed:
+                if any(e.name not in INLINE for e in stack[depth:]) or (stack[-1].framed, stack[-1].marked) != (
+                        stack[depth - 1].framed, stack[depth - 1].marked):
                     flush()
                 del stack[depth:]
                 return
@@ -107,20 +118,33 @@ def blocks(page: str) -> list[Block]:
         if name in _CLOSES:
             close(_CLOSES[name], {"ul", "ol", "dl", "table", "select", "article", "div"})
         marks = " ".join(a or b or c for a, b, c in _MARKS.findall(m[3])) if "=" in m[3] else ""
-        words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", marks).lower())) if marks else set()
+        names = _ABSENT.sub("", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", marks).lower()) if marks else ""
+        words = FRAME_WORDS.intersection(re.split(r"[^a-z]+", names))
         up = stack[-1]
-        framed = up.framed or name in FRAME or bool(words & FRAME_WORDS) and name not in ("html", "body", "article", "main")
-        if name == "header" and up.main and not words & FRAME_WORDS:
-            framed = up.framed  # an article's own header holds its title
-        if name not in INLINE or framed != up.framed:
+        if up.main:
+            words -= {"header", "masthead"}  # an article's own header holds its title
+        framed = up.framed or name in FRAME and not (name == "header" and up.main)
+        marked = up.marked
+        if name in ("article", "main"):
+            if not words and not framed:
+                holders.update(marked)
+        elif words and name not in ("html", "body"):
+            marked += (done,)
+        if name not in INLINE or (framed, marked) != (up.framed, up.marked):
             flush()
         if name in _RAW and (end := re.compile(f"</{name}", re.I).search(page, done)):
             done = end.start()
         path = up.path if name in INLINE else f"{up.path}/{name}" + (f".{marks}" if marks else "")
-        stack.append(_Element(name, path, framed or name == "title", up.main or name in ("article", "main")))
+        stack.append(_Element(name, path, framed or name == "title", up.main or name in ("article", "main"), marked))
     text.append(page[done:] if not page[done:].startswith("<") else "")
     flush()
-    return out
+    if not any(block.main and holders.issuperset(marked) for block, marked in out):
+        sizes = Counter[int]()
+        for block, marked in out:
+            sizes.update(dict.fromkeys(marked, len(block.text)))
+        total = sum(len(block.text) for block, _ in out)
+        holders.update(at for at, size in sizes.items() if 2 * size > total)
+    return [block for block, marked in out if holders.issuperset(marked)]
 
 
 def _branches(path: str) -> Iterator[str]:

@@ -220,6 +220,15 @@ def test_main_text_leaves_the_frame_out(spark):
     assert got[3] == (want, len(want)) and got[10] == ("", 0) and got[11] == ("plain", 5)
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    story = "<article><div class='post-header'><h1>Title</h1></div><p>Story</p><div class='share'>Share</div></article>"
+    for name in ("content no-sidebar", "hasSidebar", "content sidebar-right"):
+        page = f"<div class='{name}'>{story}</div><div id='comments'><article class='comment'>Me too</article></div>"
+        assert [b.text for b in main_text.blocks(page)] == ["Title", "Story"]
+    plain = f"<div class='sidebar-left'><p>{_text(80, 40)}</p><div class='ad'>Buy</div></div><div class='menu'>Home</div>"
+    assert [b.text for b in main_text.blocks(plain)] == [_text(80, 40)]
+
+
 def test_copies_of_a_page_are_no_frame(spark):
     page = "<div><p>Site</p></div><main><p>Story {0}</p></main>"
     texts = [*(("copies.test", 1) for _ in range(12)), *(("mixed.test", max(0, i - 190)) for i in range(200))]
