@@ -145,7 +145,11 @@ def _adjusted(pieces: Pieces, words: DataFrame, n_texts: int) -> Pieces:
         for batch in batches:
             for word, times in zip(batch.column("word").to_pylist(), batch.column("c").to_pylist()):
                 pieces.add_expected(word.decode("utf-8", "replace"), times, counts)
-        known = {piece: n for piece, n in counts.items() if piece in pieces.logs}
+        known: defaultdict[str, float] = defaultdict(float)
+        for piece, n in counts.items():
+            spelt = [piece] if piece in pieces.logs else [f"<{b}>" for b in piece.encode("utf-8", "surrogatepass")]
+            for part in spelt:
+                known[part] += n
         yield pa.RecordBatch.from_pydict({"piece": list(known), "n": list(known.values())},
                                          schema=pa.schema([("piece", pa.string()), ("n", pa.float64())]))
 

@@ -196,6 +196,13 @@ def test_lattice_sums_all_segmentations(docs, rows, empty):
     assert subword_lattice.score_texts(empty, _tokenizer("piece_bpe_32k.model")).count() == 0
 
 
+def test_characters_spelt_in_bytes_are_learnt(spark):
+    pieces = subword_lattice.Pieces({"▁": 1, "a": 1, "": 1} | {f"<{b}>": 0.001 for b in range(256)})
+    words = spark.createDataFrame([(bytearray("漢".encode()), 1_000_000, True)], "word binary, c long, first boolean")
+    learnt = subword_lattice._adjusted(pieces, words, 1)
+    assert all(learnt.logs[f"<{b}>"] > np.log(0.2) for b in "漢".encode())
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link href="https://bad.example.com/x" rel="canonical">'
     pages = spark.createDataFrame(
