@@ -236,6 +236,16 @@ def test_names_of_wrappers_do_not_hide_the_article():
     assert [b.text for b in main_text.blocks(plain)] == [_text(80, 40)]
 
 
+def test_url_rules_reach_pages_by_addresses_outside_the_crawl(spark):
+    links = ["http://bad.test/x", "old/x", "../old/x?y=1", "/a/./old/", "fine/x", "mailto:me@bad.test"]
+    pages = spark.createDataFrame([(i, f"http://h.test/a/{'b/' * (i == 2)}{i}", f"<link rel=canonical href='{link}'>")
+                                   for i, link in enumerate(links)], "page_id long, url string, html string")
+    redirects = spark.createDataFrame([("http://h.test/a/4", "http://bad.test/y")], "url string, target string")
+    rules = [("block", "bad.test", "/"), ("block", "h.test", "/a/old")]
+    got = url_filter.judged(pages, rules, redirects).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block"] * 5 + ["allow"]
+
+
 def test_copies_of_a_page_are_no_frame(spark):
     page = "<div><p>Site</p></div><main><p>Story {0}</p></main>"
     texts = [*(("copies.test", 1) for _ in range(12)), *(("mixed.test", max(0, i - 190)) for i in range(200))]
