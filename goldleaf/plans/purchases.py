@@ -6,7 +6,6 @@ import datetime as _dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,5 +76,6 @@ def purchase_propensity(sales: DataFrame, customers: DataFrame, cutoff: _dt.date
         return now.select("customer_id", "bought", F.lit(0.5).alias("purchase_probability"))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     model = LogisticRegression(regParam=0.001).fit(vectors.transform(past))
-    return model.transform(vectors.transform(now)).select(
-        "customer_id", "bought", vector_to_array("probability")[1].alias("purchase_probability"))
+    # As a plain column the chance depends on no model object, which would hold the session that fitted it.
+    odds = sum((F.col(name) * float(c) for name, c in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return now.select("customer_id", "bought", (1 / (1 + F.exp(-odds))).alias("purchase_probability"))

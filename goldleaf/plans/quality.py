@@ -231,5 +231,5 @@ def quality_report(star: Star, store: TableStore, run_id: str) -> DataFrame:
     summary = quality_summary(star)
     stamped = summary.withColumn("run_id", F.lit(run_id)).withColumn("checked_at", F.current_timestamp())
     store.append("quality_history", stamped)
-    history = store.read_appended("quality_history")
+    history = store.read_appended("quality_history", stamped.schema)
     return history.filter(F.col("run_id") == run_id).select("check_name", "layer", "violations", "passed")

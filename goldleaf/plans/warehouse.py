@@ -72,12 +72,12 @@ class Audit:
     def flush(self) -> None:
         if self.rows:
             spark = self.store.spark
-            self.store.append(AUDIT_TABLE, spark.createDataFrame(self.rows, AUDIT_SCHEMA).coalesce(1))
+            self.store.append(AUDIT_TABLE, spark.createDataFrame(self.rows, AUDIT_SCHEMA))
             self.rows = []
 
     def result(self) -> DataFrame:
         """This run's audit rows, as stored."""
-        return self.store.read_appended(AUDIT_TABLE).filter(F.col("run_id") == self.run_id).select(
+        return self.store.read_appended(AUDIT_TABLE, AUDIT_SCHEMA).filter(F.col("run_id") == self.run_id).select(
             "layer", "table_name", "status", "row_count", "seconds", "error")
 
 

@@ -6,12 +6,15 @@ table's commit log, and readers always resolve the newest committed version.  A
 failed or interrupted write therefore leaves the previous contents in place and no
 reader ever sees a half-written table.  Appends to the commit log are Spark write
 jobs too, so the log is as durable as the data.
+
+Every commit and every append goes to a folder of its own, in one file that appears at
+once when it is complete.  So any number of jobs and applications can store tables
+under one root at the same time.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import threading
 import time
 import uuid
 
@@ -38,27 +41,21 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._entries: list[dict] | None = None
-        # Appends to one folder must not overlap: concurrent jobs would share its temporary files.
-        self._append_lock = threading.Lock()
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_commits"
 
     def _log_entries(self) -> list[dict]:
-        """All commits, read from storage once per store and then kept up to date in memory.
+        """All commits, read from storage once and then joined by this store's own.
 
         The log holds one small row per committed write, so it stays far smaller than
-        the tables it describes.
+        the tables it describes.  :meth:`refresh` shows what others have committed since.
         """
         if self._entries is None:
-            if path_exists(self.spark, self.log_path):
-                log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-                self._entries = [r.asDict() for r in log.collect()]
-            else:
-                self._entries = []
+            self._entries = [r.asDict() for r in self.read_appended("_commits", _LOG_SCHEMA).collect()]
         return self._entries
 
+    def refresh(self) -> None:
+        """Read the commit log again when next needed."""
+        self._entries = None
+
     def current(self, table: str) -> dict | None:
         """The last committed version of ``table`` as a dict, or None."""
         rows = [e for e in self._log_entries() if e["table_name"] == table]
@@ -99,10 +96,9 @@ class TableStore:
         """Commit several already-written versions in one log append (one snapshot)."""
         now = _dt.datetime.now()  # without a zone, as the log gives it back
         rows = [(t, v, p, run_id, n, now) for t, v, p, n in entries]
-        with self._append_lock:
-            entries_so_far = self._log_entries()
-            self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-            entries_so_far.extend(dict(zip(_LOG_SCHEMA.fieldNames(), r)) for r in rows)
+        entries_so_far = self._log_entries()
+        self.append("_commits", self.spark.createDataFrame(rows, _LOG_SCHEMA))
+        entries_so_far.extend(dict(zip(_LOG_SCHEMA.fieldNames(), r)) for r in rows)
 
     def write_uncommitted(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, str, int]:
         """Write a version without committing it; see :meth:`commit_group`."""
@@ -116,19 +112,15 @@ class TableStore:
         return version, path, int(obs.get["rows"])
 
     def append(self, table: str, df: DataFrame) -> None:
-        """Append rows to an append-only table (audit and history tables)."""
-        with self._append_lock:
-            df.write.mode("append").parquet(f"{self.root}/{table}")
+        """Append a few rows to an append-only table (commits, audit and history), all of them or none."""
+        df.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{table}/part={uuid.uuid4().hex}")
 
-    def read_appended(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """Read an append-only table; empty (with ``schema``) when nothing was appended yet."""
+    def read_appended(self, table: str, schema: T.StructType | str) -> DataFrame:
+        """Read an append-only table; empty when nothing was appended yet."""
         path = f"{self.root}/{table}"
         if not path_exists(self.spark, path):
-            if schema is None:
-                raise FileNotFoundError(path)
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(path)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
 def full_refresh(store: TableStore, table: str, df: DataFrame, run_id: str | None = None) -> dict:

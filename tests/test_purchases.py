@@ -8,6 +8,7 @@ import pytest
 
 from goldleaf import jobs
 from goldleaf.plans import purchases
+from goldleaf.sources.store import TableStore
 
 D = dt.date
 SALES = "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_sales int"
@@ -30,7 +31,8 @@ def test_chance_without_history_is_one_half(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
-def test_buyers_rank_above_others(spark, data_root, scale):
+def test_buyers_rank_above_others(spark, data_root, scale, scratch):
+    TableStore(spark, scratch).write("t", spark.range(3))  # a table write leaves an observation in the session
     rows = jobs.purchase_propensity(spark, f"{data_root}/{scale}").toPandas()
     assert rows.customer_id.is_unique and rows.purchase_probability.between(0, 1).all()
     rank = rows.purchase_probability.rank()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,3 +34,27 @@ def test_resumed_run_skips_committed_tables(spark, scratch):
 def test_read_missing_table(spark, scratch):
     with pytest.raises(FileNotFoundError):
         TableStore(spark, scratch).read("nothing")
+
+
+def test_stores_committing_at_once_lose_nothing(spark, scratch):
+    def commit_and_log(n: int) -> None:
+        store = TableStore(spark, scratch)
+        for k in range(4):
+            store.write(f"t{n}", spark.range(k + 1))
+            store.append("history", spark.range(n * 10 + k, n * 10 + k + 1))
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(commit_and_log, range(6)))
+    store = TableStore(spark, scratch)
+    assert [store.read(f"t{n}").count() for n in range(6)] == [4] * 6
+    assert len(store.read_appended("_commits", "table_name string").collect()) == 24
+    assert sorted(r.id for r in store.read_appended("history", "id long").collect()) == [n * 10 + k for n in range(6) for k in range(4)]
+
+
+def test_refresh_shows_commits_of_other_stores(spark, scratch):
+    first, second = TableStore(spark, scratch), TableStore(spark, scratch)
+    assert not first.exists("t")
+    second.write("t", spark.range(2))
+    assert not first.exists("t")
+    first.refresh()
+    assert first.read("t").count() == 2

@@ -58,7 +58,7 @@ def test_stopped_refresh_resumes(spark, data_root, scratch, monkeypatch):
     assert resumed.current("crm_sales_details")["version"] == bronze_version
     assert got == expected
     assert _rows(spark.table("fact_sales")) == expected_fact
-    audit = resumed.read_appended(W.AUDIT_TABLE)
+    audit = resumed.read_appended(W.AUDIT_TABLE, W.AUDIT_SCHEMA)
     assert audit.filter((F.col("table_name") == "silver_sales") & (F.col("status") == "failed")).count() == 1
 
 
@@ -110,11 +110,11 @@ def test_audit_and_quality_history_append(spark, data_root, scratch):
     rows = first.collect()
     assert len(rows) == 12 and {r.layer for r in rows} == {"bronze", "silver"}
     assert all(r.status == "success" and r.error is None and r.seconds >= 0 for r in rows)
-    assert store.read_appended(W.AUDIT_TABLE).count() == 24
+    assert store.read_appended(W.AUDIT_TABLE, W.AUDIT_SCHEMA).count() == 24
     report = Q.quality_report(Star(spark, path), store, run_id="q1").collect()
     Q.quality_report(Star(spark, path), store, run_id="q2")
     assert len(report) == 12 and all(r.passed == (r.violations == 0) for r in report)
-    assert store.read_appended("quality_history").count() == 24
+    assert store.read_appended("quality_history", "run_id string").count() == 24
 
 
 def test_reports_over_the_stored_snapshot(spark, data_root, scratch):
