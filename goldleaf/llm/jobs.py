@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf.llm import (decontamination, license_scan, main_text, near_duplicates, packing, personal_data, quality_rules,
-                          subword_lattice, token_counts, url_filter)
+                          source_divergence, source_mix, subword_lattice, token_counts, url_filter)
 from goldleaf.llm.license_templates import TEMPLATES
 from goldleaf.sources.tables import read_table
 
@@ -20,6 +20,9 @@ URL_RULES = (
     ("block", "com", "/de/"),
 )
 
+#: How much sources count in the mix; they take these weights in turn, by name.
+SOURCE_WEIGHTS = (1, 2, 3)
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a public vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -83,3 +86,13 @@ def leaked_benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of nearly equal documents that each document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, source_dir, "documents"))
+
+
+def source_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each language's sources differ in their words, and the words that mark each source."""
+    return source_divergence.source_divergence(read_table(spark, source_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often a mix takes each document so that its sources give words in the ratio of their weights."""
+    return source_mix.mix_sources(read_table(spark, source_dir, "documents"), SOURCE_WEIGHTS)

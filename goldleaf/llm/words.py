@@ -52,7 +52,7 @@ def _room(n: int) -> int:
     return 1 << max(10, int(n).bit_length())
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string array into parts of bounded size: first index, offsets from 0, bytes.  Nulls count as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -64,7 +64,7 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     chars = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(ends, ends[first] + SLICE_BYTES, side="right")) - 1
+        last = int(np.searchsorted(ends, ends[first] + slice_bytes, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield first, ends[first:last + 1] - ends[first], chars[ends[first]:ends[last]]
         first = last
@@ -76,17 +76,31 @@ def hashed_words(offsets: np.ndarray, chars: np.ndarray) -> tuple[np.ndarray, np
     return hashes, np.searchsorted(starts, offsets)
 
 
-def located_words(offsets: np.ndarray, chars: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, first byte and end of every run of bytes that aren't in the table ``separators``."""
-    inside = ~separators[chars]
-    before = np.zeros(len(chars) + 1, dtype=bool)
+def word_places(offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte and end of every run of bytes that are ``inside`` a word."""
+    before = np.zeros(len(inside) + 1, dtype=bool)
     before[1:] = inside
     before[offsets] = False
     starts = np.flatnonzero(inside & ~before[:-1])
-    after = np.zeros(len(chars) + 1, dtype=bool)
+    after = np.zeros(len(inside) + 1, dtype=bool)
     after[:-1] = inside
     after[offsets] = False
-    ends = np.flatnonzero(inside & ~after[1:]) + 1
+    return starts, np.flatnonzero(inside & ~after[1:]) + 1
+
+
+def lowered_words(offsets: np.ndarray, chars: np.ndarray, letters: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Every run of bytes in the table ``letters``, with A-Z lower-cased, and the text of the slice that it lies in."""
+    inside = letters[chars]
+    starts, ends = word_places(offsets, inside)
+    places = np.zeros(len(starts) + 1, dtype=np.int32)
+    np.cumsum(ends - starts, out=places[1:])
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(_LOWER[chars[inside]]))
+    return words, np.searchsorted(offsets, starts, side="right") - 1
+
+
+def located_words(offsets: np.ndarray, chars: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, first byte and end of every run of bytes that aren't in the table ``separators``."""
+    starts, ends = word_places(offsets, ~separators[chars])
     room = _room(len(chars) + 1)
     total = np.zeros(len(chars) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[_LOWER[chars]] * _powers(_BASE, room)[:len(chars)], out=total[1:])
