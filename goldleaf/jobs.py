@@ -19,6 +19,7 @@ from goldleaf.plans import feeds as FJ
 from goldleaf.plans import purchases as P
 from goldleaf.plans import quality as Q
 from goldleaf.plans import warehouse as W
+from goldleaf.plans.active_customers import active_customers as customers_by_period
 from goldleaf.schemas import BRONZE_TABLES
 from goldleaf.sources import feeds as FD
 from goldleaf.sources.tables import read_table, table_glob
@@ -371,6 +372,20 @@ def incremental_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame
     return W.incremental_dim_customers(spark, read_table(spark, source_dir, "later_feed_lines"), star, store)
 
 
+def gold_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store silver and publish the star schema over it under lasting names; what the catalog says of every column."""
+    store = _store(spark)
+    W.load_silver(spark, _bronze(spark, source_dir), store, publish=False)
+    return W.publish_catalog(spark, store)
+
+
+def active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers per category and period, estimated from monthly summaries of the stored sales."""
+    store = _store(spark)
+    W.snapshot_gold(spark, Star(spark, source_dir), store)
+    return customers_by_period(spark, store)
+
+
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the history of every customer record that the delivered files hold."""
     return W.customer_history(spark, _feed(spark, source_dir), _store(spark))

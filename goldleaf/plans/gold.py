@@ -8,6 +8,7 @@ the dimensions; a projection is broadcast only when the dimension's measured siz
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -133,9 +134,10 @@ def fact_sales(sales: DataFrame, products: Dimension, customers: Dimension) -> D
     )
 
 
-def dim_products_history(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Every product version, current or not, with its validity range and category (type-2)."""
+def dim_products_history(products: DataFrame, categories: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every product version, current or not, with its validity range and category (type-2); ``keep`` passes columns on."""
     return products_with_categories(products, categories).select(
+        *keep,
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),

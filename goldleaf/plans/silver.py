@@ -8,6 +8,7 @@ product key for the validity window; the other four are map-only projections.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,15 +61,16 @@ def product_end_dates(crm_prd_info: DataFrame) -> F.Column:
     return next_start_minus_day([C.norm_key("prd_key")], order, F.col("prd_start_dt"))
 
 
-def silver_products(crm_prd_info: DataFrame, loaded_at: _dt.datetime = LOADED_AT) -> DataFrame:
+def silver_products(crm_prd_info: DataFrame, loaded_at: _dt.datetime = LOADED_AT, keep: Sequence[str] = ()) -> DataFrame:
     """Every product version with its key split, line decoded, cost filled and end rebuilt.
 
     The sent end date is discarded: within one raw key (ignoring case and trailing
     spaces), ordered by start then id, a version ends the day before the next one
     starts and the last one stays open.  The window reads the raw key, before it is
-    split.
+    split.  Columns named in ``keep`` are passed on.
     """
     return crm_prd_info.select(
+        *keep,
         "prd_id",
         C.category_of_key("prd_key").alias("cat_id"),
         C.product_of_key("prd_key").alias("prd_key"),

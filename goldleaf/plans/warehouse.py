@@ -23,10 +23,11 @@ from goldleaf.plans import silver as S
 from goldleaf.plans import feeds as FJ
 from goldleaf.plans.gold import Dimension, customer_key_list, customers_integrated, fact_sales, keep_customer_keys
 from goldleaf.plans.star import Star
-from goldleaf.schemas import AS_OF, BRONZE_SCHEMAS, BRONZE_TABLES, LOADED_AT, MAX_REJECTS, SILVER_SOURCES
+from goldleaf.schemas import AS_OF, BRONZE_SCHEMAS, BRONZE_TABLES, GOLD_DESCRIPTIONS, LOADED_AT, MAX_REJECTS, SILVER_SOURCES
 from goldleaf.sources import feeds as FD
 from goldleaf.sources.store import TableStore
 
+CATALOG = "gold"
 AUDIT_TABLE = "load_audit"
 FILES_TABLE = "bronze_files"
 REJECTS_TABLE = "bronze_rejects"
@@ -137,6 +138,22 @@ def load_bronze(spark: SparkSession, feed_lines: DataFrame, store: TableStore, r
                                           "rows_loaded", "status")
 
 
+def bulk_load(spark: SparkSession, path: str, table: str, store: TableStore, run_id: str | None = None) -> DataFrame:
+    """Replace the bronze ``table`` by the rows of one CSV file, bound by position; returns the stored rows.
+
+    The first line is a header.  Rejected lines, however many, go to ``<table>_rejects`` with their number and reason, and both
+    tables are committed together.
+    """
+    lines = FD.bulk_lines(spark, path, table)
+    rows = FD.bind(lines.filter(F.col("fields").isNotNull() & F.col("reason").isNull()), table)
+    rejects = f"{table}_rejects"
+    store.commit_group(run_concurrently([
+        lambda: (table, *store.write_uncommitted(table, rows)),
+        lambda: (rejects, *store.write_uncommitted(rejects, FD.bulk_rejects(lines))),
+    ]), run_id or new_run_id())
+    return store.read(table)
+
+
 def run_concurrently(tasks, workers: int = 4) -> list:
     """Run independent table writes as concurrent Spark jobs; results in task order."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -172,6 +189,8 @@ def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], store: TableS
         audit.flush()
     if publish and all(store.exists(name) for name in SILVER_SOURCES):
         register_gold(spark, store, as_of, loaded_at)
+        if catalog_published(spark):
+            publish_catalog(spark, store, as_of, loaded_at)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -210,6 +229,44 @@ def publish_gold(spark: SparkSession, store: TableStore, as_of: _dt.date = AS_OF
     return spark.createDataFrame(rows, "view_name string, row_count bigint")
 
 
+def publish_catalog(spark: SparkSession, store: TableStore, as_of: _dt.date = AS_OF,
+                    loaded_at: _dt.datetime = LOADED_AT) -> DataFrame:
+    """Publish the star schema over the latest silver as described views in the database ``gold``; see :func:`describe_catalog`.
+
+    The views read a stored snapshot by its files, so any application that opens the same catalog can query them by name without
+    this library.  Every later silver load publishes again, and all three views then show the new snapshot.
+    """
+    star = stored_star(spark, store, as_of, loaded_at)
+    snapshot_gold(spark, star, store)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {CATALOG} COMMENT 'Sales by customer and product'")
+    for view, (about, columns) in GOLD_DESCRIPTIONS.items():
+        described = ", ".join(f"`{name}` COMMENT '{text}'" for name, text in columns.items())
+        path = store.current(f"gold_{view}")["path"]
+        spark.sql(f"CREATE OR REPLACE VIEW {CATALOG}.{view} ({described}) COMMENT '{about}' "
+                  f"AS SELECT {', '.join(f'`{name}`' for name in columns)} FROM parquet.`{path}`")
+    return describe_catalog(spark)
+
+
+def catalog_published(spark: SparkSession) -> bool:
+    return all(spark.catalog.tableExists(f"{CATALOG}.{view}") for view in GOLD_DESCRIPTIONS)
+
+
+def describe_catalog(spark: SparkSession) -> DataFrame:
+    """Every column of the published views as the catalog has it: position, type, description, rows, and rows that are not null."""
+    out = None
+    for view in GOLD_DESCRIPTIONS:
+        df = spark.table(f"{CATALOG}.{view}")
+        filled = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*(F.count(F.col(name)) for name in df.columns)).alias("filled"))
+        columns = F.array(*(F.struct(F.lit(f.name).alias("name"), F.lit(f.dataType.simpleString()).alias("type"),
+                                     F.lit(f.metadata.get("comment")).alias("about")) for f in df.schema.fields))
+        part = filled.select("row_count", "filled", F.posexplode(columns).alias("at", "c")).select(
+            F.lit(view).alias("view_name"), (F.col("at") + 1).alias("column_position"), F.col("c.name").alias("column_name"),
+            F.col("c.type").alias("data_type"), F.col("c.about").alias("description"), "row_count",
+            F.get("filled", F.col("at")).alias("filled_rows"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def load_audit(spark: SparkSession, feed_lines: DataFrame, bronze: dict[str, DataFrame], store: TableStore,
                run_id: str | None = None) -> DataFrame:
     """One bronze load over ``feed_lines`` and one silver load over ``bronze``; this run's audit rows."""

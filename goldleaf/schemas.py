@@ -96,7 +96,45 @@ SILVER_SOURCES: dict[str, str] = {
     "silver_categories": "erp_px_cat_g1v2",
 }
 
-GOLD_VIEWS = ("dim_customers", "dim_products", "fact_sales")
+# What the gold views and their columns hold, in column order; the catalog shows these texts.
+GOLD_DESCRIPTIONS: dict[str, tuple[str, dict[str, str]]] = {
+    "dim_customers": ("One row per customer", {
+        "customer_key": "Number of the customer in this warehouse; sales refer to it",
+        "customer_id": "Number of the customer in the CRM",
+        "customer_number": "Customer code that the CRM and the ERP share",
+        "first_name": "First name",
+        "last_name": "Last name",
+        "country": "Country of residence, from the ERP",
+        "marital_status": "Married, Single or n/a",
+        "gender": "Male, Female or n/a; the CRM counts before the ERP",
+        "birthdate": "Date of birth, from the ERP",
+        "create_date": "Day the customer was entered in the CRM",
+    }),
+    "dim_products": ("One row per product now on sale", {
+        "product_key": "Number of the product in this warehouse; sales refer to it",
+        "product_id": "Number of the product version in the CRM",
+        "product_number": "Product code",
+        "product_name": "Product name",
+        "category_id": "Code of the category and subcategory",
+        "category": "Category, from the ERP",
+        "subcategory": "Subcategory, from the ERP",
+        "maintenance": "Whether the product needs maintenance",
+        "cost": "Cost of one unit",
+        "product_line": "Product line",
+        "start_date": "First day of the current version",
+    }),
+    "fact_sales": ("One row per order line", {
+        "order_number": "Number of the order",
+        "product_key": "The product in dim_products; null if unknown",
+        "customer_key": "The customer in dim_customers; null if unknown",
+        "sales_date": "Day of the order",
+        "shipping_date": "Day the order was shipped",
+        "due_date": "Day the order was due",
+        "sales_amount": "Amount of the line",
+        "quantity": "Units sold",
+        "price": "Price of one unit",
+    }),
+}
 
 # Code mappings: trimmed, upper-cased code -> label.  Anything else becomes "n/a".
 MARITAL_STATUS = {"S": "Single", "M": "Married"}

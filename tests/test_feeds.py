@@ -9,8 +9,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from goldleaf.plans import feeds as FJ
+from goldleaf.plans import feeds as FJ, warehouse as W
 from goldleaf.sources import feeds as FD
+from goldleaf.sources.store import TableStore
 
 T0 = dt.datetime(2025, 1, 1, 5, 0, 0)
 
@@ -92,3 +93,28 @@ def test_late_lines(spark):
     assert (out["sales_details_a.csv"].late_lines, out["sales_details_a.csv"].max_lateness_days) == (0, None)
     assert (out["sales_details_b.csv"].lines, out["sales_details_b.csv"].late_lines,
             out["sales_details_b.csv"].max_lateness_days) == (3, 1, 29)
+
+
+def test_bulk_load_in_blocks_equals_one_block(spark, scratch):
+    # Made-up lines: every tenth is bad, some are empty, end in a carriage return or hold one.
+    lines = ["a,b,c,d,e,f,g,h,i"]
+    for n in range(4000):
+        lines.append({3: f"SO{n},x", 5: "", 7: f"SO{n},,{n},,,,,,\r", 8: f" S\rO ,é,1,{n},2,3,-4,5,0"}.get(n % 10, f"SO{n},P,{n},20240101,,,1,2,3"))
+    path = f"{scratch}/sales.csv"
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write("\n".join(lines) + "\n")
+    results = []
+    for size in ("1g", "3k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            store = TableStore(spark, f"{scratch}/{size}")
+            rows = W.bulk_load(spark, path, "crm_sales_details", store)
+            rejects = store.read("crm_sales_details_rejects")
+            results.append((sorted(map(str, rows.collect())), sorted(map(tuple, rejects.collect()))))
+            blocks = FD.bulk_lines(spark, path, "crm_sales_details").select("block").distinct().count()
+            assert (blocks > 20) == (size == "3k")
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert results[0] == results[1]
+    rows, rejects = results[0]
+    assert len(rows) == 3200 and rejects == [(n + 1, "field_count", line) for n, line in enumerate(lines) if n and n % 10 == 4]
