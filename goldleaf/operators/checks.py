@@ -101,30 +101,65 @@ def too_long_values(df: DataFrame, table: str, max_len: int) -> DataFrame:
                         F.length("value").cast("int").alias("value_length"))
 
 
+def missing_or_negative(col: str) -> Column:
+    return F.col(col).isNull() | (F.col(col) < 0)
+
+
 def check_non_negative(df: DataFrame, col: str) -> DataFrame:
     """Rows whose value is missing or negative; zero passes."""
-    return df.filter(F.col(col).isNull() | (F.col(col) < 0))
+    return df.filter(missing_or_negative(col))
 
 
-def check_date_order(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Rows where any ``earlier`` column is after its ``later`` column; equal dates and nulls pass."""
+def out_of_order(pairs: Sequence[tuple[str, str]]) -> Column:
+    """Whether any ``earlier`` column is after its ``later`` column; equal dates and nulls are not."""
     bad = F.lit(False)
     for earlier, later in pairs:
         bad = bad | F.coalesce(F.col(earlier) > F.col(later), F.lit(False))
-    return df.filter(bad)
+    return bad
+
+
+def check_date_order(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows where any ``earlier`` column is after its ``later`` column; equal dates and nulls pass."""
+    return df.filter(out_of_order(pairs))
+
+
+def out_of_range(col: str, lo, hi) -> Column:
+    return (F.col(col) < F.lit(lo)) | (F.col(col) > F.lit(hi))
 
 
 def check_date_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
     """Rows whose date lies before ``lo`` or after ``hi``; nulls pass."""
-    return df.filter((F.col(col) < F.lit(lo)) | (F.col(col) > F.lit(hi)))
+    return df.filter(out_of_range(col, lo, hi))
+
+
+def inconsistent_measures(amount: str, qty: str, price: str) -> Column:
+    """Whether an amount, quantity and price are missing, not positive, or don't agree."""
+    a, q, p = F.col(amount), F.col(qty), F.col(price)
+    return (a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0)
+            | (a.cast("long") != q.cast("long") * p.cast("long")))
 
 
 def check_measures(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
     """Distinct (amount, quantity, price) triples that are missing, not positive, or inconsistent."""
-    a, q, p = F.col(amount), F.col(qty), F.col(price)
-    bad = (a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0)
-           | (a.cast("long") != q.cast("long") * p.cast("long")))
-    return df.filter(bad).select(amount, qty, price).distinct()
+    return df.filter(inconsistent_measures(amount, qty, price)).select(amount, qty, price).distinct()
+
+
+def count_violations(df: DataFrame, rows: dict[str, Sequence[Column]], values: dict[str, Sequence[Column]] | None = None) -> DataFrame:
+    """Violations per check, for any number of checks in one pass over ``df``: ``check_name`` and ``violations``.
+
+    ``rows`` has conditions of which each counts whenever a row meets it.  ``values`` has columns of which each counts its
+    distinct values; null is none.  Rows are grouped by those values, so all that offend in nothing fall into one group.
+    """
+    values = values or {}
+    found = {f"value_{check}_{i}": column for check, columns in values.items() for i, column in enumerate(columns)}
+    counts = [F.coalesce(F.sum(sum(F.when(c, 1).otherwise(0) for c in conditions)), F.lit(0)).alias(check)
+              for check, conditions in rows.items()]
+    groups = df.groupBy(*(column.alias(name) for name, column in found.items())).agg(*counts, F.count(F.lit(1)).alias("_rows"))
+    totals = groups.agg(*(F.sum(check).alias(check) for check in rows), *(F.count_distinct(name).alias(name) for name in found))
+    sums = {check: F.col(check) for check in rows} | {
+        check: sum(F.col(f"value_{check}_{i}") for i in range(len(columns))) for check, columns in values.items()}
+    pairs = F.array(*(F.struct(F.lit(check).alias("check_name"), n.cast("long").alias("violations")) for check, n in sums.items()))
+    return totals.select(F.explode(pairs).alias("c")).select("c.*")
 
 
 def check_orphans(fact: DataFrame, keys: Sequence[str]) -> DataFrame:

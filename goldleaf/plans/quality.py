@@ -8,6 +8,7 @@ history.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 
 from goldleaf.functions import cleanse as C
 from goldleaf.operators import checks as K
-from goldleaf.plans.silver import product_end_dates
+from goldleaf.plans.silver import product_end_dates, silver_products, silver_sales
 from goldleaf.plans.star import Star
 from goldleaf.schemas import BRONZE_TABLES, COUNTRY_ALIASES, ERP_GENDER, MAX_TEXT_LEN
 from goldleaf.sources.store import TableStore
@@ -68,15 +69,15 @@ def check_product_date_order(star: Star) -> DataFrame:
     return K.check_date_order(p, [("prd_start_dt", "prd_end_dt")]).select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt")
 
 
-def int_date_is_bad(v: F.Column, lo: int = 19000101, hi: int = 20500101) -> F.Column:
-    """An integer date that is at most 0, not 8 characters, out of range or not a calendar date."""
-    return (v <= 0) | (F.length(v.cast("string")) != 8) | (v < lo) | (v > hi) | C.int_to_date(v).isNull()
+def int_date_is_bad(v: F.Column, date: F.Column | None = None, lo: int = 19000101, hi: int = 20500101) -> F.Column:
+    """An integer date out of range, so also one of at most 0 or not of 8 digits, or not a calendar ``date``."""
+    return v.isNotNull() & ((v < lo) | (v > hi) | (C.int_to_date(v) if date is None else date).isNull())
 
 
 def check_int_dates(star: Star) -> DataFrame:
     """Invalid integer dates of the raw sales feed per column and value (0 shown as null)."""
     s = star.bronze("crm_sales_details")
-    found = K.offending_values(s, INT_DATE_COLUMNS, lambda v: v.isNotNull() & int_date_is_bad(v), T.IntegerType())
+    found = K.offending_values(s, INT_DATE_COLUMNS, int_date_is_bad, T.IntegerType())
     return found.groupBy("column_name", F.nullif(F.col("value"), F.lit(0)).alias("bad_value")).agg(
         F.count(F.lit(1)).alias("occurrences"))
 
@@ -199,31 +200,62 @@ def conform_rejects(star: Star, max_len: int = MAX_TEXT_LEN) -> DataFrame:
     return out
 
 
-# Checks summarised by the quality report, with the layer each one inspects.
-REPORT_CHECKS = (
-    ("check_primary_key_customers", "bronze", check_primary_key_customers),
-    ("check_primary_key_products", "bronze", check_primary_key_products),
-    ("check_non_negative_cost", "bronze", check_non_negative_cost),
-    ("check_int_dates", "bronze", check_int_dates),
-    ("check_validity", "bronze", check_validity),
-    ("check_trimmed", "silver", check_trimmed),
-    ("check_sales_date_order", "silver", check_sales_date_order),
-    ("check_product_date_order", "silver", check_product_date_order),
-    ("check_measures", "silver", check_measures),
-    ("check_birthdates", "silver", check_birthdates),
-    ("check_unique_dims", "gold", check_unique_dims),
-    ("check_orphans", "gold", check_orphans),
-)
+#: Checks that the quality report counts, with the layer each one inspects.
+REPORT_LAYERS = {
+    "check_primary_key_customers": "bronze",
+    "check_primary_key_products": "bronze",
+    "check_non_negative_cost": "bronze",
+    "check_int_dates": "bronze",
+    "check_validity": "bronze",
+    "check_trimmed": "silver",
+    "check_sales_date_order": "silver",
+    "check_product_date_order": "silver",
+    "check_measures": "silver",
+    "check_birthdates": "silver",
+    "check_unique_dims": "gold",
+    "check_orphans": "gold",
+}
+
+
+def row_rule_violations(star: Star) -> DataFrame:
+    """Violations of all checks that judge single rows; each raw table is read once, and its silver form made on the way."""
+    def untrimmed(*columns: str) -> dict[str, list[F.Column]]:
+        return {"check_trimmed": [F.col(c) != F.trim(c) for c in columns]}
+
+    raw_dates = {f"raw_{c}": F.col(c) for c in INT_DATE_COLUMNS}
+    sales = silver_sales(star.bronze("crm_sales_details").withColumns(raw_dates), with_stamp=False, keep=list(raw_dates))
+    measures = ["sls_sales", "sls_quantity", "sls_price"]
+    products = star.bronze("crm_prd_info").withColumns({"raw_cost": F.col("prd_cost"), "raw_end": F.to_date("prd_end_dt")})
+    parts = [
+        K.count_violations(sales, {
+            "check_sales_date_order": [K.out_of_order([("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt")])],
+        }, {
+            "check_int_dates": [F.when(int_date_is_bad(F.col(raw), F.col(c)), F.struct(F.nullif(F.col(raw), F.lit(0))))
+                                for raw, c in zip(raw_dates, INT_DATE_COLUMNS)],
+            "check_measures": [F.when(K.inconsistent_measures(*measures), F.struct(*measures))],
+        }),
+        K.count_violations(silver_products(products, keep=["raw_cost", "raw_end"]), {
+            "check_non_negative_cost": [K.missing_or_negative("raw_cost")],
+            "check_validity": [~F.col("raw_end").eqNullSafe(F.col("prd_end_dt"))],
+            "check_product_date_order": [K.out_of_order([("prd_start_dt", "prd_end_dt")])],
+        } | untrimmed("prd_nm")),
+        K.count_violations(star.silver("silver_customers"), untrimmed("cst_firstname", "cst_lastname")),
+        K.count_violations(star.silver("silver_categories"), untrimmed("cat", "subcat", "maintenance")),
+        K.count_violations(star.silver("silver_demographics"), {
+            "check_birthdates": [K.out_of_range("bdate", _dt.date(1900, 1, 1), star.as_of)]}),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def quality_summary(star: Star) -> DataFrame:
-    """One row per check: name, layer, violation count and pass flag (lazy, one union)."""
-    out = None
-    for name, layer, check in REPORT_CHECKS:
-        part = check(star).agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(name).alias("check_name"), F.lit(layer).alias("layer"), "violations")
-        out = part if out is None else out.unionByName(part)
-    return out.withColumn("passed", F.col("violations") == 0)
+    """One row per check: name, layer, violation count and pass flag."""
+    found = row_rule_violations(star)
+    for check in (check_primary_key_customers, check_primary_key_products, check_unique_dims, check_orphans):
+        found = found.unionByName(check(star).agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(check.__name__).alias("check_name"), "violations"))
+    layer = F.create_map(*(F.lit(x) for pair in REPORT_LAYERS.items() for x in pair))
+    counts = found.groupBy("check_name").agg(F.sum("violations").alias("violations"))
+    return counts.select("check_name", layer[F.col("check_name")].alias("layer"), "violations", (F.col("violations") == 0).alias("passed"))
 
 
 def quality_report(star: Star, store: TableStore, run_id: str) -> DataFrame:

@@ -84,10 +84,10 @@ def silver_products(crm_prd_info: DataFrame, loaded_at: _dt.datetime = LOADED_AT
 
 
 def silver_sales(crm_sales_details: DataFrame, loaded_at: _dt.datetime = LOADED_AT,
-                 with_stamp: bool = True) -> DataFrame:
+                 with_stamp: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Order lines with real dates and repaired amounts and prices; no row is dropped.
 
-    Both repairs read the raw row, so they share one ``select``.
+    Both repairs read the raw row, so they share one ``select``.  Columns named in ``keep`` are passed on.
     """
     cols = [
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
@@ -101,7 +101,7 @@ def silver_sales(crm_sales_details: DataFrame, loaded_at: _dt.datetime = LOADED_
     passthrough = [c for c in crm_sales_details.columns if c in ("file_name", "line_no", "received_at")]
     if with_stamp:
         cols.append(_stamp(loaded_at))
-    return crm_sales_details.select(*passthrough, *cols)
+    return crm_sales_details.select(*passthrough, *keep, *cols)
 
 
 def silver_demographics(erp_cust_az12: DataFrame, as_of: _dt.date = AS_OF,

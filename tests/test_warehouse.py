@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from goldleaf.plans import warehouse as W
+from goldleaf.plans import quality as Q, warehouse as W
 from goldleaf.plans.star import Star
 from goldleaf.schemas import BRONZE_TABLES, SILVER_SOURCES
 from goldleaf.sources.store import TableStore
@@ -165,3 +165,11 @@ def test_header_only_file_and_stray_carriage_return(spark, scratch):
 def test_other_sessions_read_the_views(spark, data_root, scratch):
     W.load_silver(spark, _bronze(spark, f"{data_root}/sf0.001"), TableStore(spark, scratch))
     assert spark.newSession().table("global_temp.fact_sales").count() == spark.table("fact_sales").count()
+
+
+def test_report_reads_each_table_once_for_row_rules(spark, data_root):
+    star = Star(spark, f"{data_root}/odd")
+    plan = Q.row_rule_violations(star)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") + plan.count("Relation[") == 5
+    for name, layer in Q.REPORT_LAYERS.items():
+        assert callable(getattr(Q, name)), layer
