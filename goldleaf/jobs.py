@@ -418,7 +418,7 @@ def monthly_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the delivered customer files into a stored customer table; the final table."""
-    run = _stream_dir(spark, source_dir, "upsert_customers")
+    run = _stream_dir(spark, source_dir, "customer_buckets")
     stream = CustomerUpsertStream(spark, f"{run}/out")
     stream.run(feed_line_stream(spark, table_glob(source_dir, "feed_lines")), f"{run}/checkpoint")
     return stream.table()
