@@ -9,17 +9,17 @@ rank among the pieces of its length.
 from __future__ import annotations
 
 import os
-import re
-import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from goldleaf.llm.storage import written
+from goldleaf.llm.words import lower_case, slices, word_places
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -27,10 +27,12 @@ END_ID = 2
 COMBINATIONS = 20_000
 STEPS = 300
 
-_CACHED_WORDS = 400_000
-_WORD_END = re.compile(r"(?<=[^\W\d_])([.,;:!?]+)(?=\s|$)")
-#: White space to Python, but not to tokenizers: texts with these are encoded whole.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Words whose tokens a Python worker remembers: some 200 MB.
+_CACHED_WORDS = 1_000_000
+_SLICE_BYTES = 1 << 23
+_WORD_BYTES = np.array([b not in b" \t\n\x0b\x0c\r" for b in range(256)])
+_LETTERS = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_PUNCTUATION = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
 
 
 class _WordIds(dict):
@@ -39,6 +41,8 @@ class _WordIds(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self._tokenizer = tokenizer
+        upper, lower = (tokenizer.encode(letters, add_special_tokens=False).ids for letters in (ascii_uppercase, ascii_lowercase))
+        self.ignores_case = upper == lower
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _CACHED_WORDS:
@@ -58,35 +62,60 @@ def _word_ids(path: str) -> _WordIds:
     return _WordIds(tokenizer)
 
 
-def token_ids(text: str, path: str) -> bytes:
-    """A text's token ids, four bytes each, by a tokenizer whose tokens never span white space.
+def _words(offsets: np.ndarray, chars: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of a slice of texts, and where each text's words begin (one entry more than texts).
 
-    The text is cut at white space and also before the ASCII punctuation that ends a word, where such a tokenizer
-    always cuts; the parts are few enough to remember.
+    Texts are cut at white space and also before the ASCII punctuation that ends a word, where a tokenizer whose tokens
+    never span white space always cuts; so there are fewer different words.
     """
+    inside = _WORD_BYTES[chars]
+    starts, ends = word_places(offsets, inside)
+    other = np.flatnonzero(~_PUNCTUATION[chars])
+    last = other[np.maximum(np.searchsorted(other, ends) - 1, 0)] if len(other) else np.full(len(ends), -1)
+    cut = (last >= starts) & (last + 1 < ends)
+    cut[cut] = _LETTERS[chars[last[cut]]]
+    before = np.zeros(len(chars) + 1, np.int32)
+    np.cumsum(inside, out=before[1:])
+    places = np.sort(np.concatenate([before[starts], before[last[cut] + 1], before[-1:]]))
+    words = pa.StringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(chars[inside]))
+    return words, np.searchsorted(places, before[offsets])
+
+
+def token_ids(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
+    """The token ids of each text by a tokenizer whose tokens never span white space; each different word is encoded once."""
     known = _word_ids(path)
-    if not text.isascii() and not unicodedata.is_normalized("NFC", text):
-        text = unicodedata.normalize("NFC", text)
-    if _SEPARATORS.search(text):
-        return known[text]
-    return b"".join(map(known.__getitem__, _WORD_END.sub(r" \1", text).split()))
+    for _, offsets, chars in slices(texts, _SLICE_BYTES):
+        words, begins = _words(offsets, lower_case(chars) if known.ignores_case else chars)
+        words = words.dictionary_encode()
+        ids = [known[word] for word in words.dictionary.to_pylist()]
+        length = np.array([len(i) // 4 for i in ids], np.int64)
+        first, codes = np.cumsum(length) - length, words.indices.to_numpy()
+        ends = np.zeros(len(codes) + 1, np.int64)
+        np.cumsum(length[codes], out=ends[1:])
+        # A word's ids lie together among those of all different words: shift each place by where its word's ids begin.
+        shift = np.repeat(first[codes] - ends[:-1], length[codes])
+        tokens = np.frombuffer(b"".join(ids), "<u4")[shift + np.arange(ends[-1])]
+        begins = ends[begins]
+        for a, b in zip(begins[:-1].tolist(), begins[1:].tolist()):
+            yield tokens[a:b]
 
 
 def _cutter(path: str, length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, seen = TaskContext.get().partitionId(), np.zeros(length + 1, np.int64)
+        part, seen = TaskContext.get().partitionId(), [0] * (length + 1)
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = token_ids(text.as_py() or "", path) + end
-                total = len(ids) // 4
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), token_ids(batch.column("text"), path)):
+                total = len(ids) + 1
                 for start in range(0, total, length):
-                    piece = ids[4 * start:4 * (start + length)]
-                    n = len(piece) // 4
-                    rows.append((doc_id, start, n, zlib.crc32(piece), total, part, int(seen[n])))
+                    n = min(length, total - start)
+                    check = zlib.crc32(ids[start:start + n])
+                    if start + n == total:
+                        check = zlib.crc32(end, check)
+                    rows.append((doc_id, start, n, check, total, part, seen[n]))
                     seen[n] += 1
             columns = list(zip(*rows)) or [()] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=_PIECES)

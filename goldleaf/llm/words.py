@@ -40,6 +40,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def lower_case(chars: np.ndarray) -> np.ndarray:
+    """The bytes of UTF-8 texts with A-Z lower-cased."""
+    return _LOWER[chars]
+
+
 @lru_cache(maxsize=8)
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
@@ -94,7 +99,7 @@ def lowered_words(offsets: np.ndarray, chars: np.ndarray, letters: np.ndarray) -
     starts, ends = word_places(offsets, inside)
     places = np.zeros(len(starts) + 1, dtype=np.int32)
     np.cumsum(ends - starts, out=places[1:])
-    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(_LOWER[chars[inside]]))
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(lower_case(chars[inside])))
     return words, np.searchsorted(offsets, starts, side="right") - 1
 
 

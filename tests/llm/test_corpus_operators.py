@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,8 +174,9 @@ def test_packing_places_every_token_once(spark, docs, rows, empty):
     for _, one in pieces.sort_values("offset").groupby("sequence_id"):
         assert one.offset.tolist() == [0, *one.length.cumsum()[:-1]] and one.length.sum() <= 256
     assert packing.pack(empty, path).count() == 0
-    for odd in ("Σίσυφος ΟΔΟΣ. don't", "é. ½, a..b!?", "a\x1cb.\x1c c", "<|endoftext|>"):
-        assert packing.token_ids(odd, path) == np.array(tokenizer.encode(odd, add_special_tokens=False).ids, "<u4").tobytes()
+    odd = ["Σίσυφος ΟΔΟΣ. don't", "", "é. ½, a..b!?", "...", "a\x1cb.\x1c c", "<|endoftext|>", None, "e\u0301.\u00a0x!", "?", "x. y", " \n", "A_ b's' c#$."]
+    got = [ids.tolist() for ids in packing.token_ids(pa.array(odd), path)]
+    assert got == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in odd]
 
 
 def test_lattice_sums_all_segmentations(docs, rows, empty):
