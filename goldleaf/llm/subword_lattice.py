@@ -8,34 +8,41 @@ product of its words' and each distinct word is worked out once.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from goldleaf.llm import transducer
 from goldleaf.llm.storage import written
+from goldleaf.llm.words import lowered_words, slices
 
 #: Rounds of adjusting the weights to the corpus.
 ROUNDS = 1
 #: Texts whose words share one dictionary, in bytes; a task holds one such block at a time.
 BLOCK_BYTES = 32 << 20
 
+_WORD_BYTES = np.array([b not in b" \t\n\x0b\x0c\r" for b in range(256)])
+
 _START = "▁"
 _END = ""
-_NO_ENDING = 1.0  # no logarithm of a probability
 
 
 class Pieces:
-    """The natural logarithm of each piece's probability; the empty piece ends a text."""
+    """The natural logarithm of each piece's probability; the empty piece ends a text.
+
+    All words of a batch are worked out together: a transducer of the pieces finds the places where they fit, and every place in
+    a word then takes the probability of all ways that lead there.
+    """
 
     def __init__(self, weights: dict[str, float]):
         total = sum(weights.values())
         self.logs = {piece: math.log(w / total) for piece, w in weights.items()}
-        #: Every ending of a piece, so that a search for pieces can stop; null if it is no piece itself.
-        self.endings: dict[str, float | None] = {piece[i:]: None for piece in self.logs for i in range(len(piece))}
-        self.endings.update(self.logs)
+        self._names = sorted((piece for piece in self.logs if piece), key=str.encode)
+        self._weights = np.array([self.logs[piece] for piece in self._names] + [0.0])
+        self._machine = transducer.build([piece.encode() for piece in self._names])
+        self._bytes = np.array([self.logs[f"<{b}>"] for b in range(256)])
 
     @classmethod
     def from_vocabulary(cls, path: str) -> Pieces:
@@ -48,55 +55,94 @@ class Pieces:
         rare = min(weights.values())
         return cls(weights | {f"<{byte}>": rare / 100 for byte in range(256)} | {_END: rare * 100})
 
-    def forward(self, text: str, steps: list[tuple[list[int], list[float]]] | None = None) -> float:
-        """The probability of ``text`` over all its segmentations, by forward recursion in log space.
+    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
+        """The probability of each word over all its segmentations."""
+        return _Lattice(self, words).forward()
+
+    def expected(self, words: list[bytes], times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each piece, by number, and each byte is expected if ``words`` occur so many ``times``.
 
-        ``steps`` receives for every end of a piece where the pieces may begin and the probability of coming that way.
+        A character that is no piece is spelt in bytes.
         """
-        get = self.endings.get
-        ahead = [0.0]
-        for end in range(1, len(text) + 1):
-            w = get(text[end - 1])
-            if w is None:  # a character that is no piece is spelt in bytes
-                w = sum([self.logs[f"<{b}>"] for b in text[end - 1].encode("utf-8", "surrogatepass")])
-            starts, terms = [end - 1], [ahead[-1] + w]
-            for a in range(end - 2, -1, -1):
-                w = get(text[a:end], _NO_ENDING)
-                if w is None:
-                    continue
-                if w == _NO_ENDING:  # then no longer piece ends here either
-                    break
-                starts.append(a)
-                terms.append(ahead[a] + w)
-            if len(terms) == 1:
-                ahead.append(terms[0])
-            else:
-                top = max(terms)
-                ahead.append(top + math.log(sum([math.exp(t - top) for t in terms])))
-            if steps is not None:
-                steps.append((starts, terms))
-        return ahead[-1]
-
-    def log_probability(self, word: str) -> float:
-        """The probability of a word over all its segmentations."""
-        return self.forward(_START + word)
-
-    def add_expected(self, word: str, times: int, counts: dict[str, float]) -> None:
-        """Add how often each piece is expected in ``times`` occurrences of a word; characters spelt in bytes count too."""
-        text, steps = _START + word, []
-        self.forward(text, steps)
-        share = [0.0] * len(text) + [float(times)]
-        for end in range(len(text), 0, -1):
-            starts, terms = steps[end - 1]
-            parts = [1.0]
-            if len(terms) > 1:
-                top = max(terms)
-                parts = [math.exp(t - top) for t in terms]
-            unit = share[end] / sum(parts)
-            for a, part in zip(starts, parts):
-                part *= unit
-                share[a] += part
-                counts[text[a:end]] += part
+        return _Lattice(self, words).expected(times)
+
+    def named(self, counts: np.ndarray, spelt: np.ndarray) -> dict[str, float]:
+        """The pieces of :meth:`expected` that were found."""
+        found = {self._names[i]: float(counts[i]) for i in np.flatnonzero(counts)}
+        for b in np.flatnonzero(spelt):
+            found[f"<{b}>"] = found.get(f"<{b}>", 0.0) + float(spelt[b])
+        return found
+
+
+class _Lattice:
+    """The pieces that fit into each of some words: where they begin and end, their number (the last for spelt characters) and weight."""
+
+    def __init__(self, pieces: Pieces, words: list[bytes]):
+        self._pieces = pieces
+        # Every word is followed by one byte, so that a word's end is a place of its own.
+        texts = [_START.encode() + word + b"\n" for word in words]
+        self.data = np.frombuffer(b"".join(texts), np.uint8)
+        length = np.array([len(t) for t in texts], np.int64)
+        self.ends = np.cumsum(length) - 1
+        self.begins = self.ends + 1 - length
+        #: The place in its word of every byte.
+        self.depth = np.arange(len(self.data)) - np.repeat(self.begins, length)
+        machine = pieces._machine
+        characters = np.flatnonzero((self.data & 0xC0) != 0x80)
+        start = at = characters[self.data[characters] != 10]
+        following = np.append(characters, len(self.data))[1:][self.data[characters] != 10]
+        state, number = np.full(len(start), machine.start), np.zeros(len(start), np.int64)
+        single = np.zeros(len(self.data), bool)
+        next_character = np.zeros(len(self.data), np.int64)
+        next_character[start] = following
+        found = []
+        while len(at):
+            wanted = state * 256 + self.data[at]
+            edge = np.minimum(np.searchsorted(machine.edges, wanted), len(machine.edges) - 1)
+            known = machine.edges[edge] == wanted
+            start, at, edge = start[known], at[known] + 1, edge[known]
+            state, number = machine.targets[edge], number[known] + machine.outputs[edge]
+            final = machine.final[state]
+            found.append((start[final], at[final], number[final]))
+            single[start[final & (at == next_character[start])]] = True
+        spelt = np.flatnonzero((next_character > 0) & ~single)
+        found.append((spelt, next_character[spelt], np.full(len(spelt), len(pieces._names))))
+        self.start, self.end, self.number = (np.concatenate(part) for part in zip(*found))
+        self.weight = pieces._weights[self.number]
+        self.spelling = np.append(0.0, np.cumsum(pieces._bytes[self.data]))
+        own = self.number == len(pieces._names)
+        self.weight[own] = self.spelling[self.end[own]] - self.spelling[self.start[own]]
+
+    def _sums(self, at: np.ndarray, other: np.ndarray, order: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """For every place the logarithm of the sum over the pieces ``at`` it, taking ``other`` ends in the given order of depth."""
+        out = np.full(len(self.data), -np.inf)
+        out[first] = 0.0
+        at, other, weight, depth = at[order], other[order], self.weight[order], self.depth[at[order]]
+        levels = np.append(np.flatnonzero(np.append(True, depth[1:] != depth[:-1])), len(depth)) if len(depth) else [0]
+        for a, b in zip(levels[:-1], levels[1:]):
+            place = at[a:b]
+            new = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+            out[place[new]] = np.logaddexp.reduceat(weight[a:b] + out[other[a:b]], new)
+        return out
+
+    def _ahead(self) -> np.ndarray:
+        return self._sums(self.end, self.start, np.lexsort((self.end, self.depth[self.end])), self.begins)
+
+    def forward(self) -> np.ndarray:
+        """The probability of each word, from its beginning on."""
+        return self._ahead()[self.ends]
+
+    def expected(self, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ahead = self._ahead()
+        behind = self._sums(self.start, self.end, np.lexsort((self.start, -self.depth[self.start])), self.ends)
+        word = np.searchsorted(self.ends, self.start)
+        share = np.exp(ahead[self.start] + self.weight + behind[self.end] - ahead[self.ends[word]]) * times[word]
+        counts = np.bincount(self.number, share, len(self._pieces._names) + 1)
+        own = np.flatnonzero(self.number == len(self._pieces._names))
+        width = self.end[own] - self.start[own]
+        within = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
+        spelt = np.bincount(self.data[np.repeat(self.start[own], width) + within], np.repeat(share[own], width), 256)
+        return counts[:-1], spelt
 
 
 _BLOCKS = pa.schema([("block", pa.int64()), ("id", pa.int64()), ("held_out", pa.bool_()), ("data", pa.binary()),
@@ -114,42 +160,34 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-        ids, texts = batch.column("doc_id"), batch.column("text")
-        first = 0
-        while first < len(texts):
-            numbers: defaultdict[bytes, int] = defaultdict()
-            numbers.default_factory = numbers.__len__
-            coded, size, last = [], 0, first
-            while last < len(texts) and size < BLOCK_BYTES:
-                text = (texts[last].as_py() or "").encode()
-                coded.append(np.array(list(map(numbers.__getitem__, text.lower().split())), dtype=np.int32))
-                size, last = size + len(text) + 1, last + 1
-            learnt = [c for c, out in zip(coded, held[first:last]) if not out]
-            used = np.bincount(np.concatenate(learnt), minlength=len(numbers)) if learnt else np.zeros(len(numbers), int)
-            n = last - first
+        ids = batch.column("doc_id")
+        for first, offsets, chars in slices(batch.column("text"), BLOCK_BYTES):
+            words, text = lowered_words(offsets, chars, _WORD_BYTES)
+            words = words.dictionary_encode()
+            codes, n = words.indices.to_numpy(), len(offsets) - 1
+            out = held[first:first + n]
+            used = np.bincount(codes[~out[text]], minlength=len(words.dictionary))
+            ends = (4 * np.searchsorted(text, np.arange(n + 1))).astype(np.int32)
+            coded = pa.BinaryArray.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(codes.astype(np.int32))])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, block)), ids.slice(first, n), pa.array(held[first:last]),
-                 pa.array([c.tobytes() for c in coded], pa.binary()), pa.nulls(n, pa.int64())], schema=_BLOCKS)
-            n = len(numbers)
+                [pa.array(np.full(n, block)), ids.slice(first, n), pa.array(out), coded, pa.nulls(n, pa.int64())], schema=_BLOCKS)
+            n = len(words.dictionary)
             if n:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(n, block)), pa.array(np.arange(n)), pa.nulls(n, pa.bool_()),
-                     pa.array(list(numbers), pa.binary()), pa.array(used.astype(np.int64))], schema=_BLOCKS)
-            block, first = block + 1, last
+                     words.dictionary.cast(pa.binary()), pa.array(used.astype(np.int64))], schema=_BLOCKS)
+            block += 1
 
 
 def _adjusted(pieces: Pieces, words: DataFrame, n_texts: int) -> Pieces:
     """Weights by the expected counts over all training words; the old ones count as one text more."""
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: defaultdict[str, float] = defaultdict(float)
+        counts, spelt = 0.0, 0.0
         for batch in batches:
-            for word, times in zip(batch.column("word").to_pylist(), batch.column("c").to_pylist()):
-                pieces.add_expected(word.decode("utf-8", "replace"), times, counts)
-        known: defaultdict[str, float] = defaultdict(float)
-        for piece, n in counts.items():
-            spelt = [piece] if piece in pieces.logs else [f"<{b}>" for b in piece.encode("utf-8", "surrogatepass")]
-            for part in spelt:
-                known[part] += n
+            if batch.num_rows:
+                more = pieces.expected(batch.column("word").to_pylist(), batch.column("c").to_numpy())
+                counts, spelt = counts + more[0], spelt + more[1]
+        known = pieces.named(counts, spelt) if np.ndim(counts) else {}
         yield pa.RecordBatch.from_pydict({"piece": list(known), "n": list(known.values())},
                                          schema=pa.schema([("piece", pa.string()), ("n", pa.float64())]))
 
@@ -188,13 +226,9 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
         pieces = _adjusted(pieces, words, ends)
 
     def marginal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, log_p = None, 0.0
         for batch in batches:
-            logs = []
-            for word in batch.column("word").to_pylist():  # equal words stand together
-                if word != last:
-                    last, log_p = word, pieces.log_probability(word.decode("utf-8", "replace"))
-                logs.append(log_p)
+            words = batch.column("word").dictionary_encode()  # equal words stand together
+            logs = pieces.log_probabilities(words.dictionary.to_pylist())[words.indices.to_numpy()]
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("id"), batch.column("c"), pa.array(logs, pa.float64())],
                                              names=["block", "id", "c", "log_p"])
 

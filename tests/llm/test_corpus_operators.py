@@ -182,8 +182,17 @@ def test_packing_places_every_token_once(spark, docs, rows, empty):
 def test_lattice_sums_all_segmentations(docs, rows, empty):
     pieces = subword_lattice.Pieces({"▁": 1, "▁a": 2, "a": 3, "ab": 1, "b": 2, "": 1} | {f"<{b}>": 0.01 for b in range(256)})
     p = {k: np.exp(v) for k, v in pieces.logs.items()}
-    every = p["▁"] * p["a"] * p["b"] + p["▁a"] * p["b"] + p["▁"] * p["ab"]
-    assert pieces.log_probability("ab") == pytest.approx(np.log(every))
+
+    def every(word: str) -> float:
+        if not word:
+            return 1.0
+        whole = {word[:n]: p[word[:n]] for n in range(1, len(word) + 1) if word[:n] in p}
+        whole.setdefault(word[0], np.prod([p[f"<{b}>"] for b in word[0].encode()]))
+        return sum(chance * every(word[len(piece):]) for piece, chance in whole.items())
+
+    words = ["".join(word) for n in range(5) for word in itertools.product("abé", repeat=n)]
+    got = pieces.log_probabilities([word.encode() for word in words])
+    assert got == pytest.approx([np.log(every("▁" + word)) for word in words])
     got = {r.doc_id: r for r in subword_lattice.score_texts(docs, _tokenizer("piece_bpe_32k.model")).collect()}
     learnt = Counter()
     for i, text in [*rows, rows[6]]:
