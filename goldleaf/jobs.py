@@ -20,6 +20,7 @@ from goldleaf.plans import purchases as P
 from goldleaf.plans import quality as Q
 from goldleaf.plans import warehouse as W
 from goldleaf.plans.active_customers import active_customers as customers_by_period
+from goldleaf.plans.growing_star import incremental_warehouse as update_warehouse
 from goldleaf.schemas import BRONZE_TABLES
 from goldleaf.sources import feeds as FD
 from goldleaf.sources.tables import read_table, table_glob
@@ -372,6 +373,14 @@ def incremental_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame
     return W.incremental_dim_customers(spark, read_table(spark, source_dir, "later_feed_lines"), star, store)
 
 
+def incremental_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a gold snapshot and bring it up to date from the customer and sales files delivered later; its months."""
+    store = _store(spark)
+    star = Star(spark, source_dir)
+    W.snapshot_gold(spark, star, store)
+    return update_warehouse(spark, read_table(spark, source_dir, "later_feed_lines"), star, store)
+
+
 def gold_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store silver and publish the star schema over it under lasting names; what the catalog says of every column."""
     store = _store(spark)

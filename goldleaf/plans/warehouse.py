@@ -401,10 +401,7 @@ def incremental_fact_sales(spark: SparkSession, feed_lines: DataFrame, store: Ta
     """
     star = snapshot_star(spark, store)
     snapshot = store.current("gold_fact_sales")["version"]
-    new = feed_lines.filter(FD.feed_of(F.col("file_name")) == FJ.SALES_TABLE)
-    seen = store.parts("gold_fact_files", snapshot)
-    if seen:
-        new = new.join(spark.read.parquet(*seen), "file_name", "left_anti")
+    new = unseen_files(feed_lines, FJ.SALES_TABLE, store, "gold_fact_files")
     rejects = FD.rejected_lines(FD.parse_lines(FD.select_deliveries(new, "first")))
     added = fact_sales(FJ.sales_stream_rows(new, max_rejects), star.dim_products, star.dim_customers)
     if not new.isEmpty():
@@ -425,13 +422,26 @@ def incremental_dim_customers(spark: SparkSession, feed_lines: DataFrame, star:
     use (see :func:`goldleaf.plans.gold.keep_customer_keys`).  The new dimension replaces the earlier one together with the
     accepted records, the rejected lines and the names of the files seen, so a failure changes nothing and a file counts once.
     """
+    written = write_customer_update(spark, feed_lines, star, store, max_rejects)
+    if written:
+        store.commit_group(written, store.current("gold_fact_sales")["version"])
+    return store.read("gold_dim_customers")
+
+
+def unseen_files(feed_lines: DataFrame, table: str, store: TableStore, seen_table: str) -> DataFrame:
+    """The lines of ``table``'s files that ``seen_table`` doesn't name since the last gold snapshot."""
+    new = feed_lines.filter(FD.feed_of(F.col("file_name")) == table)
+    seen = store.parts(seen_table, store.current("gold_fact_sales")["version"])
+    return new.join(store.spark.read.parquet(*seen), "file_name", "left_anti") if seen else new
+
+
+def write_customer_update(spark: SparkSession, feed_lines: DataFrame, star: Star, store: TableStore,
+                          max_rejects: int = MAX_REJECTS) -> list[tuple[str, str, str, int]]:
+    """Write what :func:`incremental_dim_customers` stores, for the caller to commit; nothing if no file is new."""
     snapshot = store.current("gold_fact_sales")["version"]
-    new = feed_lines.filter(FD.feed_of(F.col("file_name")) == FJ.CUSTOMER_TABLE)
-    seen = store.parts("gold_customer_files", snapshot)
-    if seen:
-        new = new.join(spark.read.parquet(*seen), "file_name", "left_anti")
+    new = unseen_files(feed_lines, FJ.CUSTOMER_TABLE, store, "gold_customer_files")
     if new.isEmpty():
-        return store.read("gold_dim_customers")
+        return []
     parsed = FJ.parsed_customer_lines(new)
     accepted = FD.bind(FD.accepted_lines(parsed, max_rejects), FJ.CUSTOMER_TABLE)
     records = store.write_uncommitted("gold_customer_records", accepted)
@@ -449,5 +459,4 @@ def incremental_dim_customers(spark: SparkSession, feed_lines: DataFrame, star:
         lambda: ("gold_customer_rejects", *store.write_uncommitted("gold_customer_rejects", FD.rejected_lines(parsed))),
         lambda: ("gold_customer_files", *store.write_uncommitted("gold_customer_files", new.select("file_name").distinct())),
     ])
-    store.commit_group([("gold_customer_records", *records), *written], snapshot)
-    return store.read("gold_dim_customers")
+    return [("gold_customer_records", *records), *written]
