@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from goldleaf.llm import (decontamination, license_scan, main_text, near_duplicates, packing, personal_data, quality_rules,
                           source_divergence, source_mix, subword_lattice, token_counts, url_filter)
 from goldleaf.llm.license_templates import TEMPLATES
-from goldleaf.sources.tables import read_table
+from goldleaf.plans.warehouse import input_fingerprint
+from goldleaf.sources.store import TableStore
+from goldleaf.sources.tables import read_table, warehouse_root
 
 #: Which pages the corpus takes: verdict, host with its subdomains, and beginning of the path.
 URL_RULES = (
@@ -74,7 +76,20 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_rule_ablation(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many documents each rule of the current policy rejects, and how many only it rejects."""
-    return quality_rules.ablation(quality_rules.ledger(read_table(spark, source_dir, "documents")), quality_rules.CURRENT)
+    return quality_rules.ablation(stored_ledger(spark, source_dir), quality_rules.CURRENT)
+
+
+def stored_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality ledger of the documents, kept in the warehouse: they are measured once for any number of policies.
+
+    It is made anew when the files of the documents have changed, by their names, sizes and times.
+    """
+    docs, store = read_table(spark, source_dir, "documents"), TableStore(spark, warehouse_root(spark))
+    files = docs.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    version = input_fingerprint(files)
+    kept = store.parts("quality_ledger", version)
+    path = kept[-1] if kept else store.write("quality_ledger", quality_rules.ledger(docs), run_id=version)["path"]
+    return spark.read.parquet(path)
 
 
 def leaked_benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:

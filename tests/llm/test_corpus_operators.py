@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from goldleaf.llm import (components, decontamination, license_scan, main_text, near_duplicates, packing, personal_data,
+from goldleaf.llm import (components, decontamination, jobs, license_scan, main_text, near_duplicates, packing, personal_data,
                           quality_rules, stages, subword_lattice, token_counts, url_filter)
 from goldleaf.llm.license_templates import TEMPLATES
 
@@ -305,3 +305,13 @@ def test_pipeline_steps_keep_the_columns(spark, docs, empty):
     assert kept.columns == docs.columns and kept.where("doc_id = 94").count() == 2
     assert stages.keep_one_of_each_group(spark, empty, "").columns == docs.columns
     assert stages.mask_documents(spark, kept, "").columns == docs.columns
+
+
+def test_ablation_reads_the_stored_ledger(spark, docs, tmp_path, monkeypatch):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(jobs, "warehouse_root", lambda _: f"{tmp_path}/warehouse")
+    want = quality_rules.ablation(quality_rules.ledger(docs), quality_rules.CURRENT).collect()
+    assert jobs.quality_rule_ablation(spark, str(tmp_path)).collect() == want
+    monkeypatch.setattr(quality_rules, "ledger", None)  # a second measurement would fail
+    assert jobs.quality_rule_ablation(spark, str(tmp_path)).collect() == want
+    assert "documents" not in "".join(jobs.stored_ledger(spark, str(tmp_path)).inputFiles())
