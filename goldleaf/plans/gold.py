@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldleaf.functions.cleanse import norm_key, prefer_source
-from goldleaf.operators.joins import left_join_normalized, maybe_broadcast
+from goldleaf.operators.joins import left_join_dimension, left_join_normalized
 from goldleaf.operators.surrogate import dense_keys_with_count, dense_keys_with_size
 
 DIM_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_number", "first_name", "last_name",
@@ -120,8 +120,8 @@ def fact_sales(sales: DataFrame, products: Dimension, customers: Dimension) -> D
     """
     prod = products.df.select("product_key", norm_key("product_number").alias("_pn"))
     cust = customers.df.select("customer_key", F.col("customer_id").alias("_cid"))
-    joined = sales.join(maybe_broadcast(prod, products.size), norm_key("sls_prd_key") == F.col("_pn"), "left")
-    joined = joined.join(maybe_broadcast(cust, customers.size), F.col("sls_cust_id") == F.col("_cid"), "left")
+    joined = left_join_dimension(sales, prod, norm_key("sls_prd_key"), "_pn", products.size)
+    joined = left_join_dimension(joined, cust, F.col("sls_cust_id"), "_cid", customers.size)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
@@ -185,8 +185,8 @@ def flat_sales(sales: DataFrame, customers: Dimension, products: Dimension) -> D
                                "marital_status", "gender", "birthdate")
     prod = products.df.select(norm_key("product_number").alias("_pn"), "product_number", "product_name", "category",
                               "subcategory", "product_line", "cost")
-    joined = sales.join(maybe_broadcast(prod, products.size), norm_key("sls_prd_key") == F.col("_pn"), "left")
-    joined = joined.join(maybe_broadcast(cust, customers.size), F.col("sls_cust_id") == F.col("customer_id"), "left")
+    joined = left_join_dimension(sales, prod, norm_key("sls_prd_key"), "_pn", products.size)
+    joined = left_join_dimension(joined, cust, F.col("sls_cust_id"), "customer_id", customers.size)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"), F.col("sls_order_dt").alias("sales_date"),
         F.col("sls_ship_dt").alias("shipping_date"), F.col("sls_due_dt").alias("due_date"),

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from goldleaf.operators import cleanse as O
 from goldleaf.operators.conform import conform
 from goldleaf.operators.joins import enrich_lookup, integrate_sources, resolve_keys
+from goldleaf.operators import joins
 from goldleaf.schemas import COUNTRY_ALIASES, MARITAL_STATUS
 from goldleaf.sources import feeds as FD
 
@@ -76,3 +77,14 @@ def test_read_delivered_files(spark, scratch):
     rows, rejects = FD.read_feed(spark, folder, "erp_loc_a101")
     assert [tuple(r) for r in rows.collect()] == [("CM-1", "DE")]
     assert [(r.line_no, r.reason) for r in rejects.collect()] == [(3, "field_count")]
+
+
+def test_hot_keys_of_a_large_dimension_are_not_exchanged(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 50)
+    fact = spark.range(400).select("id", F.when(F.col("id") % 4 == 0, F.lit(7)).when(F.col("id") % 4 == 1, None).otherwise(F.col("id")).alias("k"))
+    dim = spark.createDataFrame([*((i, f"n{i}") for i in range(300)), (7, "again")], "key long, name string")
+    want = fact.join(dim, F.col("k") == F.col("key"), "left")
+    got = joins.left_join_dimension(fact, dim, F.col("k"), "key", size=1 << 40)
+    assert got.columns == want.columns and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan and "IN (7)" in plan.replace("= 7", "IN (7)")
