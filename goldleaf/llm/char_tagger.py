@@ -72,6 +72,10 @@ def _lstm_gradient(w: dict, side: str, chars: np.ndarray, steps: list, d_out: np
         dh, dc = dz @ w[f"own_{side}"].T, dc * f
 
 
+#: Characters, padding included, of texts that are decoded together.
+TOGETHER = 1 << 18
+
+
 @dataclass
 class CharTagger:
     """The weights of a trained tagger."""
@@ -112,8 +116,12 @@ class CharTagger:
         blended = [s[:len(t)] / n[:len(t)] for s, n, t in zip(sums, total, texts)]
         out: list[np.ndarray] = [np.zeros(0, int)] * len(texts)
         by_length = sorted((k for k in range(len(texts)) if len(texts[k])), key=lambda k: len(texts[k]))
-        for first in range(0, len(by_length), 256):
-            group = by_length[first:first + 256]
+        while by_length:
+            # Texts decoded together are padded to the longest: a very long one takes up no more room than it needs itself.
+            n = 1
+            while n < len(by_length) and (n + 1) * len(texts[by_length[n]]) <= TOGETHER:
+                n += 1
+            group, by_length = by_length[:n], by_length[n:]
             for k, path in zip(group, self._best_paths([blended[k] for k in group])):
                 out[k] = path
         return out

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from goldleaf.llm import (components, decontamination, jobs, license_scan, main_text, near_duplicates, packing, personal_data,
+from goldleaf.llm import (char_tagger, components, decontamination, jobs, license_scan, main_text, near_duplicates, packing, personal_data,
                           quality_rules, stages, subword_lattice, token_counts, url_filter)
 from goldleaf.llm.license_templates import TEMPLATES
 
@@ -315,3 +315,21 @@ def test_ablation_reads_the_stored_ledger(spark, docs, tmp_path, monkeypatch):
     monkeypatch.setattr(quality_rules, "ledger", None)  # a second measurement would fail
     assert jobs.quality_rule_ablation(spark, str(tmp_path)).collect() == want
     assert "documents" not in "".join(jobs.stored_ledger(spark, str(tmp_path)).inputFiles())
+
+
+def test_a_very_long_text_is_decoded_by_itself(monkeypatch):
+    pick = np.random.default_rng(1)
+    sizes = [3, 90, 5, 0, 4000, 7, 88]
+    texts = [pick.integers(0, char_tagger.N_CHARS, n).astype(np.int16) for n in sizes]
+    tagger = char_tagger.train(pick.integers(0, char_tagger.N_CHARS, (20, 8)), pick.integers(0, 3, (20, 8)), 3, steps=2)
+    want = tagger.tags(texts, 8)
+    groups, decode = [], char_tagger.CharTagger._best_paths
+
+    def decoded(self, scores):
+        groups.append([len(s) for s in scores])
+        return decode(self, scores)
+
+    monkeypatch.setattr(char_tagger, "TOGETHER", 200)
+    monkeypatch.setattr(char_tagger.CharTagger, "_best_paths", decoded)
+    got = tagger.tags(texts, 8)
+    assert groups == [[3, 5, 7], [88, 90], [4000]] and all((a == b).all() for a, b in zip(got, want))
