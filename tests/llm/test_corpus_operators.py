@@ -75,6 +75,7 @@ def test_components_match_a_search(spark):
 
 def test_near_duplicates_match_all_pairs(docs, rows, empty, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 4)  # so that groups are cut into blocks
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", 3)
     sets = {}
     for i, text in rows:
         w = _lower_words(text)
@@ -96,6 +97,31 @@ def test_bands_miss_few_pairs_at_any_threshold():
         assert (1 - (percent / 100) ** near_duplicates.ENTRIES) ** near_duplicates.bands_for(percent) <= 1e-4
 
 
+def test_common_passages_chain_no_candidates(spark, monkeypatch):
+    """Half of every text is the same passage; only the two near copies are compared word by word."""
+    passage = _text(90, 150)
+    texts = [f"{passage} {' '.join(f'own{i}x{k}' for k in range(150))}" for i in range(150)]
+    docs = spark.createDataFrame([*enumerate(texts), (500, texts[7] + " more")], "doc_id long, text string")
+    compared = []
+    confirmed = near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda d, c, candidates, p: compared.extend(
+        r.node for r in candidates.collect()) or confirmed(d, c, candidates, p))
+    got = near_duplicates.near_duplicates(docs, 80)
+    assert [(r.doc_id, r.component_id) for r in got.where("not kept").collect()] == [(500, 7)]
+    assert sorted(compared) == [7, 500]
+
+
+def test_pairs_just_similar_enough_agree_in_enough_entries():
+    bands = near_duplicates.bands_for(85)
+    random_sets = np.random.Generator(np.random.PCG64(3)).integers(0, 2**64, (300, 200), dtype=np.uint64)
+    agree = []
+    for s in random_sets:
+        ours, theirs = (near_duplicates.signature(part, bands)[1] for part in (s[:185], s[15:]))  # 170 of 200 shared
+        agree.append(np.count_nonzero(ours == theirs))
+    assert min(agree) >= near_duplicates.least_agreement(85)
+    assert abs(np.mean(agree) / len(ours) - 0.85) < 0.01
+
+
 def test_one_document_of_each_group_goes_on(spark):
     words = [f"w{i}" for i in range(104)]  # 100 shingles
     near = [*words[:95], *(f"x{i}" for i in range(9))]  # 91 of them and 9 others: a similarity of 0.83
