@@ -20,7 +20,10 @@ from goldleaf.plans import purchases as P
 from goldleaf.plans import quality as Q
 from goldleaf.plans import warehouse as W
 from goldleaf.plans.active_customers import active_customers as customers_by_period
+from goldleaf.plans.customer_groups import customer_groups as groups_of_customers
+from goldleaf.plans.demand import demand_forecast as forecast_demand
 from goldleaf.plans.growing_star import incremental_warehouse as update_warehouse
+from goldleaf.plans.recommendations import recommend_products as best_products
 from goldleaf.schemas import BRONZE_TABLES
 from goldleaf.sources import feeds as FD
 from goldleaf.sources.tables import read_table, table_glob
@@ -181,6 +184,23 @@ def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.product_affinity(s.silver("silver_sales"), s.silver("silver_products"))
 
 
+def customer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers in four groups by how recently, how often and for how much they buy."""
+    star = Star(spark, source_dir)
+    return groups_of_customers(star.silver("silver_sales"), star.silver("silver_customers"))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units of each product expected in the next six months, to plan stock."""
+    return forecast_demand(Star(spark, source_dir).silver("silver_sales"))
+
+
+def recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for each customer that it hasn't bought yet, for personal offers."""
+    star = Star(spark, source_dir)
+    return best_products(*(star.silver(f"silver_{name}") for name in ("sales", "customers", "products")))
+
+
 def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's chance of buying again within half a year."""
     s = Star(spark, source_dir)
