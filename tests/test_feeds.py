@@ -118,3 +118,15 @@ def test_bulk_load_in_blocks_equals_one_block(spark, scratch):
     assert results[0] == results[1]
     rows, rejects = results[0]
     assert len(rows) == 3200 and rejects == [(n + 1, "field_count", line) for n, line in enumerate(lines) if n and n % 10 == 4]
+
+
+def test_each_line_is_split_once(spark, scratch):
+    # The lines are made up for the test.
+    with open(f"{scratch}/sales_details.csv", "w") as f:
+        f.write("header\nSO1,P1,1,20240101,20240102,20240103,5,1,5\n")
+    lines = FD.parse_lines(FD.read_delivered_files(spark, scratch))
+    bulk = FD.bulk_lines(spark, scratch, "crm_sales_details")
+    for parsed in (lines, bulk):
+        rows = FD.bind(parsed.where("fields is not null and reason is null"), "crm_sales_details")
+        assert rows.count() == 1
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
