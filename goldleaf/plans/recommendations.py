@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldleaf.functions.cleanse import norm_key
+from goldleaf.operators.joins import maybe_broadcast
 
 #: How many purchases of all customers weigh as much as a customer's own choice of categories.
 PRIOR = 100
+#: About how much memory a ranked product takes.
+PRODUCT_BYTES = 100
+#: About how many candidates and purchases one task ranks at most.
+TASK_ROWS = 1_000_000
 
 
 def recommend_products(sales: DataFrame, customers: DataFrame, products: DataFrame, cutoff: _dt.date = _dt.date(2024, 7, 1),
@@ -39,23 +44,32 @@ def recommend_products(sales: DataFrame, customers: DataFrame, products: DataFra
         "category_buyers": F.sum("buyers").over(Window.partitionBy("category"))}).checkpoint()
     total = ranked.agg(F.sum("buyers")).first()[0] or 1
 
-    own = bought.filter("before").join(known, "customer_id", "left_semi")
-    chosen = own.join(ranked.select("product_number", "category"), "product_number").groupBy("customer_id", "category").agg(
-        F.count("*").alias("chosen"))
-    everyone = own.select("customer_id").distinct().join(
-        chosen.groupBy("customer_id").agg(F.sum("chosen").alias("chosen")), "customer_id", "left")
+    own = bought.join(known, "customer_id", "left_semi")
+    most, purchases, buying = (n or 0 for n in own.filter("before").groupBy("customer_id").agg(F.count("*").alias("n")).agg(
+        F.max("n"), F.sum("n"), F.count("n")).first())
+    # No candidate is beyond this place.  All customers share the first places, so the few products there are sent to them.
+    top = ranked.filter(F.col("place_in_category") <= most + count)
+    top = maybe_broadcast(top, top.count() * PRODUCT_BYTES)
 
-    def places(least: str):
-        return F.explode(F.sequence(F.lit(1), (F.coalesce(least, F.lit(0)) + count).cast("int")))
+    placed = own.join(ranked.select("product_number", "category", "place"), "product_number", "left")
+    chosen = placed.filter("before and place is not null").groupBy("customer_id", "category").agg(F.count("*").alias("chosen"))
+    everyone = placed.filter("before").groupBy("customer_id").agg(F.count("place").alias("chosen"))
 
-    overall = everyone.select("customer_id", places("chosen").alias("place")).join(ranked, "place")
-    in_category = chosen.select("customer_id", "category", places("chosen").alias("place_in_category")).join(
-        ranked, ["category", "place_in_category"])
-    columns = ["customer_id", "product_number", "category", "buyers", "category_buyers"]
-    candidates = overall.select(*columns).union(in_category.select(*columns)).distinct()
+    def places():
+        return F.explode(F.sequence(F.lit(1), (F.col("chosen") + count).cast("int")))
+
+    in_category = chosen.withColumn("place_in_category", places()).join(
+        top.select("category", "place_in_category", "place"), ["category", "place_in_category"])
+    no, unknown = F.lit(False), F.lit(None).cast("long")
+    rows = (everyone.select("customer_id", places().alias("place"), unknown.alias("chosen"), (~no).alias("candidate"), no.alias("before"), no.alias("later"))
+            .union(in_category.select("customer_id", "place", "chosen", ~no, no, no))
+            .union(placed.filter("place is not null").select("customer_id", "place", unknown, no, "before", "later")))
+    # Dealt out once by customer, candidates meet the customer's purchases and are ranked in the same task.
+    tasks = 1 + (buying * count + purchases * (count + 3)) // TASK_ROWS
+    candidates = rows.repartition(tasks, "customer_id").groupBy("customer_id", "place").agg(
+        F.max("chosen").alias("chosen"), *(F.bool_or(c).alias(c) for c in ("candidate", "before", "later")))
     taste = F.coalesce(F.col("chosen") / F.col("category_buyers"), F.lit(0.0)) + PRIOR / total
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_number")
-    return (candidates.join(bought, ["customer_id", "product_number"], "left").filter(~F.coalesce("before", F.lit(False)))
-            .join(chosen, ["customer_id", "category"], "left").withColumn("score", F.col("buyers") * taste)
+    return (candidates.filter("candidate and not before").join(top, "place").withColumn("score", F.col("buyers") * taste)
             .withColumn("recommendation_rank", F.row_number().over(best)).filter(F.col("recommendation_rank") <= count)
-            .select("customer_id", "recommendation_rank", "product_number", F.coalesce("later", F.lit(False)).alias("bought_later")))
+            .select("customer_id", "recommendation_rank", "product_number", F.col("later").alias("bought_later")))

@@ -100,3 +100,10 @@ def test_odd_rows_and_empty_tables(spark, data_root, job):
             "demand_forecast": lambda: demand_forecast(empty["sales"]),
             "recommend_products": lambda: recommend_products(empty["sales"], empty["customers"], empty["products"])}[job]
     assert call().count() == 0
+
+
+def test_candidates_are_not_dealt_out_by_place(star):
+    """All customers share the first places, so a few tasks would get all candidates."""
+    got = recommend_products(star.silver("silver_sales"), star.silver("silver_customers"), star.silver("silver_products"))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(place" not in plan and "hashpartitioning(category" not in plan
