@@ -63,35 +63,42 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _passages(docs: DataFrame, items: DataFrame) -> DataFrame:
-    seeds = _windows(items, "item_words", "item_at").select("seed", "mask", "item_id", "item_at")
+    seeds = _windows(items, "item_words", "item_at").select("seed", "mask", "item_id", "item_at", F.size("item_words").alias("n"))
+    # Spark holds all hits of a document at once, so each goes on with the words that the item covers, not with the whole text.
+    shift = F.col("at") - F.col("item_at")
+    first = F.greatest(shift, F.lit(0))
     hits = (_windows(docs, "words", "at").join(F.broadcast(seeds), ["seed", "mask"])
+            .select("doc_id", "item_id", "mask", "item_at", "n", (shift - first).alias("shift"), first.alias("first"),
+                    F.slice("words", first + 1, F.col("n")).alias("covered"))
             .join(F.broadcast(items), "item_id"))
     # Of a chain of hits, each one word after the last, only the first is aligned.
     follows = F.lit(False)
     for n, kept in enumerate(MASKS):
         same = F.col("mask") == n
         for k in kept:
-            same = same & (F.get("words", F.col("at") + (k - 1)) == F.get("item_words", F.col("item_at") + (k - 1)))
+            at = F.col("item_at") + (k - 1)
+            same = same & (F.get("covered", F.col("shift") + at) == F.get("item_words", at))
         follows = follows | F.coalesce(same, F.lit(False))
-    aligned = hits.where(~follows).select(
-        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "words", "item_words")
-    scored = aligned.select("doc_id", "item_id", _best_passage().alias("passage"), F.size("item_words").alias("n"))
+    scored = hits.where(~follows).select("doc_id", "item_id", _best_passage().alias("passage"), "n")
     return scored.where(F.col("passage.score") >= F.least(F.lit(LEAST_SCORE), F.ceil(F.col("n") * 0.8))).drop("n")
 
 
 def _best_passage() -> Column:
-    """The stretch with the best score when ``item_words`` are laid on ``words`` from place ``shift`` on."""
+    """The stretch with the best score when ``item_words`` are laid on ``covered`` from place ``shift`` on.
+
+    ``covered`` begins at the text's word ``first``; ``shift`` is below 0 if the item begins before the text does.
+    """
     def state(score, first, best, best_first, best_last):
         return F.struct(score.alias("score"), first.alias("first"), best.alias("best"),
                         best_first.alias("best_first"), best_last.alias("best_last"))
 
     def step(s: Column, k: Column) -> Column:
-        equal = F.coalesce(F.get("words", F.col("shift") + k) == F.get("item_words", k), F.lit(False))
+        equal = F.coalesce(F.get("covered", F.col("shift") + k) == F.get("item_words", k), F.lit(False))
         score = F.when(equal, s["score"] + 1).otherwise(F.greatest(s["score"] - PENALTY, F.lit(0)))
-        first = F.when(s["score"] == 0, F.col("shift") + k).otherwise(s["first"])
+        first = F.when(s["score"] == 0, F.col("first") + F.col("shift") + k).otherwise(s["first"])
         better = score > s["best"]
         return state(score, first, F.greatest(score, s["best"]), F.when(better, first).otherwise(s["best_first"]),
-                     F.when(better, F.col("shift") + k).otherwise(s["best_last"]))
+                     F.when(better, F.col("first") + F.col("shift") + k).otherwise(s["best_last"]))
 
     zero = F.lit(0)
     return F.aggregate(

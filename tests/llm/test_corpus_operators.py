@@ -170,6 +170,14 @@ def test_leaked_passages_with_substitutions(spark, docs, empty):
     assert decontamination.benchmark_passages(docs, benchmark.where("false")).count() == 0
 
 
+def test_a_long_text_may_repeat_a_passage_many_times(spark):
+    item = " ".join(f"word{i}" for i in range(12))
+    text = " ".join(f"{item} other{i} text{i}" for i in range(5000))
+    found = decontamination.benchmark_passages(spark.createDataFrame([(1, text)], "doc_id long, text string"),
+                                               spark.createDataFrame([(7, item)], "item_id long, text string")).first()
+    assert (found.score, found.last_word - found.first_word) == (12, 11)
+
+
 def test_personal_data(spark, empty):
     # All addresses and numbers are made up.
     good, _ = personal_data.pattern_spans("a@b@c.de, 1.2.3.4.5.6.7.8 9.9.9.999, 4111 1111 1111 1111, +1 (555) 010-9999.")
