@@ -9,6 +9,7 @@ rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,29 +28,47 @@ END_ID = 2
 COMBINATIONS = 20_000
 STEPS = 300
 
-#: Words whose tokens a Python worker remembers: some 200 MB.
-_CACHED_WORDS = 1_000_000
-_SLICE_BYTES = 1 << 23
+#: Words whose tokens a Python worker remembers, and as many earlier ones: some 50 to 100 MB.
+_CACHED_WORDS = 250_000
+#: Texts are tokenized in slices of about this many bytes; the arrays for one take some 30 times as much.
+_SLICE_BYTES = 1 << 21
+#: Words encoded in one call, since the tokenizer keeps much more than the ids until it returns.
+_ENCODED_WORDS = 10_000
 _WORD_BYTES = np.array([b not in b" \t\n\x0b\x0c\r" for b in range(256)])
 _LETTERS = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 _PUNCTUATION = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
 
 
-class _WordIds(dict):
-    """The token ids of words, as little-endian 32-bit numbers; each word is encoded when first met."""
+class _WordIds:
+    """The token ids of words, as little-endian 32-bit numbers; those of words met lately are remembered."""
 
     def __init__(self, tokenizer):
-        super().__init__()
         self._tokenizer = tokenizer
+        self._latest: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
         upper, lower = (tokenizer.encode(letters, add_special_tokens=False).ids for letters in (ascii_uppercase, ascii_lowercase))
         self.ignores_case = upper == lower
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        self[word] = ids
-        return ids
+    def of(self, words: list[str]) -> list[bytes]:
+        """The ids of each of some different words."""
+        if len(self._latest) >= _CACHED_WORDS:
+            # Words in use come back from the earlier ones; the others are forgotten.
+            self._earlier, self._latest = self._latest, {}
+        latest, earlier = self._latest, self._earlier
+        found = [latest.get(word) for word in words]
+        new = []
+        for place in [k for k, ids in enumerate(found) if ids is None]:
+            ids = earlier.get(words[place])
+            if ids is None:
+                new.append(place)
+            else:
+                found[place] = latest[words[place]] = ids
+        for first in range(0, len(new), _ENCODED_WORDS):
+            places = new[first:first + _ENCODED_WORDS]
+            encoded = self._tokenizer.encode_batch_fast([words[k] for k in places], add_special_tokens=False)
+            for place, word in zip(places, encoded):
+                found[place] = latest[words[place]] = struct.pack(f"<{len(word)}I", *word.ids)
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -87,8 +106,8 @@ def token_ids(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
     for _, offsets, chars in slices(texts, _SLICE_BYTES):
         words, begins = _words(offsets, lower_case(chars) if known.ignores_case else chars)
         words = words.dictionary_encode()
-        ids = [known[word] for word in words.dictionary.to_pylist()]
-        length = np.array([len(i) // 4 for i in ids], np.int64)
+        ids = known.of(words.dictionary.to_pylist())
+        length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         first, codes = np.cumsum(length) - length, words.indices.to_numpy()
         ends = np.zeros(len(codes) + 1, np.int64)
         np.cumsum(length[codes], out=ends[1:])

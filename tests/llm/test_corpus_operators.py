@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -192,6 +193,17 @@ def test_personal_data(spark, empty):
     assert personal_data.personal_data(empty).count() == 0
 
 
+def test_tokenizing_many_texts_takes_bounded_memory():
+    texts = pa.array([_text(i % 50, 300) for i in range(6000)])
+    path = _tokenizer("word_bpe_49k.json")
+    next(packing.token_ids(texts[:1], path))
+    tracemalloc.start()
+    n_tokens = sum(len(ids) for ids in packing.token_ids(texts, path))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_tokens > 6000 * 300 and texts.nbytes > 8e6 and peak < 120e6
+
+
 def test_packing_places_every_token_once(spark, docs, rows, empty):
     from tokenizers import Tokenizer
 
