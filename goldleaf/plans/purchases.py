@@ -69,9 +69,11 @@ def purchase_propensity(sales: DataFrame, customers: DataFrame, cutoff: _dt.date
     purchase, and is applied to the histories up to ``cutoff``; no later sale has a part in it.  Without any
     earlier history to learn from, every chance is one half.
     """
-    own = sales.join(customers.select(F.col("cst_id").alias("sls_cust_id")), "sls_cust_id", "left_semi")
-    now = purchase_history(own, cutoff, end)
-    past = purchase_history(own, cutoff - (end - cutoff), cutoff).withColumn("label", F.col("bought").cast("double"))
+    # Sales are summed up before their customers are looked up, so that no task has to sort single sales for the join.
+    known = customers.select(F.col("cst_id").alias("customer_id"))
+    now = purchase_history(sales, cutoff, end).join(known, "customer_id", "left_semi")
+    past = (purchase_history(sales, cutoff - (end - cutoff), cutoff).join(known, "customer_id", "left_semi")
+            .withColumn("label", F.col("bought").cast("double")))
     if past.isEmpty():
         return now.select("customer_id", "bought", F.lit(0.5).alias("purchase_probability"))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")

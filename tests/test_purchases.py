@@ -40,3 +40,10 @@ def test_buyers_rank_above_others(spark, data_root, scale, scratch):
     auc = (rank[rows.bought].sum() - buyers * (buyers + 1) / 2) / (buyers * others)
     assert auc >= 0.7
     assert abs(rows.purchase_probability.mean() - rows.bought.mean()) < 0.05
+
+
+def test_sales_are_summed_up_before_the_customer_join(spark):
+    sales = spark.createDataFrame([("a", 1, dt.date(2024, 8, 1), 5)], "sls_ord_num string, sls_cust_id long, sls_order_dt date, sls_sales long")
+    customers = spark.createDataFrame([(1,)], "cst_id long")
+    plan = purchases.purchase_propensity(sales, customers)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate [sls_cust_id")
