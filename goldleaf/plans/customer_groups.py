@@ -17,11 +17,13 @@ PARTITIONS = 64
 
 def buying_habits(sales: DataFrame, customers: DataFrame, as_of: _dt.date) -> DataFrame:
     """Per customer with a sale: days from its last dated sale to ``as_of``, distinct orders, and spending."""
-    own = sales.join(customers.select(F.col("cst_id").alias("sls_cust_id")), "sls_cust_id", "left_semi")
-    return own.groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
+    # Sales are summed up before their customers are looked up, so that no task has to sort single sales for the join.
+    # Spark would move a semi join back below the sums.
+    habits = sales.groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
         F.datediff(F.lit(as_of), F.max("sls_order_dt")).alias("recency_days"),
         F.count_distinct("sls_ord_num").alias("orders"),
         F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("long").alias("spending"))
+    return habits.join(customers.select(F.col("cst_id").alias("customer_id")).distinct(), "customer_id")
 
 
 def customer_groups(sales: DataFrame, customers: DataFrame, as_of: _dt.date = _dt.date(2025, 1, 1), groups: int = 4) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goldleaf import jobs
-from goldleaf.plans.customer_groups import MEASURES, customer_groups
+from goldleaf.plans.customer_groups import MEASURES, buying_habits, customer_groups
 from goldleaf.plans.demand import demand_forecast
 from goldleaf.plans.recommendations import recommend_products
 from goldleaf.plans.star import Star
@@ -107,3 +107,10 @@ def test_candidates_are_not_dealt_out_by_place(star):
     got = recommend_products(star.silver("silver_sales"), star.silver("silver_customers"), star.silver("silver_products"))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(place" not in plan and "hashpartitioning(category" not in plan
+
+
+def test_sales_are_summed_up_before_the_customer_join(spark):
+    sales = spark.createDataFrame([("a", 1, dt.date(2024, 8, 1), 5)], "sls_ord_num string, sls_cust_id long, sls_order_dt date, sls_sales long")
+    customers = spark.createDataFrame([(1,)], "cst_id long")
+    plan = buying_habits(sales, customers, dt.date(2025, 1, 1))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate [sls_cust_id")
