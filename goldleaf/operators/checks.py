@@ -79,9 +79,18 @@ def profile_nulls(df: DataFrame, table: str) -> DataFrame:
         "table_name", "_r.column_name", "row_count", "_r.null_count", "_r.blank_count")
 
 
+#: Rows per task where whole rows are compared.
+COMPARED_ROWS = 500_000
+
+
 def duplicate_rows(df: DataFrame, table: str) -> DataFrame:
-    """Distinct row values occurring more than once, and the copies beyond the first."""
-    counts = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    """Distinct row values occurring more than once, and the copies beyond the first.
+
+    Most rows differ, and a task keeps all different rows it has met in memory.  So equal rows are brought together first, in tasks
+    of about :data:`COMPARED_ROWS` rows.
+    """
+    dealt = df.repartition(1 + df.count() // COMPARED_ROWS, *df.columns)
+    counts = dealt.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     return counts.agg(
         F.count(F.lit(1)).alias("duplicated_values"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("extra_copies"),

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from goldleaf.operators import cleanse as O
 from goldleaf.operators.conform import conform
 from goldleaf.operators.joins import enrich_lookup, integrate_sources, resolve_keys
-from goldleaf.operators import joins
+from goldleaf.operators import checks, joins
 from goldleaf.schemas import COUNTRY_ALIASES, MARITAL_STATUS
 from goldleaf.sources import feeds as FD
 
@@ -88,3 +88,11 @@ def test_hot_keys_of_a_large_dimension_are_not_exchanged(spark, monkeypatch):
     assert got.columns == want.columns and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" in plan and "IN (7)" in plan.replace("= 7", "IN (7)")
+
+
+def test_equal_rows_are_dealt_to_small_tasks_before_they_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(checks, "COMPARED_ROWS", 2)
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (None, "a"), (None, "a"), (2, None)], "k int, v string")
+    found = checks.duplicate_rows(rows, "t")
+    assert [tuple(r) for r in found.collect()] == [("t", 2, 3)]
+    assert "RepartitionByExpression [k" in found._jdf.queryExecution().optimizedPlan().toString()
