@@ -40,19 +40,26 @@ def maybe_broadcast(df: DataFrame, size: int | None) -> DataFrame:
 HOT_ROWS = 1_000_000
 
 
-def left_join_dimension(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str, size: int | None) -> DataFrame:
+def left_join_dimension(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str, size: int | None,
+                        counted: DataFrame | None = None, task_rows: int | None = None) -> DataFrame:
     """Left join of a fact to the few rows that a dimension has per key, however large both are and however skewed the fact.
 
     A dimension within the session's broadcast limit by its measured ``size`` is broadcast.  Beyond it both sides are exchanged by
     key, but not the rows of hot keys and those without a key: there is at most one hot key per :data:`HOT_ROWS` rows of the fact, so
     their part of the dimension is small, and the rows stay in the tasks they are in.
+
+    ``counted`` has the fact's keys too but is cheaper to read, such as the fact before an earlier join; hot keys are looked for there.
+    With ``task_rows``, exchanged rows are dealt to tasks of about that many, for work that follows in the same tasks.
     """
     if size is None or size <= broadcast_limit(fact.sparkSession):
         return fact.join(maybe_broadcast(dim, size), fact_key == F.col(dim_key), "left")
-    counts = fact.groupBy(fact_key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
-    hot = [row.key for row in counts.filter(F.col("key").isNotNull() & (F.col("n") > HOT_ROWS)).collect()]
+    counts = (fact if counted is None else counted).groupBy(fact_key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    rows, hot = counts.agg(F.sum("n"), F.collect_list(F.when(F.col("n") > HOT_ROWS, F.col("key")))).first()
     stays = fact_key.isNull() | fact_key.isin(hot)
-    exchanged = fact.filter(~stays).join(dim, fact_key == F.col(dim_key), "left")
+    exchanged = fact.filter(~stays)
+    if task_rows:
+        exchanged = exchanged.repartition(1 + (rows or 0) // task_rows, fact_key)
+    exchanged = exchanged.join(dim, fact_key == F.col(dim_key), "left")
     return exchanged.unionByName(fact.filter(stays).join(F.broadcast(dim.filter(F.col(dim_key).isin(hot))), fact_key == F.col(dim_key), "left"))
 
 

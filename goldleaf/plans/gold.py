@@ -111,17 +111,19 @@ def dim_products(products: DataFrame, categories: DataFrame) -> Dimension:
     return Dimension(df.select(*DIM_PRODUCT_COLUMNS), n, size)
 
 
-def fact_sales(sales: DataFrame, products: Dimension, customers: Dimension) -> DataFrame:
+def fact_sales(sales: DataFrame, products: Dimension, customers: Dimension, keep: Sequence[str] = (),
+               task_rows: int | None = None) -> DataFrame:
     """Sales at order-line grain with natural keys swapped for surrogate keys.
 
     The current product version is matched whatever the sale date.  An unmatched
     line keeps a null key; a natural key held by several dimension rows multiplies
-    the line.
+    the line.  ``keep`` names customer columns to add; for ``task_rows`` see
+    :func:`goldleaf.operators.joins.left_join_dimension`.
     """
     prod = products.df.select("product_key", norm_key("product_number").alias("_pn"))
-    cust = customers.df.select("customer_key", F.col("customer_id").alias("_cid"))
+    cust = customers.df.select("customer_key", F.col("customer_id").alias("_cid"), *keep)
     joined = left_join_dimension(sales, prod, norm_key("sls_prd_key"), "_pn", products.size)
-    joined = left_join_dimension(joined, cust, F.col("sls_cust_id"), "_cid", customers.size)
+    joined = left_join_dimension(joined, cust, F.col("sls_cust_id"), "_cid", customers.size, sales, task_rows)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
@@ -131,6 +133,7 @@ def fact_sales(sales: DataFrame, products: Dimension, customers: Dimension) -> D
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *keep,
     )
 
 
@@ -186,7 +189,7 @@ def flat_sales(sales: DataFrame, customers: Dimension, products: Dimension) -> D
     prod = products.df.select(norm_key("product_number").alias("_pn"), "product_number", "product_name", "category",
                               "subcategory", "product_line", "cost")
     joined = left_join_dimension(sales, prod, norm_key("sls_prd_key"), "_pn", products.size)
-    joined = left_join_dimension(joined, cust, F.col("sls_cust_id"), "customer_id", customers.size)
+    joined = left_join_dimension(joined, cust, F.col("sls_cust_id"), "customer_id", customers.size, sales)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"), F.col("sls_order_dt").alias("sales_date"),
         F.col("sls_ship_dt").alias("shipping_date"), F.col("sls_due_dt").alias("due_date"),

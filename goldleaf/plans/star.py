@@ -16,6 +16,9 @@ from goldleaf.plans import gold, silver
 from goldleaf.schemas import AS_OF, LOADED_AT
 from goldleaf.sources.tables import read_table
 
+#: Sales rows per task where distinct values are counted.
+COUNTED_ROWS = 250_000
+
 
 class Star:
     """Bronze, silver and gold DataFrames over the raw tables of ``source_dir``."""
@@ -67,5 +70,13 @@ class Star:
         customers, products = self.dimensions()
         return gold.fact_sales(self.silver("silver_sales"), products, customers)
 
+    def sales_to_count(self, *customer_columns: str) -> DataFrame:
+        """The sales fact for counting distinct values, with these columns of its customers.
+
+        A task keeps all distinct values of its rows in memory, so large facts come in many small tasks.
+        """
+        customers, products = self.dimensions()
+        return gold.fact_sales(self.silver("silver_sales"), products, customers, customer_columns, COUNTED_ROWS)
+
     def dim_products_history(self) -> DataFrame:
         return gold.dim_products_history(self.silver("silver_products"), self.silver("silver_categories"))

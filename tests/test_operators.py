@@ -96,3 +96,11 @@ def test_equal_rows_are_dealt_to_small_tasks_before_they_are_counted(spark, monk
     found = checks.duplicate_rows(rows, "t")
     assert [tuple(r) for r in found.collect()] == [("t", 2, 3)]
     assert "RepartitionByExpression [k" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_joined_rows_are_dealt_to_tasks_of_a_given_size(spark):
+    fact = spark.range(100).select((F.col("id") % 30).alias("k"))
+    dim = spark.range(20).select(F.col("id").alias("key"), (F.col("id") * 2).alias("v"))
+    got = joins.left_join_dimension(fact, dim, F.col("k"), "key", size=1 << 40, task_rows=10)
+    assert sorted(map(str, got.collect())) == sorted(map(str, fact.join(dim, F.col("k") == F.col("key"), "left").collect()))
+    assert "RepartitionByExpression [k" in got._jdf.queryExecution().optimizedPlan().toString()
