@@ -25,6 +25,9 @@ def _with_products(fact: DataFrame, products: Dimension, *cols: str) -> DataFram
 
 
 def _with_customers(fact: DataFrame, customers: Dimension, *cols: str) -> DataFrame:
+    """Add customer columns, unless the fact has them already."""
+    if set(cols) <= set(fact.columns):
+        return fact
     cust = customers.df.select(F.col("customer_key").alias("_ck"), *cols)
     return fact.join(maybe_broadcast(cust, customers.size), F.col("customer_key") == F.col("_ck"), "left").drop("_ck")
 
