@@ -25,3 +25,10 @@ def test_countries_come_with_the_sales(spark):
     fact = fact_sales(sales, products, customers, ["country", "customer_id"], task_rows=2)
     rows = {tuple(r) for r in analytics.sales_by_country_year(fact, None).collect()}  # no dimension: customers aren't looked up again
     assert rows == {("France", 2023, 11, 1, 1), ("France", 2024, 7, 1, 2), (None, 2024, 11, 2, 0)}
+
+
+def test_age_and_gender_come_with_the_sales(spark):
+    sales, products, customers = _tables(spark, size=1 << 40)
+    fact = fact_sales(sales, products, customers, ["customer_id", "birthdate", "gender"], task_rows=2)
+    rows = {tuple(r) for r in analytics.sales_by_demographic(fact, None, dt.date(2025, 1, 1)).collect()}
+    assert rows == {("30-39", "Male", 12, 1, 2), ("n/a", "Male", 6, 1, 1)}
