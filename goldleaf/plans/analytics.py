@@ -108,8 +108,9 @@ def _share(total: F.Column, whole: F.Column) -> F.Column:
 
 def part_to_whole(fact: DataFrame, products: Dimension, by: str = "category") -> DataFrame:
     """Each category's revenue and percentage of all revenue; facts without a product count under null."""
-    per = _with_products(fact.select("product_key", "sales_amount"), products, by).groupBy(by).agg(
-        F.sum("sales_amount").cast("long").alias("total_sales"))
+    # Summed up by product first, so that no single sales are exchanged to look up their products.
+    sums = fact.groupBy("product_key").agg(F.sum("sales_amount").alias("sales"))
+    per = _with_products(sums, products, by).groupBy(by).agg(F.sum("sales").cast("long").alias("total_sales"))
     whole = F.sum("total_sales").over(Window.partitionBy())
     return per.select(by, "total_sales", _share(F.col("total_sales"), whole).alias("percentage_of_total"))
 

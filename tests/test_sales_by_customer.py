@@ -32,3 +32,12 @@ def test_age_and_gender_come_with_the_sales(spark):
     fact = fact_sales(sales, products, customers, ["customer_id", "birthdate", "gender"], task_rows=2)
     rows = {tuple(r) for r in analytics.sales_by_demographic(fact, None, dt.date(2025, 1, 1)).collect()}
     assert rows == {("30-39", "Male", 12, 1, 2), ("n/a", "Male", 6, 1, 1)}
+
+
+def test_shares_sum_up_products_before_looking_up_their_categories(spark):
+    fact = spark.createDataFrame([(1, 10), (1, 20), (2, 30), (None, 40)], "product_key long, sales_amount int")
+    products = Dimension(spark.createDataFrame([(1, "Tents"), (2, "Tents")], "product_key long, category string"), 2)
+    shares = analytics.part_to_whole(fact, products)
+    assert {tuple(r) for r in shares.collect()} == {("Tents", 60, 60.0), (None, 40, 40.0)}
+    plan = shares._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate [product_key")
