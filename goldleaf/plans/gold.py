@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from goldleaf.functions.cleanse import norm_key, prefer_source
 from goldleaf.operators.joins import left_join_dimension, left_join_normalized
 from goldleaf.operators.surrogate import dense_keys_with_count, dense_keys_with_size
+from goldleaf.sources.tables import shared_dir
 
 DIM_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_number", "first_name", "last_name",
                         "country", "marital_status", "gender", "birthdate", "create_date"]
@@ -75,7 +76,9 @@ def keep_customer_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, Dat
     has beyond its earlier number, get the next keys without gaps.  Keys out of use stay in the list, so none is given twice.
     """
     columns = [F.col(c).asc_nulls_first() for c in DIM_CUSTOMER_COLUMNS[2:]]
-    numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy("customer_id").orderBy(*columns)))
+    # Stored, as the rows are read twice and take several joins to build.
+    shared_dir(rows.sparkSession)
+    numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy("customer_id").orderBy(*columns))).checkpoint()
     fresh = numbered.select("customer_id", "copy").join(keys, ["customer_id", "copy"], "left_anti")
     last = keys.agg(F.max("customer_key")).first()[0] or 0
     added, _ = dense_keys_with_count(fresh, [F.col("customer_id").asc(), F.col("copy").asc()], "customer_key")

@@ -18,6 +18,7 @@ from goldleaf.plans.warehouse import run_concurrently, snapshot_star, unseen_fil
 from goldleaf.schemas import MAX_REJECTS
 from goldleaf.sources import feeds as FD
 from goldleaf.sources.store import TableStore
+from goldleaf.sources.tables import shared_dir
 
 #: Months written since the snapshot, the sales lines added since, the lines rejected, and the files these came from.
 MONTHS, LINES, REJECTS, FILES = "gold_months", "gold_month_lines", "gold_month_rejects", "gold_month_files"
@@ -53,7 +54,9 @@ def update_star(spark: SparkSession, feed_lines: DataFrame, star: Star, store: T
     keys = [d.df.select("customer_id", "customer_key") for d in (stored.dim_customers, customers)]
     changed = keys[0].exceptAll(keys[1]).union(keys[1].exceptAll(keys[0])).select(F.col("customer_id").alias("sls_cust_id")).distinct()
     month = _month("sls_order_dt").alias("month")
-    touched = fresh.select(month).union(lines.join(changed, "sls_cust_id", "left_semi").select(month)).distinct()
+    # Stored, as every pass over the lines of these months would look for them again.
+    shared_dir(spark)
+    touched = fresh.select(month).union(lines.join(changed, "sls_cust_id", "left_semi").select(month)).distinct().checkpoint()
     rows = fact_sales(lines.join(touched, _month("sls_order_dt") == F.col("month"), "left_semi"), stored.dim_products, customers)
     store.commit_group([*entries, (LINES, *added), *run_concurrently([
         lambda: (MONTHS, *store.write_uncommitted(MONTHS, rows.withColumn("month", _month("sales_date")), partition_by=["month"])),

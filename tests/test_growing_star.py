@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from goldleaf import jobs
 from goldleaf.plans import feeds as FJ, growing_star as G, warehouse as W
-from goldleaf.plans.gold import Dimension, fact_sales
+from goldleaf.plans.gold import DIM_CUSTOMER_COLUMNS, Dimension, fact_sales, keep_customer_keys
 from goldleaf.sources.store import TableStore
 from goldleaf.sources.tables import read_table
 
@@ -48,3 +48,12 @@ def test_later_files_at_once_or_in_turn_equal_a_rebuild(spark, data_root, scratc
     told = {r.sales_month: r.changed for r in G.monthly_overview(fact).collect()}
     assert told == {m: first.get(m) != last[m] for m in last}
     assert any(told.values()) and not all(told.values())
+
+
+def test_customer_rows_are_built_once_to_be_keyed(spark):
+    names = [F.lit(None).cast("string").alias(c) for c in DIM_CUSTOMER_COLUMNS[2:]]
+    rows = spark.range(3).select(F.col("id").alias("customer_id"), *names)
+    keys = spark.createDataFrame([(1, 1, 5)], "customer_id long, copy int, customer_key long")
+    dimension, _ = keep_customer_keys(rows, keys)
+    assert {(r.customer_id, r.customer_key) for r in dimension.collect()} == {(1, 5), (0, 6), (2, 7)}
+    assert "Range (" not in dimension._jdf.queryExecution().optimizedPlan().toString()
